@@ -41,7 +41,7 @@ def only_clean(df: DataFrame) -> DataFrame:
 
 def latest_per_key(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     order: list[Column],
     count_distinct: dict[str, str],
 ) -> DataFrame:
@@ -57,7 +57,8 @@ def latest_per_key(
     versions only, so no group grows with the table.
     """
     cols = df.columns
-    deduped = df.repartition(key).dropDuplicates()
+    keys = [key] if isinstance(key, str) else list(key)
+    deduped = df.repartition(*keys).dropDuplicates()
     row = F.struct(*[F.col(c) for c in cols])
     aggs = [F.min_by(row, F.struct(*order)).alias("__row")]
     for name, col in count_distinct.items():
@@ -65,7 +66,7 @@ def latest_per_key(
             aggs.append(F.count(F.lit(1)).alias(name))
         else:
             aggs.append(F.size(F.collect_set(col)).cast("long").alias(name))
-    picked = deduped.groupBy(key).agg(*aggs)
+    picked = deduped.groupBy(*keys).agg(*aggs)
     return picked.select(*[F.col(f"__row.{c}").alias(c) for c in cols], *count_distinct.keys())
 
 
@@ -73,14 +74,14 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def latest_scrape(scraped: DataFrame) -> DataFrame:
-    """Most recent scrape row of every listing, with row and scrape counts.
+def scrape_order(scraped: DataFrame) -> list[Column]:
+    """Ascending sort keys that put the most recent version of a scrape row first.
 
     Greatest ``scraped_at`` wins, then greatest ``ingested_at``; remaining
     ties go to the lowest ``price_raw`` then ``room_type`` (nulls last), and
     then to the rest of the row, so the choice is deterministic.
     """
-    order = [
+    return [
         F.col("scraped_at").isNull(),
         -F.unix_micros("scraped_at"),
         F.col("ingested_at").isNull(),
@@ -89,11 +90,24 @@ def latest_scrape(scraped: DataFrame) -> DataFrame:
         *_nulls_last("room_type"),
         *[F.col(c) for c in scraped.columns if c not in ("scraped_at", "ingested_at", "price_raw", "room_type")],
     ]
+
+
+def latest_scrape(scraped: DataFrame) -> DataFrame:
+    """Most recent scrape row of every listing, with row and scrape counts.
+
+    The row is chosen by ``scrape_order``. ``n_rows`` counts the listing's
+    distinct rows and ``n_scrapes`` its distinct ``scrape_id`` values.
+    """
     return latest_per_key(
-        scraped, "listing_id", order, {"n_rows": "*", "n_scrapes": "scrape_id"}
+        scraped, "listing_id", scrape_order(scraped), {"n_rows": "*", "n_scrapes": "scrape_id"}
     )
 
 
+def scrape_snapshots(scraped: DataFrame) -> DataFrame:
+    """One row per (listing_id, scrape_id): the version ``scrape_order`` puts first."""
+    return latest_per_key(scraped, ["listing_id", "scrape_id"], scrape_order(scraped), {})
+
+
 def fail_on_duplicate_key(df: DataFrame, key: str, what: str) -> DataFrame:
     """Make any action on the result fail if ``key`` repeats.
 
@@ -193,3 +207,25 @@ def listing_ingest(listings: DataFrame) -> DataFrame:
         )
         .drop("__n")
     )
+
+
+def price_changes(snapshots: DataFrame) -> DataFrame:
+    """Price change events between consecutive kept scrapes of each listing.
+
+    ``snapshots`` has one row per (listing_id, scrape_id) with a decimal
+    ``price``; rows with a null or zero price are left out first. The window
+    per listing holds at most one row per scrape.
+    """
+    kept = snapshots.filter(F.col("price").isNotNull() & (F.col("price") != 0)).select(
+        "listing_id", "scrape_id", "price"
+    )
+    w = Window.partitionBy("listing_id").orderBy("scrape_id")
+    prev = kept.select(
+        "listing_id", "scrape_id", "price",
+        F.lag("scrape_id").over(w).alias("prev_scrape_id"),
+        F.lag("price").over(w).alias("prev_price"),
+    )
+    pct = F.lit(100.0) * (F.col("price") - F.col("prev_price")).cast("double") / F.col("prev_price").cast("double")
+    return prev.filter(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price"))).select(
+        "listing_id", "scrape_id", "prev_scrape_id", "prev_price", "price", pct.alias("pct_change")
+    )

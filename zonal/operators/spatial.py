@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonal.session import checkpoint_root
 from zonal.functions.geo import (
     covers,
     geometry_parts,
@@ -141,6 +142,15 @@ class ZoneIndex:
         )
         return cls(cells=cells, cell_deg=cell_deg, broadcast_limit=broadcast_limit)
 
+    def materialized(self) -> "ZoneIndex":
+        """The same index with its cells checkpointed to the shared checkpoint folder.
+
+        The index depends only on the zone layer, so it is built once and
+        every later join reads the stored cells instead of recomputing them.
+        """
+        checkpoint_root(self.cells.sparkSession)
+        return ZoneIndex(self.cells.checkpoint(eager=True), self.cell_deg, self.broadcast_limit)
+
     def size_bytes(self) -> int:
         """Estimated in-memory size of the index, measured once."""
         if self._bytes is None:

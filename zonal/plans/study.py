@@ -94,11 +94,15 @@ class Study:
 
     @cached_property
     def colonia_index(self) -> ZoneIndex:
-        return ZoneIndex.build(self.colonias, "colonia_id", "alcaldia_id", cell_deg=self.cell_deg)
+        return ZoneIndex.build(
+            self.colonias, "colonia_id", "alcaldia_id", cell_deg=self.cell_deg
+        ).materialized()
 
     @cached_property
     def alcaldia_index(self) -> ZoneIndex:
-        return ZoneIndex.build(self.neighbourhoods, "zone_id", None, cell_deg=self.cell_deg)
+        return ZoneIndex.build(
+            self.neighbourhoods, "zone_id", None, cell_deg=self.cell_deg
+        ).materialized()
 
     def place_colonia(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         return assign_zones(points, self.colonia_index, lon, lat, "colonia_id", "alcaldia_id")

@@ -108,6 +108,7 @@ def write_committed(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     geometry: str = "geometry",
+    version: str | None = None,
 ) -> str:
     """Write ``df`` as a new version of ``folder`` and make it current atomically.
 
@@ -117,7 +118,7 @@ def write_committed(
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
-    version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    version = version or f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     path = f"{folder}/{version}"
     if fmt == "geojson":
         geojson_lines(df, geometry).write.mode("error").text(path)
