@@ -21,19 +21,27 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def latest_report_versions(reports: DataFrame) -> DataFrame:
-    """One row per report: its latest version, plus ``n_versions``.
+def report_order(columns: list[str]) -> list[Column]:
+    """Ascending sort keys that put a report's latest version first.
 
     Greatest ``updated_at`` wins; ties go to the lowest ``offence`` then
-    ``category`` (code-point order, nulls last). Exact copies count once.
+    ``category`` (code-point order, nulls last), then to the rest of the row.
     """
-    order = [
+    return [
         F.col("updated_at").isNull(),
         -F.unix_micros("updated_at"),
         *_nulls_last("offence"),
         *_nulls_last("category"),
-        *[F.col(c) for c in reports.columns if c not in ("updated_at", "offence", "category")],
+        *[F.col(c) for c in columns if c not in ("updated_at", "offence", "category")],
     ]
+
+
+def latest_report_versions(reports: DataFrame) -> DataFrame:
+    """One row per report: its latest version (``report_order``), plus ``n_versions``.
+
+    Exact copies count once; ``n_versions`` counts distinct ``updated_at``.
+    """
+    order = report_order(reports.columns)
     return latest_per_key(reports, "report_id", order, {"n_versions": "updated_at"})
 
 
@@ -123,22 +131,28 @@ def incidence(
 def blend_index(df: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Add ``insecurity`` and ``safety`` (0 to 100) from min-max scaled components.
 
-    Rows with any null component get null scores and take no part in the
-    scaling. Each component is ``z = (x - min)/(max - min)``, or 0 when
+    Rows with any null or NaN component get null scores and take no part in
+    the scaling. Each component is ``z = (x - min)/(max - min)``, or 0 when
     constant; ``insecurity = 100 * sum(w*z)/sum(w)``. The minima and maxima
-    are scalar subqueries over the table, so no row is paired with another.
+    come from one aggregation over the (zone-level) table; only those few
+    numbers reach the driver.
     """
     complete = F.lit(True)
     for c in weights:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     scored = df.withColumn("__ok", complete)
-    ok_rows = scored.filter("__ok")
+    aggs = []
+    for c in weights:
+        aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
+    bounds = scored.filter("__ok").agg(*aggs).first()
     total_w = float(sum(weights.values()))
     blended = F.lit(0.0)
     for c, w in weights.items():
-        lo = ok_rows.agg(F.min(c)).scalar()
-        hi = ok_rows.agg(F.max(c)).scalar()
-        z = F.when(hi > lo, (F.col(c) - lo) / (hi - lo)).otherwise(F.lit(0.0))
+        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        if lo is None or hi is None or not hi > lo:
+            z = F.lit(0.0)
+        else:
+            z = (F.col(c) - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
         blended = blended + F.lit(float(w)) * z
     clamped = F.least(F.greatest(F.lit(100.0) * blended / F.lit(total_w), F.lit(0.0)), F.lit(100.0))
     insecurity = F.when(F.col("__ok"), clamped)

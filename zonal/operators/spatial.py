@@ -275,6 +275,11 @@ def nearest_zone(
                     _cell(F.greatest("e.x1", "e.x2") + margin, c),
                 )
             ).alias("cx"),
+        )
+        .select(
+            "zone_id",
+            "e",
+            "cx",
             F.explode(
                 F.sequence(
                     _cell(F.least("e.y1", "e.y2") - margin, c),
@@ -282,15 +287,20 @@ def nearest_zone(
                 )
             ).alias("cy"),
         )
+        .groupBy("cx", "cy", "zone_id")
+        .agg(F.collect_list("e").alias("edges"))
         .groupBy("cx", "cy")
-        .agg(F.collect_list(F.struct("zone_id", "e")).alias("cands"))
+        .agg(F.collect_list(F.struct("zone_id", "edges")).alias("cands"))
     )
-    index = ZoneIndex(cells=cells, cell_deg=c, broadcast_limit=broadcast_limit)
+    index = ZoneIndex(cells=cells, cell_deg=c, broadcast_limit=broadcast_limit).materialized()
     px, py = F.col(lon), F.col(lat)
     joined = _join_cells(_with_cells(points, lon, lat, c), index)
     scored = F.transform(
         F.col("__cands"),
-        lambda x: F.struct(point_segment_distance(x["e"], px, py).alias("d"), x["zone_id"].alias("z")),
+        lambda x: F.struct(
+            F.array_min(F.transform(x["edges"], lambda e: point_segment_distance(e, px, py))).alias("d"),
+            x["zone_id"].alias("z"),
+        ),
     )
     best = F.array_min(F.filter(scored, lambda s: s["d"] <= F.lit(max_deg)))
     return (

@@ -436,7 +436,7 @@ def nearest_colonia(spark: SparkSession, folder: str, max_deg: float = 0.01) ->
     points = s.enriched.filter(F.col("colonia_id").isNull()).select("listing_id").join(
         s.current.select("listing_id", "lon", "lat"), "listing_id"
     )
-    return nearest_zone(points, s.colonias, "colonia_id", max_deg).select(
+    return nearest_zone(points, s.colonias, "colonia_id", max_deg, zone_col="colonia_id").select(
         "listing_id", "colonia_id", "distance_deg"
     )
 
@@ -468,3 +468,34 @@ def neighbourhood_label_check(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("neither")
     )
     return joined.select("listing_id", "stated_zone_id", "spatial_zone_id", status.alias("status"))
+
+
+LISTING_REASONS = ["null_id", "duplicate_id", "bad_price", "bad_location", "bad_rooms"]
+OFFER_REASONS = ["bad_price", "foreign_currency", "no_alcaldia", "bad_operation"]
+
+
+def _reason_counts(rows: DataFrame, source: str, reasons: list[str]) -> DataFrame:
+    """``source, reason, n`` for every listed reason (0 when absent), plus total and clean."""
+    spark = rows.sparkSession
+    per = rows.select(F.explode("reject_reasons").alias("reason")).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    summary = rows.agg(
+        F.count(F.lit(1)).alias("total"), F.count(F.when(F.size("reject_reasons") == 0, 1)).alias("clean")
+    ).select(F.explode(F.array(
+        F.struct(F.lit("total").alias("reason"), F.col("total").alias("n")),
+        F.struct(F.lit("clean").alias("reason"), F.col("clean").alias("n")),
+    )).alias("r")).select("r.reason", "r.n")
+    names = spark.createDataFrame([(r,) for r in reasons], "reason string")
+    listed = names.join(per, "reason", "left").select("reason", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    return listed.unionByName(summary).select(F.lit(source).alias("source"), "reason", "n")
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject counts by reason for the listing and housing offer feeds."""
+    s = Study(spark, folder)
+    listings = listing_ingest_rows(s.listings).select("reject_reasons")
+    offers = s.offers_ingested.select("reject_reasons")
+    return _reason_counts(listings, "listings", LISTING_REASONS).unionByName(
+        _reason_counts(offers, "housing_offers", OFFER_REASONS)
+    )

@@ -94,17 +94,21 @@ def bayes_fit(spark: SparkSession, folder: str, prior: Prior = Prior()) -> DataF
     return _summary(spark, fit(rows, BASIC_TERMS, prior))
 
 
-def price_model_job(spark: SparkSession, folder: str, prior: Prior = Prior()) -> DataFrame:
-    """Full log-price model posterior per term, committed with the prior that produced it."""
-    s = Study(spark, folder)
+def posterior_table(s: Study, prior: Prior = Prior()) -> DataFrame:
+    """Posterior summary per term of the full price model, with the prior recorded."""
     post = price_posterior(s, prior)
-    table = _summary(spark, post).select(
+    return _summary(s.spark, post).select(
         "*",
         F.lit(prior.scale).alias("prior_precision_scale"),
         F.lit(prior.a0).alias("prior_a0"),
         F.lit(prior.b0).alias("prior_b0"),
     )
-    written = publish(table, output_root(spark, "price_model"))
+
+
+def price_model_job(spark: SparkSession, folder: str, prior: Prior = Prior()) -> DataFrame:
+    """Full log-price model posterior per term, committed with the prior that produced it."""
+    s = Study(spark, folder)
+    written = publish(posterior_table(s, prior), output_root(spark, "price_model"))
     return written.select("term", "mean", "sd", "n", "an", "bn", "log_evidence")
 
 

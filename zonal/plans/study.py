@@ -38,7 +38,7 @@ from zonal.operators.listings import (
 from zonal.operators.names import resolve_names
 from zonal.operators.report import quantile_class
 from zonal.operators.spatial import DEFAULT_CELL_DEG, ZoneIndex, assign_zones
-from zonal.session import use_utc
+from zonal.session import checkpoint_root, use_utc
 from zonal.sources.readers import read_table
 
 PLACED = ("exact", "fuzzy")
@@ -158,9 +158,9 @@ class Study:
 
     @cached_property
     def housing_cost(self) -> DataFrame:
-        """``colonia_id, n_homes, avg_cost`` for every colonia."""
+        """``colonia_id, n_homes, avg_cost`` for every colonia (checkpointed zone table)."""
         avg = average_cost(self.offers_resolved("venta"), "colonia_id")
-        return (
+        table = (
             self.colonias.select("colonia_id")
             .join(avg, "colonia_id", "left")
             .select(
@@ -169,6 +169,16 @@ class Study:
                 "avg_cost",
             )
         )
+        return self.stored(table)
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """``df`` checkpointed to the shared checkpoint folder.
+
+        Used for zone-level tables (one row per zone) that several later
+        steps read: they are computed once, and the lineage is cut there.
+        """
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     # -- crime ---------------------------------------------------------------------
 
@@ -236,9 +246,9 @@ class Study:
         weights: dict[str, float] | None = None,
     ) -> DataFrame:
         """``colonia_id, cases, weighted, rate, insecurity, safety`` per colonia."""
-        inc = self.colonia_incidence(start, end, severity)
+        inc = self.stored(self.colonia_incidence(start, end, severity))
         out = blend_index(inc, weights or {"weighted": 1.0, "rate": 1.0})
-        return out.select("colonia_id", "cases", "weighted", "rate", "insecurity", "safety")
+        return self.stored(out.select("colonia_id", "cases", "weighted", "rate", "insecurity", "safety"))
 
     @cached_property
     def safety(self) -> DataFrame:

@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_jvm_path(spark, path)))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs = _fs(spark, path)
+    p = _jvm_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def _read_small_text(spark: SparkSession, path: str) -> str:
     fs = _fs(spark, path)
     stream = fs.open(_jvm_path(spark, path))
@@ -163,8 +169,11 @@ def read_committed(
 def feature_properties(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse GeoJSON Feature lines back into their properties and geometry text."""
     value: Column = F.col("value")
+    # The geometry text sits verbatim between the Feature header and the
+    # properties object, exactly as ``geojson_lines`` wrote it.
+    geometry = F.regexp_extract(value, r'^\{"type":"Feature","geometry":(.*?),"properties":\{', 1)
     parsed = lines.select(
         F.from_json(F.get_json_object(value, "$.properties"), schema).alias("p"),
-        F.get_json_object(value, "$.geometry").alias("geometry"),
+        F.when(geometry != "null", geometry).alias("geometry"),
     )
     return parsed.select("p.*", "geometry")
