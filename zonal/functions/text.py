@@ -80,3 +80,24 @@ def digits_of(key: Column | str) -> Column:
     """The sequence of digits in a name key, used to block fuzzy matches."""
     key = F.col(key) if isinstance(key, str) else key
     return F.regexp_replace(key, "[^0-9]", "")
+
+
+def name_key_sql(expr: str) -> str:
+    """The ``name_key`` rule as a SQL expression over ``expr`` (DuckDB dialect).
+
+    Used by the reference SQL that tests restate the analyses with.
+    """
+    return (
+        "regexp_replace(trim(regexp_replace(lower(strip_accents("
+        f"{expr})), '[^a-z0-9]+', ' ', 'g')), '^(colonia|col) ', '')"
+    )
+
+
+def parse_price_sql(expr: str) -> str:
+    """The ``parse_price`` rule as a SQL expression over ``expr`` (DuckDB dialect)."""
+    p = PRICE_PATTERN
+    return (
+        f"CASE WHEN regexp_matches({expr}, '{p}') THEN TRY_CAST("
+        f"replace(regexp_extract({expr}, '{p}', 1), ',', '') || regexp_extract({expr}, '{p}', 2)"
+        " AS DECIMAL(18,2)) END"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.geo import haversine_m
-from zonal.functions.text import name_key
+from zonal.functions.text import name_key, name_key_sql
 from zonal.operators.bayes import is_finite
 from zonal.operators.crime import blend_index, unique_key_lookup
 from zonal.operators.report import quantile_class
@@ -392,3 +392,105 @@ def reference_hybrid_index(
     return quantile_class(ranked, "safety", "safety_class", classes).select(
         "alcaldia_id", "name", "cases", "population", "rate", "insecurity", "safety", "safety_rank", "safety_class"
     )
+
+
+# Reference SQL (DuckDB, input tables as views) restating some analyses above
+# independently of the Spark code; tests compare the two.
+
+_LATEST_REPORTS_SQL = """
+latest AS (
+  SELECT r.report_id, r.occurred_at, r.reported_at, r.updated_at, r.offence, r.category,
+         r.alcaldia, r.colonia, r.lon, r.lat, v.n_versions
+  FROM (SELECT *, row_number() OVER (PARTITION BY report_id
+          ORDER BY updated_at DESC, offence ASC NULLS LAST, category ASC NULLS LAST) AS rn
+        FROM (SELECT DISTINCT * FROM crime_reports)) r
+  JOIN (SELECT report_id, count(DISTINCT updated_at) AS n_versions
+        FROM crime_reports GROUP BY report_id) v USING (report_id)
+  WHERE r.rn = 1)"""
+
+_NEIGHBOURHOOD_KEYS_SQL = f"""
+nb AS (SELECT {name_key_sql('name')} AS k, CASE WHEN count(*) = 1 THEN min(zone_id) END AS zone_id
+       FROM neighbourhoods GROUP BY 1)"""
+
+LATEST_REPORT_VERSIONS_SQL = f"WITH {_LATEST_REPORTS_SQL} SELECT * FROM latest"
+
+HOTSPOT_CELLS_SQL = f"""WITH {_LATEST_REPORTS_SQL},
+cells AS (SELECT CAST(floor(lon / 0.01) AS BIGINT) AS cell_x, CAST(floor(lat / 0.01) AS BIGINT) AS cell_y,
+                 count(*) AS n_reports
+          FROM latest WHERE isfinite(lon) AND isfinite(lat) GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY n_reports DESC, cell_x, cell_y) AS INTEGER) AS rank,
+       cell_x, cell_y, n_reports
+FROM cells QUALIFY rank <= 20"""
+
+MONTHLY_REPORTS_SQL = f"""WITH {_LATEST_REPORTS_SQL}, {_NEIGHBOURHOOD_KEYS_SQL}
+SELECT nb.zone_id AS alcaldia_id, upper(trim(l.category)) AS category,
+       CAST(date_trunc('month', l.occurred_at) AS DATE) AS month, count(*) AS n_reports
+FROM latest l LEFT JOIN nb ON {name_key_sql('l.alcaldia')} = nb.k
+WHERE l.occurred_at IS NOT NULL GROUP BY 1, 2, 3"""
+
+HOUR_WEEKDAY_SQL = f"""WITH {_LATEST_REPORTS_SQL}
+SELECT upper(trim(category)) AS category, CAST(isodow(occurred_at) AS INTEGER) AS weekday,
+       CAST(hour(occurred_at) AS INTEGER) AS hour, count(*) AS n_reports
+FROM latest WHERE occurred_at IS NOT NULL GROUP BY 1, 2, 3"""
+
+REPORTING_LAG_SQL = f"""WITH {_LATEST_REPORTS_SQL},
+lags AS (SELECT {name_key_sql('offence')} AS offence_key,
+                (epoch_us(reported_at) - epoch_us(occurred_at)) / 3600000000.0 AS lag_hours
+         FROM latest WHERE occurred_at IS NOT NULL AND reported_at IS NOT NULL)
+SELECT offence_key, count(*) AS n_reports,
+       quantile_cont(lag_hours, 0.5) AS median_lag_hours, quantile_cont(lag_hours, 0.9) AS p90_lag_hours,
+       avg(CASE WHEN lag_hours > 720 THEN 1.0 ELSE 0.0 END) AS late_share,
+       avg(CASE WHEN lag_hours < 0 THEN 1.0 ELSE 0.0 END) AS negative_share
+FROM lags GROUP BY 1"""
+
+REVISED_REPORTS_SQL = f"""WITH d AS (SELECT DISTINCT * FROM crime_reports),
+ranked AS (SELECT *,
+    row_number() OVER (PARTITION BY report_id
+                       ORDER BY updated_at ASC, offence ASC NULLS LAST, category ASC NULLS LAST) AS fr,
+    row_number() OVER (PARTITION BY report_id
+                       ORDER BY updated_at DESC, offence ASC NULLS LAST, category ASC NULLS LAST) AS lr
+  FROM d),
+v AS (SELECT report_id, count(DISTINCT updated_at) AS n_versions FROM d GROUP BY 1
+      HAVING count(DISTINCT updated_at) >= 2)
+SELECT v.report_id, v.n_versions, f.updated_at AS first_updated_at, l.updated_at AS last_updated_at,
+       f.offence AS first_offence, l.offence AS last_offence,
+       {name_key_sql('f.offence')} <> {name_key_sql('l.offence')} AS offence_changed
+FROM v JOIN ranked f ON f.report_id = v.report_id AND f.fr = 1
+       JOIN ranked l ON l.report_id = v.report_id AND l.lr = 1"""
+
+_LATEST_BULLETINS_SQL = f"""{_NEIGHBOURHOOD_KEYS_SQL},
+r AS (SELECT {name_key_sql('alcaldia')} AS alcaldia_key, period, {name_key_sql('offence')} AS offence_key,
+             cases, revision, published_at,
+             row_number() OVER (PARTITION BY {name_key_sql('alcaldia')}, period, {name_key_sql('offence')}
+                                ORDER BY revision DESC, published_at DESC, cases DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT * FROM crime_bulletins))
+SELECT r.alcaldia_key, nb.zone_id AS alcaldia_id, r.period, r.offence_key, r.cases, r.revision, r.published_at
+FROM r LEFT JOIN nb ON nb.k = r.alcaldia_key WHERE r.rn = 1"""
+
+LATEST_BULLETINS_SQL = f"WITH {_LATEST_BULLETINS_SQL}"
+
+ALCALDIA_SPELLINGS_SQL = f"""WITH {_NEIGHBOURHOOD_KEYS_SQL},
+u AS (SELECT neighbourhood AS raw FROM listings UNION ALL SELECT alcaldia FROM crime_reports
+      UNION ALL SELECT alcaldia FROM crime_bulletins)
+SELECT u.raw, {name_key_sql('u.raw')} AS name_key, nb.zone_id, count(*) AS n_rows
+FROM u LEFT JOIN nb ON nb.k = {name_key_sql('u.raw')} WHERE u.raw IS NOT NULL GROUP BY 1, 2, 3"""
+
+ALCALDIA_INCIDENCE_SQL = f"""WITH b AS (WITH {_LATEST_BULLETINS_SQL}),
+pop AS (SELECT c.alcaldia_id, sum(p.population) AS population FROM colonia_population p
+        JOIN colonias c USING (colonia_id) GROUP BY 1),
+f AS (SELECT alcaldia_id, sum(cases) AS cases, CAST(sum(cases) AS DOUBLE) AS weighted FROM b
+      WHERE alcaldia_id IS NOT NULL AND cases IS NOT NULL
+        AND period >= DATE '2023-01-01' AND period < DATE '2025-01-01' GROUP BY 1)
+SELECT n.zone_id AS alcaldia_id, CAST(f.cases AS BIGINT) AS cases, f.weighted,
+       CAST(pop.population AS BIGINT) AS population,
+       CASE WHEN pop.population > 0 AND f.cases IS NOT NULL THEN 100000.0 * f.cases / pop.population END AS rate
+FROM neighbourhoods n LEFT JOIN f ON f.alcaldia_id = n.zone_id LEFT JOIN pop ON pop.alcaldia_id = n.zone_id"""
+
+ALCALDIA_SAFETY_SQL = f"""WITH i AS ({ALCALDIA_INCIDENCE_SQL}),
+ok AS (SELECT * FROM i WHERE weighted IS NOT NULL AND rate IS NOT NULL),
+m AS (SELECT min(weighted) AS wmin, max(weighted) AS wmax, min(rate) AS rmin, max(rate) AS rmax FROM ok),
+z AS (SELECT ok.alcaldia_id,
+        CASE WHEN m.wmax = m.wmin THEN 0 ELSE (weighted - m.wmin) / (m.wmax - m.wmin) END AS zw,
+        CASE WHEN m.rmax = m.rmin THEN 0 ELSE (rate - m.rmin) / (m.rmax - m.rmin) END AS zr FROM ok, m)
+SELECT i.alcaldia_id, 100 * (z.zw + z.zr) / 2 AS insecurity, 100 - 100 * (z.zw + z.zr) / 2 AS safety
+FROM i LEFT JOIN z USING (alcaldia_id)"""

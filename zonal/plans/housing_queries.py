@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonal.operators.housing import housing_repost_groups as repost_groups
 from zonal.operators.listings import iqr_fences
 from zonal.operators.names import normalize_zone_names as distinct_name_keys
+from zonal.functions.text import name_key_sql
 from zonal.operators.stats import exact_median, money_mean
 from zonal.plans.publish import output_root, publish
 from zonal.plans.study import Study
@@ -101,3 +102,42 @@ def rent_vs_nightly(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_nightly", F.lit(0)).cast("long").alias("n_nightly"), "median_nightly",
         (F.lit(30.0) * F.col("median_nightly") / F.col("median_rent")).alias("ratio"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views) restating some analyses above
+# independently of the Spark code; tests compare the two.
+
+NAME_KEYS_SQL = f"""SELECT raw, {name_key_sql('raw')} AS name_key FROM (
+  SELECT name AS raw FROM colonias UNION SELECT colonia_raw FROM housing_offers
+  UNION SELECT colonia FROM crime_reports)
+WHERE raw IS NOT NULL"""
+
+_OFFER_GROUP = "alcaldia_id, colonia_raw, operation, price, currency, surface_m2, bedrooms, lon, lat"
+
+_RANKED_OFFERS_SQL = f"""
+ranked AS (SELECT *,
+    row_number() OVER (PARTITION BY {_OFFER_GROUP} ORDER BY published_at, offer_id) AS rn,
+    count(*) OVER (PARTITION BY {_OFFER_GROUP}) AS n_offers,
+    count(DISTINCT portal) OVER (PARTITION BY {_OFFER_GROUP}) AS n_portals,
+    min(published_at) OVER (PARTITION BY {_OFFER_GROUP}) AS first_published,
+    max(published_at) OVER (PARTITION BY {_OFFER_GROUP}) AS last_published
+  FROM (SELECT DISTINCT * FROM housing_offers))"""
+
+VALIDATED_OFFERS_SQL = f"""WITH {_RANKED_OFFERS_SQL},
+kept AS (SELECT offer_id, alcaldia_id, colonia_raw, lower(trim(operation)) AS operation, price,
+                upper(trim(currency)) AS currency FROM ranked WHERE rn = 1)
+SELECT *, list_filter([CASE WHEN price IS NULL OR price <= 0 THEN 'bad_price' END,
+                       CASE WHEN currency <> 'MXN' THEN 'foreign_currency' END,
+                       CASE WHEN alcaldia_id IS NULL THEN 'no_alcaldia' END,
+                       CASE WHEN operation NOT IN ('venta', 'renta') THEN 'bad_operation' END],
+                      lambda x: x IS NOT NULL) AS reject_reasons
+FROM kept"""
+
+REPOST_GROUPS_SQL = f"""WITH {_RANKED_OFFERS_SQL}
+SELECT offer_id AS kept_offer_id, n_offers, n_portals, first_published, last_published
+FROM ranked WHERE rn = 1 AND n_offers >= 2"""
+
+ALCALDIA_OFFER_PRICES_SQL = f"""WITH v AS ({VALIDATED_OFFERS_SQL})
+SELECT alcaldia_id, operation, count(*) AS n_offers, CAST(sum(price) AS DOUBLE) / count(*) AS avg_price,
+       count(*) FILTER (WHERE colonia_raw IS NOT NULL AND trim(colonia_raw) <> '') AS n_with_colonia
+FROM v WHERE len(reject_reasons) = 0 GROUP BY 1, 2"""

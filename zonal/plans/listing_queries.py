@@ -19,7 +19,7 @@ from zonal.operators.listings import (
 )
 from zonal.operators.spatial import zone_area_km2, zone_shapes
 from zonal.operators.stats import exact_median, money_mean, share
-from zonal.functions.text import parse_price
+from zonal.functions.text import parse_price, parse_price_sql
 from zonal.plans.study import Study
 
 ENTIRE = "Entire home/apt"
@@ -441,11 +441,31 @@ def nearest_colonia(spark: SparkSession, folder: str, max_deg: float = 0.01) ->
     )
 
 
-def listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every base listing row validated and routed to ``clean`` or ``quarantine``."""
+def listing_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Validate every base listing row and route it to a clean table or a quarantine.
+
+    The listing file is read with its declared schema. Clean rows go to
+    ``<out>/clean`` and rejected rows, with their reasons, to
+    ``<out>/quarantine``; both keep every input column. The result reads the
+    two committed tables back as ``listing_id, price, reject_reasons,
+    destination``.
+    """
+    from zonal.session import scratch_folder
+    from zonal.sources.writers import read_committed, write_committed
+
+    out = (out or scratch_folder(spark, "listing_ingest")).rstrip("/")
     rows = listing_ingest_rows(Study(spark, folder).listings)
-    rest = [c for c in rows.columns if c not in ("listing_id", "price", "reject_reasons", "destination")]
-    return rows.select("listing_id", "price", "reject_reasons", "destination", *rest)
+    # One validation pass feeds both sinks; the written tables cut the lineage.
+    routed = rows.persist()
+    try:
+        write_committed(routed.filter(F.col("destination") == "clean"), f"{out}/clean")
+        write_committed(routed.filter(F.col("destination") == "quarantine"), f"{out}/quarantine")
+    finally:
+        routed.unpersist()
+    cols = ["listing_id", "price", "reject_reasons", "destination"]
+    return read_committed(spark, f"{out}/clean").select(*cols).unionByName(
+        read_committed(spark, f"{out}/quarantine").select(*cols)
+    )
 
 
 def neighbourhood_label_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,3 +519,51 @@ def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _reason_counts(listings, "listings", LISTING_REASONS).unionByName(
         _reason_counts(offers, "housing_offers", OFFER_REASONS)
     )
+
+
+# Reference SQL (DuckDB, input tables as views) restating some analyses above
+# independently of the Spark code; tests compare the two.
+
+CLEANED_LISTINGS_SQL = f"""WITH p AS (SELECT listing_id, lon, lat, rooms, {parse_price_sql('price_raw')} AS price
+           FROM listings)
+SELECT listing_id, price,
+  list_filter([CASE WHEN price IS NULL OR price = 0 THEN 'bad_price' END,
+               CASE WHEN lon IS NULL OR lat IS NULL OR isnan(lon) OR isnan(lat) OR lon < -180 OR lon > 180
+                         OR lat < -90 OR lat > 90 THEN 'bad_location' END,
+               CASE WHEN rooms < 0 THEN 'bad_rooms' END], lambda x: x IS NOT NULL) AS reject_reasons
+FROM p"""
+
+LATEST_SCRAPE_SQL = """WITH d AS (SELECT DISTINCT * FROM listings_scraped),
+n AS (SELECT listing_id, count(*) AS n_rows, count(DISTINCT scrape_id) AS n_scrapes FROM d GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY listing_id
+        ORDER BY scraped_at DESC, ingested_at DESC, price_raw ASC NULLS LAST, room_type ASC NULLS LAST) AS rn
+      FROM d)
+SELECT r.listing_id, r.scrape_id, r.scraped_at, r.price_raw, r.room_type, r.rooms, r.lon, r.lat,
+       n.n_rows, n.n_scrapes
+FROM r JOIN n USING (listing_id) WHERE r.rn = 1"""
+
+SCRAPE_CHURN_SQL = """WITH s AS (SELECT DISTINCT scrape_id, listing_id FROM listings_scraped),
+o AS (SELECT scrape_id, row_number() OVER (ORDER BY scrape_id) AS ord FROM (SELECT DISTINCT scrape_id FROM s)),
+so AS (SELECT s.listing_id, o.ord FROM s JOIN o USING (scrape_id)),
+f AS (SELECT listing_id, min(ord) AS first_ord FROM so GROUP BY 1),
+x AS (SELECT a.ord, f.first_ord, p.listing_id IS NOT NULL AS in_prev
+      FROM so a JOIN f USING (listing_id) LEFT JOIN so p ON p.listing_id = a.listing_id AND p.ord = a.ord - 1),
+per AS (SELECT ord, count(*) AS n_active, count(*) FILTER (WHERE first_ord = ord) AS n_new,
+               count(*) FILTER (WHERE first_ord < ord AND NOT in_prev) AS n_returning FROM x GROUP BY 1),
+gone AS (SELECT p.ord + 1 AS ord, count(*) AS n_gone FROM so p
+         LEFT JOIN so a ON a.listing_id = p.listing_id AND a.ord = p.ord + 1
+         WHERE a.listing_id IS NULL GROUP BY 1)
+SELECT o.scrape_id, CAST(coalesce(n_active, 0) AS BIGINT) AS n_active, CAST(coalesce(n_new, 0) AS BIGINT) AS n_new,
+       CAST(coalesce(n_returning, 0) AS BIGINT) AS n_returning, CAST(coalesce(n_gone, 0) AS BIGINT) AS n_gone
+FROM o LEFT JOIN per USING (ord) LEFT JOIN gone USING (ord)"""
+
+SCRAPE_ARRIVALS_SQL = """WITH a AS (
+  SELECT scrape_id, count(*) AS n_rows, min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at,
+         max(epoch_us(ingested_at) - epoch_us(scraped_at)) / 3600000000.0 AS max_delay_hours
+  FROM listings_scraped GROUP BY 1),
+d AS (SELECT scrape_id, count(*) AS n_distinct,
+             count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(scraped_at) > 86400000000) AS n_late
+      FROM (SELECT DISTINCT * FROM listings_scraped) GROUP BY 1)
+SELECT a.scrape_id, a.n_rows, d.n_distinct, a.n_rows - d.n_distinct AS n_duplicate, d.n_late,
+       a.max_delay_hours, a.first_scraped_at, a.last_scraped_at
+FROM a JOIN d USING (scrape_id)"""
