@@ -10,6 +10,8 @@ projections with no shuffle.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,21 +215,39 @@ def bayes_kfold_score(spark: SparkSession, folder: str, folds: int = 5, prior: P
     per_fold = sufficient_stats(rows, PRICE_TERMS, ["fold"])
     n_all = sum(st[0] for st in per_fold.values())
     tot = [sum(st[i] for st in per_fold.values()) for i in range(4)]
-    x = [F.col(t) for t in PRICE_TERMS]
-    logp = None
-    loc = None
+    p = len(PRICE_TERMS)
+    # One parameter row per fold (at most ``folds`` rows of p*p numbers), joined
+    # by fold: the scoring formula is written once over columns, not once per fold.
+    params = []
     for (fold,), st in per_fold.items():
         train = [tot[i] - st[i] for i in range(4)]
         if train[0] <= 0:
             continue
         post = solve(PRICE_TERMS, *train, prior)
-        lp = student_t_logpdf(post, F.col("y"), x)
-        mu = predictive(post, x)[0]
-        logp = (F.when(F.col("fold") == fold, lp) if logp is None else logp.when(F.col("fold") == fold, lp))
-        loc = (F.when(F.col("fold") == fold, mu) if loc is None else loc.when(F.col("fold") == fold, mu))
-    if logp is None:
+        nu = 2.0 * post.an
+        const = math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - 0.5 * math.log(nu * math.pi)
+        cov = post.covariance_unit
+        quad = [float(cov[i, j] * (1.0 if i == j else 2.0)) for i in range(p) for j in range(i, p)]
+        params.append((int(fold), nu, float(post.bn / post.an), const, *map(float, post.mean), *quad))
+    if not params:
         return spark.createDataFrame([], "fold int, n_train bigint, n_test bigint, mean_log_pred double, rmse double")
-    scored = rows.select("fold", logp.alias("lp"), (F.col("y") - loc).alias("r")).filter(F.col("lp").isNotNull())
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    schema = ", ".join(
+        ["fold int", "nu double", "scale double", "const double"]
+        + [f"m{j} double" for j in range(p)]
+        + [f"q{i}_{j} double" for i, j in pairs]
+    )
+    coef = F.broadcast(spark.createDataFrame(params, schema))
+    x = [F.col(t) for t in PRICE_TERMS]
+    loc = sum((F.col(f"m{j}") * x[j] for j in range(p)), F.lit(0.0))
+    quad = sum((F.col(f"q{i}_{j}") * x[i] * x[j] for i, j in pairs), F.lit(0.0))
+    scale2 = F.col("scale") * (F.lit(1.0) + quad)
+    r = F.col("y") - loc
+    lp = (
+        F.col("const") - 0.5 * F.log(scale2)
+        - (F.col("nu") + 1) / 2 * F.log(F.lit(1.0) + r * r / (F.col("nu") * scale2))
+    )
+    scored = rows.join(coef, "fold").select("fold", lp.alias("lp"), r.alias("r"))
     return scored.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg("lp").alias("mean_log_pred"),
