@@ -29,6 +29,15 @@ CASES = [
     (listing.latest_scrape, listing.LATEST_SCRAPE_SQL),
     (listing.listing_churn, listing.SCRAPE_CHURN_SQL),
     (listing.scrape_arrival_report, listing.SCRAPE_ARRIVALS_SQL),
+    (listing.assign_colonias, listing.LISTING_COLONIAS_SQL),
+    (listing.assign_alcaldias, listing.LISTING_ALCALDIAS_SQL),
+    (listing.merge_listings, listing.MERGED_LISTINGS_SQL),
+    (listing.summarize_listings, listing.LISTING_SUMMARY_SQL),
+    (listing.room_type_mix, listing.ROOM_TYPE_SHARES_SQL),
+    (listing.price_per_room_by_colonia, listing.PRICE_PER_ROOM_SQL),
+    (listing.host_concentration, listing.HOST_CONCENTRATION_SQL),
+    (listing.availability_profile, listing.AVAILABILITY_SQL),
+    (listing.colonia_listing_growth, listing.LISTING_GROWTH_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),
     (housing.housing_offer_ingest, housing.VALIDATED_OFFERS_SQL),
     (housing.housing_repost_groups, housing.REPOST_GROUPS_SQL),

@@ -567,3 +567,132 @@ d AS (SELECT scrape_id, count(*) AS n_distinct,
 SELECT a.scrape_id, a.n_rows, d.n_distinct, a.n_rows - d.n_distinct AS n_duplicate, d.n_late,
        a.max_delay_hours, a.first_scraped_at, a.last_scraped_at
 FROM a JOIN d USING (scrape_id)"""
+
+
+def _zone_segments_sql(table: str, id_col: str, parent_expr: str) -> str:
+    """CTEs ``zone_segs`` and ``zone_boxes``: every ring segment and part box of a zone table."""
+    return f"""
+zone_geo AS (
+  SELECT {id_col} AS zid, {parent_expr} AS zparent,
+         [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])] AS parts
+  FROM {table} WHERE json_extract_string(geometry, '$.type') = 'Polygon'
+  UNION ALL
+  SELECT {id_col}, {parent_expr}, CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][])
+  FROM {table} WHERE json_extract_string(geometry, '$.type') = 'MultiPolygon'),
+zone_parts AS (SELECT zid, zparent, pn, parts[pn] AS part
+               FROM (SELECT zid, zparent, parts, unnest(generate_series(1, len(parts))) AS pn FROM zone_geo)),
+zone_rings AS (SELECT zid, zparent, pn, unnest(part) AS ring FROM zone_parts),
+zone_segs AS (SELECT zid, zparent, pn, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+              FROM (SELECT *, unnest(generate_series(1, len(ring) - 1)) AS i FROM zone_rings)),
+zone_boxes AS (SELECT zid, zparent, pn, least(min(x1), min(x2)) AS xmin, greatest(max(x1), max(x2)) AS xmax,
+                      least(min(y1), min(y2)) AS ymin, greatest(max(y1), max(y2)) AS ymax
+               FROM zone_segs GROUP BY 1, 2, 3)"""
+
+
+_COLONIA_SEGMENTS_SQL = _zone_segments_sql("colonias", "colonia_id", "alcaldia_id")
+_NEIGHBOURHOOD_SEGMENTS_SQL = _zone_segments_sql("neighbourhoods", "zone_id", "CAST(NULL AS BIGINT)")
+
+# Places the points of a CTE ``pts (k, px, py)``: a part covers a point on any
+# of its segments or by an odd count of +x ray crossings; the lowest zone wins.
+_PLACED_POINTS_SQL = """
+valid_pts AS (SELECT k, px, py FROM pts WHERE px IS NOT NULL AND py IS NOT NULL AND NOT isnan(px) AND NOT isnan(py)
+              AND px BETWEEN -180 AND 180 AND py BETWEEN -90 AND 90),
+cand AS (SELECT p.k, p.px, p.py, b.zid, b.zparent, b.pn FROM valid_pts p JOIN zone_boxes b
+         ON p.px BETWEEN b.xmin AND b.xmax AND p.py BETWEEN b.ymin AND b.ymax),
+part_tests AS (
+  SELECT c.k, c.zid, c.zparent, c.pn,
+    bool_or((s.x2 - s.x1) * (c.py - s.y1) = (s.y2 - s.y1) * (c.px - s.x1)
+            AND c.px BETWEEN least(s.x1, s.x2) AND greatest(s.x1, s.x2)
+            AND c.py BETWEEN least(s.y1, s.y2) AND greatest(s.y1, s.y2)) AS on_edge,
+    sum(CASE WHEN (s.y1 > c.py) <> (s.y2 > c.py)
+              AND c.px < s.x1 + (s.x2 - s.x1) * (c.py - s.y1) / (s.y2 - s.y1) THEN 1 ELSE 0 END) AS crossings
+  FROM cand c JOIN zone_segs s ON s.zid = c.zid AND s.pn = c.pn GROUP BY 1, 2, 3, 4),
+placed AS (SELECT k, min(zid) AS zid, arg_min(zparent, zid) AS zparent FROM part_tests
+           WHERE on_edge OR crossings % 2 = 1 GROUP BY 1)"""
+
+LISTING_COLONIAS_SQL = f"""WITH {_COLONIA_SEGMENTS_SQL},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {_PLACED_POINTS_SQL}
+SELECT l.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id
+FROM listings l LEFT JOIN placed p ON p.k = l.listing_id"""
+
+LISTING_ALCALDIAS_SQL = f"""WITH {_NEIGHBOURHOOD_SEGMENTS_SQL},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {_PLACED_POINTS_SQL}
+SELECT l.listing_id, p.zid AS zone_id FROM listings l LEFT JOIN placed p ON p.k = l.listing_id"""
+
+_LATEST_SCRAPE_ROW_SQL = """
+full_latest AS (SELECT d.* FROM (SELECT *, row_number() OVER (PARTITION BY listing_id
+        ORDER BY scraped_at DESC, ingested_at DESC, price_raw ASC NULLS LAST, room_type ASC NULLS LAST) AS rn
+        FROM (SELECT DISTINCT * FROM listings_scraped)) d WHERE rn = 1)"""
+
+_MERGED_SQL = f"""{_LATEST_SCRAPE_ROW_SQL},
+merged AS (
+  SELECT coalesce(b.listing_id, s.listing_id) AS listing_id,
+         coalesce(s.price_raw, b.price_raw) AS price_raw, coalesce(s.room_type, b.room_type) AS room_type,
+         coalesce(s.rooms, b.rooms) AS rooms,
+         CASE WHEN s.lon IS NOT NULL AND s.lat IS NOT NULL THEN s.lon ELSE b.lon END AS lon,
+         CASE WHEN s.lon IS NOT NULL AND s.lat IS NOT NULL THEN s.lat ELSE b.lat END AS lat,
+         CASE WHEN b.listing_id IS NULL THEN 'scraped' WHEN s.listing_id IS NULL THEN 'base' ELSE 'both' END AS origin
+  FROM listings b FULL JOIN full_latest s ON s.listing_id = b.listing_id)"""
+
+MERGED_LISTINGS_SQL = f"WITH {_MERGED_SQL} SELECT * FROM merged"
+
+# Current clean listings with their colonia and alcaldia (``enr``).
+_PLACED_CURRENT_SQL = f"""{_COLONIA_SEGMENTS_SQL}, {_MERGED_SQL},
+priced AS (SELECT *, {parse_price_sql('price_raw')} AS dprice FROM merged),
+cur AS (SELECT listing_id, CAST(dprice AS DOUBLE) AS price, rooms, room_type, lon, lat FROM priced
+        WHERE dprice IS NOT NULL AND dprice <> 0 AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon)
+          AND NOT isnan(lat) AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+          AND (rooms IS NULL OR rooms >= 0)),
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM cur), {_PLACED_POINTS_SQL},
+enr AS (SELECT c.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id, c.price, c.rooms, c.room_type
+        FROM cur c LEFT JOIN placed p ON p.k = c.listing_id)"""
+
+LISTING_SUMMARY_SQL = f"""WITH {_PLACED_CURRENT_SQL}
+SELECT alcaldia_id, room_type, CAST(grouping(alcaldia_id, room_type) AS INTEGER) AS level,
+       count(*) AS n_listings, avg(price) AS mean_price, quantile_cont(price, 0.5) AS median_price,
+       min(price) AS min_price, max(price) AS max_price, avg(rooms) AS mean_rooms
+FROM enr WHERE colonia_id IS NOT NULL GROUP BY ROLLUP (alcaldia_id, room_type)"""
+
+ROOM_TYPE_SHARES_SQL = f"""WITH {_PLACED_CURRENT_SQL},
+t AS (SELECT colonia_id, coalesce(lower(trim(room_type)), 'unknown') AS rt FROM enr WHERE colonia_id IS NOT NULL)
+SELECT colonia_id, count(*) AS n_listings,
+  avg(CASE WHEN rt = 'entire home/apt' THEN 1.0 ELSE 0.0 END) AS entire_share,
+  avg(CASE WHEN rt = 'private room' THEN 1.0 ELSE 0.0 END) AS private_share,
+  avg(CASE WHEN rt = 'shared room' THEN 1.0 ELSE 0.0 END) AS shared_share,
+  avg(CASE WHEN rt = 'hotel room' THEN 1.0 ELSE 0.0 END) AS hotel_share,
+  avg(CASE WHEN rt NOT IN ('entire home/apt', 'private room', 'shared room', 'hotel room')
+      THEN 1.0 ELSE 0.0 END) AS other_share
+FROM t GROUP BY 1"""
+
+PRICE_PER_ROOM_SQL = f"""WITH {_PLACED_CURRENT_SQL}
+SELECT colonia_id, room_type, count(*) AS n_listings, quantile_cont(price / rooms, 0.5) AS median_per_room
+FROM enr WHERE colonia_id IS NOT NULL AND rooms >= 1 GROUP BY 1, 2"""
+
+HOST_CONCENTRATION_SQL = f"""WITH {_PLACED_CURRENT_SQL},
+h AS (SELECT e.alcaldia_id, coalesce(b.host_id, s.host_id) AS host_id
+      FROM enr e LEFT JOIN listings b ON b.listing_id = e.listing_id
+      LEFT JOIN full_latest s ON s.listing_id = e.listing_id
+      WHERE e.alcaldia_id IS NOT NULL),
+hc AS (SELECT alcaldia_id, host_id, count(*) AS n FROM h WHERE host_id IS NOT NULL GROUP BY 1, 2),
+tot AS (SELECT alcaldia_id, sum(n) AS n_listings, count(*) AS n_hosts, sum(n * n) AS sq,
+               arg_min(host_id, (-n, host_id)) AS top_host_id, max(n) AS top_n FROM hc GROUP BY 1)
+SELECT alcaldia_id, CAST(n_listings AS BIGINT) AS n_listings, n_hosts, top_host_id,
+       top_n / n_listings AS top_share, sq / (n_listings * n_listings) AS hhi FROM tot"""
+
+AVAILABILITY_SQL = f"""WITH {_COLONIA_SEGMENTS_SQL}, {_LATEST_SCRAPE_ROW_SQL},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM full_latest), {_PLACED_POINTS_SQL}
+SELECT p.zid AS colonia_id, count(*) AS n_listings, avg(availability_30) AS mean_availability_30,
+       avg(CASE WHEN instant_bookable THEN 1.0 WHEN NOT instant_bookable THEN 0.0 END) AS instant_share,
+       avg(review_scores_rating) AS mean_rating, count(review_scores_rating) AS n_rated
+FROM full_latest f JOIN placed p ON p.k = f.listing_id GROUP BY 1"""
+
+LISTING_GROWTH_SQL = f"""WITH {_COLONIA_SEGMENTS_SQL}, {_LATEST_SCRAPE_ROW_SQL},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM full_latest), {_PLACED_POINTS_SQL},
+fl AS (SELECT min(scrape_id) AS f, max(scrape_id) AS l FROM listings_scraped),
+act AS (SELECT DISTINCT s.listing_id, s.scrape_id = fl.f AS in_first, s.scrape_id = fl.l AS in_last
+        FROM listings_scraped s, fl WHERE s.scrape_id IN (fl.f, fl.l)),
+per AS (SELECT p.zid AS colonia_id, count(DISTINCT CASE WHEN in_first THEN a.listing_id END) AS n_first,
+               count(DISTINCT CASE WHEN in_last THEN a.listing_id END) AS n_last
+        FROM act a JOIN placed p ON p.k = a.listing_id GROUP BY 1)
+SELECT colonia_id, n_first, n_last, CASE WHEN n_first > 0 THEN (n_last - n_first) / n_first END AS growth
+FROM per"""
