@@ -38,6 +38,12 @@ CASES = [
     (listing.host_concentration, listing.HOST_CONCENTRATION_SQL),
     (listing.availability_profile, listing.AVAILABILITY_SQL),
     (listing.colonia_listing_growth, listing.LISTING_GROWTH_SQL),
+    (listing.amenity_frequency, listing.AMENITY_FREQUENCY_SQL),
+    (listing.amenity_price_premium, listing.AMENITY_PREMIUM_SQL),
+    (listing.enrich_listings, listing.ENRICHED_LISTINGS_SQL),
+    (housing.resolve_colonia_names, housing.RESOLVED_OFFER_NAMES_SQL),
+    (housing.colonia_housing_cost, housing.COLONIA_SALE_PRICES_SQL),
+    (crime.colonia_safety_index, crime.COLONIA_SAFETY_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),
     (housing.housing_offer_ingest, housing.VALIDATED_OFFERS_SQL),
     (housing.housing_repost_groups, housing.REPOST_GROUPS_SQL),

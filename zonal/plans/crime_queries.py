@@ -17,6 +17,7 @@ from zonal.operators.crime import blend_index, unique_key_lookup
 from zonal.operators.report import quantile_class
 from zonal.operators.stats import exact_quantile, share
 from zonal.plans.publish import output_root, publish
+from zonal.plans.shared_sql import COLONIA_SEGMENTS_CTE, PLACED_POINTS_CTE, RESOLVED_NAMES_CTE
 from zonal.plans.study import Study
 
 EQUAL = {"weighted": 1.0, "rate": 1.0}
@@ -494,3 +495,30 @@ z AS (SELECT ok.alcaldia_id,
         CASE WHEN m.rmax = m.rmin THEN 0 ELSE (rate - m.rmin) / (m.rmax - m.rmin) END AS zr FROM ok, m)
 SELECT i.alcaldia_id, 100 * (z.zw + z.zr) / 2 AS insecurity, 100 - 100 * (z.zw + z.zr) / 2 AS safety
 FROM i LEFT JOIN z USING (alcaldia_id)"""
+
+COLONIA_SAFETY_SQL = f"""WITH {COLONIA_SEGMENTS_CTE}, {_LATEST_REPORTS_SQL},
+rep AS (SELECT * FROM latest WHERE occurred_at >= TIMESTAMP '2023-01-01' AND occurred_at < TIMESTAMP '2025-01-01'),
+pts AS (SELECT report_id AS k, lon AS px, lat AS py FROM rep), {PLACED_POINTS_CTE},
+ak AS (SELECT {name_key_sql('alcaldia_name')} AS k,
+              CASE WHEN count(DISTINCT alcaldia_id) = 1 THEN min(alcaldia_id) END AS aid
+       FROM colonias GROUP BY 1),
+rep2 AS (SELECT r.report_id, pl.zid AS point_colonia, ak.aid AS text_alcaldia, r.colonia
+         FROM rep r LEFT JOIN placed pl ON pl.k = r.report_id LEFT JOIN ak ON ak.k = {name_key_sql('r.alcaldia')}),
+names_in AS (SELECT text_alcaldia AS p, colonia AS raw FROM rep2), {RESOLVED_NAMES_CTE},
+own AS (SELECT coalesce(r.point_colonia,
+                        CASE WHEN x.match_status IN ('exact', 'fuzzy') THEN x.colonia_id END) AS colonia_id
+        FROM rep2 r LEFT JOIN resolved x ON x.p = r.text_alcaldia AND x.raw = r.colonia),
+inc AS (SELECT c.colonia_id, cnt.cases, CAST(cnt.cases AS DOUBLE) AS weighted,
+               CASE WHEN p.population > 0 THEN 100000.0 * cnt.cases / p.population END AS rate
+        FROM colonias c
+        LEFT JOIN (SELECT colonia_id, count(*) AS cases FROM own WHERE colonia_id IS NOT NULL GROUP BY 1) cnt
+          USING (colonia_id)
+        LEFT JOIN colonia_population p USING (colonia_id)),
+ok AS (SELECT * FROM inc WHERE weighted IS NOT NULL AND rate IS NOT NULL),
+mm AS (SELECT min(weighted) AS wmin, max(weighted) AS wmax, min(rate) AS rmin, max(rate) AS rmax FROM ok),
+z AS (SELECT ok.colonia_id,
+        CASE WHEN mm.wmax = mm.wmin THEN 0 ELSE (weighted - mm.wmin) / (mm.wmax - mm.wmin) END AS zw,
+        CASE WHEN mm.rmax = mm.rmin THEN 0 ELSE (rate - mm.rmin) / (mm.rmax - mm.rmin) END AS zr FROM ok, mm)
+SELECT inc.colonia_id, inc.cases, inc.weighted, inc.rate, 100 * (z.zw + z.zr) / 2 AS insecurity,
+       100 - 100 * (z.zw + z.zr) / 2 AS safety
+FROM inc LEFT JOIN z USING (colonia_id)"""

@@ -11,6 +11,7 @@ from zonal.operators.names import normalize_zone_names as distinct_name_keys
 from zonal.functions.text import name_key_sql
 from zonal.operators.stats import exact_median, money_mean
 from zonal.plans.publish import output_root, publish
+from zonal.plans.shared_sql import RESOLVED_NAMES_CTE
 from zonal.plans.study import Study
 
 
@@ -141,3 +142,16 @@ ALCALDIA_OFFER_PRICES_SQL = f"""WITH v AS ({VALIDATED_OFFERS_SQL})
 SELECT alcaldia_id, operation, count(*) AS n_offers, CAST(sum(price) AS DOUBLE) / count(*) AS avg_price,
        count(*) FILTER (WHERE colonia_raw IS NOT NULL AND trim(colonia_raw) <> '') AS n_with_colonia
 FROM v WHERE len(reject_reasons) = 0 GROUP BY 1, 2"""
+
+RESOLVED_OFFER_NAMES_SQL = f"""WITH names_in AS (SELECT alcaldia_id AS p, colonia_raw AS raw FROM housing_offers),
+{RESOLVED_NAMES_CTE}
+SELECT p AS alcaldia_id, raw AS colonia_raw, match_status, colonia_id, distance FROM resolved"""
+
+COLONIA_SALE_PRICES_SQL = f"""WITH names_in AS (SELECT alcaldia_id AS p, colonia_raw AS raw FROM housing_offers),
+{RESOLVED_NAMES_CTE},
+v AS ({VALIDATED_OFFERS_SQL}),
+m AS (SELECT r.colonia_id, v.price FROM v JOIN resolved r ON r.p = v.alcaldia_id AND r.raw = v.colonia_raw
+      WHERE len(v.reject_reasons) = 0 AND v.operation = 'venta' AND r.match_status IN ('exact', 'fuzzy')),
+a AS (SELECT colonia_id, count(*) AS n, CAST(sum(price) AS DOUBLE) / count(*) AS avg_cost FROM m GROUP BY 1)
+SELECT c.colonia_id, CAST(coalesce(a.n, 0) AS BIGINT) AS n_homes, a.avg_cost
+FROM colonias c LEFT JOIN a USING (colonia_id)"""

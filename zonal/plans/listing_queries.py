@@ -20,6 +20,14 @@ from zonal.operators.listings import (
 from zonal.operators.spatial import zone_area_km2, zone_shapes
 from zonal.operators.stats import exact_median, money_mean, share
 from zonal.functions.text import parse_price, parse_price_sql
+from zonal.plans.shared_sql import (
+    COLONIA_SEGMENTS_CTE,
+    LATEST_SCRAPE_ROW_CTE,
+    NEIGHBOURHOOD_SEGMENTS_CTE,
+    PLACED_POINTS_CTE,
+)
+from zonal.plans.crime_queries import COLONIA_SAFETY_SQL
+from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL
 from zonal.plans.study import Study
 
 ENTIRE = "Entire home/apt"
@@ -569,62 +577,16 @@ SELECT a.scrape_id, a.n_rows, d.n_distinct, a.n_rows - d.n_distinct AS n_duplica
 FROM a JOIN d USING (scrape_id)"""
 
 
-def _zone_segments_sql(table: str, id_col: str, parent_expr: str) -> str:
-    """CTEs ``zone_segs`` and ``zone_boxes``: every ring segment and part box of a zone table."""
-    return f"""
-zone_geo AS (
-  SELECT {id_col} AS zid, {parent_expr} AS zparent,
-         [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])] AS parts
-  FROM {table} WHERE json_extract_string(geometry, '$.type') = 'Polygon'
-  UNION ALL
-  SELECT {id_col}, {parent_expr}, CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][])
-  FROM {table} WHERE json_extract_string(geometry, '$.type') = 'MultiPolygon'),
-zone_parts AS (SELECT zid, zparent, pn, parts[pn] AS part
-               FROM (SELECT zid, zparent, parts, unnest(generate_series(1, len(parts))) AS pn FROM zone_geo)),
-zone_rings AS (SELECT zid, zparent, pn, unnest(part) AS ring FROM zone_parts),
-zone_segs AS (SELECT zid, zparent, pn, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
-              FROM (SELECT *, unnest(generate_series(1, len(ring) - 1)) AS i FROM zone_rings)),
-zone_boxes AS (SELECT zid, zparent, pn, least(min(x1), min(x2)) AS xmin, greatest(max(x1), max(x2)) AS xmax,
-                      least(min(y1), min(y2)) AS ymin, greatest(max(y1), max(y2)) AS ymax
-               FROM zone_segs GROUP BY 1, 2, 3)"""
-
-
-_COLONIA_SEGMENTS_SQL = _zone_segments_sql("colonias", "colonia_id", "alcaldia_id")
-_NEIGHBOURHOOD_SEGMENTS_SQL = _zone_segments_sql("neighbourhoods", "zone_id", "CAST(NULL AS BIGINT)")
-
-# Places the points of a CTE ``pts (k, px, py)``: a part covers a point on any
-# of its segments or by an odd count of +x ray crossings; the lowest zone wins.
-_PLACED_POINTS_SQL = """
-valid_pts AS (SELECT k, px, py FROM pts WHERE px IS NOT NULL AND py IS NOT NULL AND NOT isnan(px) AND NOT isnan(py)
-              AND px BETWEEN -180 AND 180 AND py BETWEEN -90 AND 90),
-cand AS (SELECT p.k, p.px, p.py, b.zid, b.zparent, b.pn FROM valid_pts p JOIN zone_boxes b
-         ON p.px BETWEEN b.xmin AND b.xmax AND p.py BETWEEN b.ymin AND b.ymax),
-part_tests AS (
-  SELECT c.k, c.zid, c.zparent, c.pn,
-    bool_or((s.x2 - s.x1) * (c.py - s.y1) = (s.y2 - s.y1) * (c.px - s.x1)
-            AND c.px BETWEEN least(s.x1, s.x2) AND greatest(s.x1, s.x2)
-            AND c.py BETWEEN least(s.y1, s.y2) AND greatest(s.y1, s.y2)) AS on_edge,
-    sum(CASE WHEN (s.y1 > c.py) <> (s.y2 > c.py)
-              AND c.px < s.x1 + (s.x2 - s.x1) * (c.py - s.y1) / (s.y2 - s.y1) THEN 1 ELSE 0 END) AS crossings
-  FROM cand c JOIN zone_segs s ON s.zid = c.zid AND s.pn = c.pn GROUP BY 1, 2, 3, 4),
-placed AS (SELECT k, min(zid) AS zid, arg_min(zparent, zid) AS zparent FROM part_tests
-           WHERE on_edge OR crossings % 2 = 1 GROUP BY 1)"""
-
-LISTING_COLONIAS_SQL = f"""WITH {_COLONIA_SEGMENTS_SQL},
-pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {_PLACED_POINTS_SQL}
+LISTING_COLONIAS_SQL = f"""WITH {COLONIA_SEGMENTS_CTE},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {PLACED_POINTS_CTE}
 SELECT l.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id
 FROM listings l LEFT JOIN placed p ON p.k = l.listing_id"""
 
-LISTING_ALCALDIAS_SQL = f"""WITH {_NEIGHBOURHOOD_SEGMENTS_SQL},
-pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {_PLACED_POINTS_SQL}
+LISTING_ALCALDIAS_SQL = f"""WITH {NEIGHBOURHOOD_SEGMENTS_CTE},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {PLACED_POINTS_CTE}
 SELECT l.listing_id, p.zid AS zone_id FROM listings l LEFT JOIN placed p ON p.k = l.listing_id"""
 
-_LATEST_SCRAPE_ROW_SQL = """
-full_latest AS (SELECT d.* FROM (SELECT *, row_number() OVER (PARTITION BY listing_id
-        ORDER BY scraped_at DESC, ingested_at DESC, price_raw ASC NULLS LAST, room_type ASC NULLS LAST) AS rn
-        FROM (SELECT DISTINCT * FROM listings_scraped)) d WHERE rn = 1)"""
-
-_MERGED_SQL = f"""{_LATEST_SCRAPE_ROW_SQL},
+_MERGED_SQL = f"""{LATEST_SCRAPE_ROW_CTE},
 merged AS (
   SELECT coalesce(b.listing_id, s.listing_id) AS listing_id,
          coalesce(s.price_raw, b.price_raw) AS price_raw, coalesce(s.room_type, b.room_type) AS room_type,
@@ -637,13 +599,13 @@ merged AS (
 MERGED_LISTINGS_SQL = f"WITH {_MERGED_SQL} SELECT * FROM merged"
 
 # Current clean listings with their colonia and alcaldia (``enr``).
-_PLACED_CURRENT_SQL = f"""{_COLONIA_SEGMENTS_SQL}, {_MERGED_SQL},
+_PLACED_CURRENT_SQL = f"""{COLONIA_SEGMENTS_CTE}, {_MERGED_SQL},
 priced AS (SELECT *, {parse_price_sql('price_raw')} AS dprice FROM merged),
 cur AS (SELECT listing_id, CAST(dprice AS DOUBLE) AS price, rooms, room_type, lon, lat FROM priced
         WHERE dprice IS NOT NULL AND dprice <> 0 AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon)
           AND NOT isnan(lat) AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
           AND (rooms IS NULL OR rooms >= 0)),
-pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM cur), {_PLACED_POINTS_SQL},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM cur), {PLACED_POINTS_CTE},
 enr AS (SELECT c.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id, c.price, c.rooms, c.room_type
         FROM cur c LEFT JOIN placed p ON p.k = c.listing_id)"""
 
@@ -679,15 +641,15 @@ tot AS (SELECT alcaldia_id, sum(n) AS n_listings, count(*) AS n_hosts, sum(n * n
 SELECT alcaldia_id, CAST(n_listings AS BIGINT) AS n_listings, n_hosts, top_host_id,
        top_n / n_listings AS top_share, sq / (n_listings * n_listings) AS hhi FROM tot"""
 
-AVAILABILITY_SQL = f"""WITH {_COLONIA_SEGMENTS_SQL}, {_LATEST_SCRAPE_ROW_SQL},
-pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM full_latest), {_PLACED_POINTS_SQL}
+AVAILABILITY_SQL = f"""WITH {COLONIA_SEGMENTS_CTE}, {LATEST_SCRAPE_ROW_CTE},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM full_latest), {PLACED_POINTS_CTE}
 SELECT p.zid AS colonia_id, count(*) AS n_listings, avg(availability_30) AS mean_availability_30,
        avg(CASE WHEN instant_bookable THEN 1.0 WHEN NOT instant_bookable THEN 0.0 END) AS instant_share,
        avg(review_scores_rating) AS mean_rating, count(review_scores_rating) AS n_rated
 FROM full_latest f JOIN placed p ON p.k = f.listing_id GROUP BY 1"""
 
-LISTING_GROWTH_SQL = f"""WITH {_COLONIA_SEGMENTS_SQL}, {_LATEST_SCRAPE_ROW_SQL},
-pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM full_latest), {_PLACED_POINTS_SQL},
+LISTING_GROWTH_SQL = f"""WITH {COLONIA_SEGMENTS_CTE}, {LATEST_SCRAPE_ROW_CTE},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM full_latest), {PLACED_POINTS_CTE},
 fl AS (SELECT min(scrape_id) AS f, max(scrape_id) AS l FROM listings_scraped),
 act AS (SELECT DISTINCT s.listing_id, s.scrape_id = fl.f AS in_first, s.scrape_id = fl.l AS in_last
         FROM listings_scraped s, fl WHERE s.scrape_id IN (fl.f, fl.l)),
@@ -696,3 +658,32 @@ per AS (SELECT p.zid AS colonia_id, count(DISTINCT CASE WHEN in_first THEN a.lis
         FROM act a JOIN placed p ON p.k = a.listing_id GROUP BY 1)
 SELECT colonia_id, n_first, n_last, CASE WHEN n_first > 0 THEN (n_last - n_first) / n_first END AS growth
 FROM per"""
+
+AMENITY_FREQUENCY_SQL = f"""WITH {NEIGHBOURHOOD_SEGMENTS_CTE}, {LATEST_SCRAPE_ROW_CTE},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM full_latest), {PLACED_POINTS_CTE},
+pl AS (SELECT f.listing_id, p.zid AS zone_id, f.amenities FROM full_latest f JOIN placed p ON p.k = f.listing_id),
+den AS (SELECT zone_id, count(*) AS n FROM pl GROUP BY 1),
+am AS (SELECT DISTINCT listing_id, zone_id, trim(a) AS amenity
+       FROM (SELECT listing_id, zone_id, unnest(amenities) AS a FROM pl)
+       WHERE a IS NOT NULL AND trim(a) <> '')
+SELECT am.zone_id, am.amenity, count(*) AS n_listings, count(*) / any_value(den.n) AS share
+FROM am JOIN den USING (zone_id) GROUP BY 1, 2"""
+
+AMENITY_PREMIUM_SQL = f"""WITH {LATEST_SCRAPE_ROW_CTE},
+r AS (SELECT listing_id, CAST({parse_price_sql('price_raw')} AS DOUBLE) AS price, amenities FROM full_latest),
+ok AS (SELECT * FROM r WHERE price > 0 AND amenities IS NOT NULL),
+am AS (SELECT DISTINCT listing_id, trim(a) AS amenity FROM (SELECT listing_id, unnest(amenities) AS a FROM ok)
+       WHERE a IS NOT NULL AND trim(a) <> ''),
+tot AS (SELECT count(*) AS n, sum(price) AS s FROM ok),
+w AS (SELECT am.amenity, count(*) AS n_with, sum(ok.price) AS s_with FROM am JOIN ok USING (listing_id) GROUP BY 1)
+SELECT w.amenity, w.n_with, w.s_with / w.n_with AS mean_with, tot.n - w.n_with AS n_without,
+       CASE WHEN tot.n - w.n_with > 0 THEN (tot.s - w.s_with) / (tot.n - w.n_with) END AS mean_without,
+       (w.s_with / w.n_with) / CASE WHEN tot.n - w.n_with > 0 THEN (tot.s - w.s_with) / (tot.n - w.n_with) END - 1
+         AS premium
+FROM w, tot"""
+
+ENRICHED_LISTINGS_SQL = f"""WITH {_PLACED_CURRENT_SQL},
+hc AS ({COLONIA_SALE_PRICES_SQL}),
+si AS ({COLONIA_SAFETY_SQL})
+SELECT e.listing_id, e.colonia_id, e.alcaldia_id, e.price, e.rooms, e.room_type, hc.avg_cost, si.insecurity
+FROM enr e LEFT JOIN hc ON hc.colonia_id = e.colonia_id LEFT JOIN si ON si.colonia_id = e.colonia_id"""
