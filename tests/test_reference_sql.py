@@ -12,6 +12,7 @@ import pytest
 from zonal.plans import crime_queries as crime
 from zonal.plans import housing_queries as housing
 from zonal.plans import listing_queries as listing
+from zonal.plans import zone_queries as zone
 from zonal import streaming
 
 CASES = [
@@ -44,6 +45,15 @@ CASES = [
     (housing.resolve_colonia_names, housing.RESOLVED_OFFER_NAMES_SQL),
     (housing.colonia_housing_cost, housing.COLONIA_SALE_PRICES_SQL),
     (crime.colonia_safety_index, crime.COLONIA_SAFETY_SQL),
+    (zone.listing_map_job, listing.LISTING_MAP_SQL),
+    (listing.price_histogram, listing.PRICE_HISTOGRAM_SQL),
+    (listing.flag_price_outliers, listing.FLAGGED_PRICES_SQL),
+    (listing.price_change_events, listing.PRICE_CHANGES_SQL),
+    (listing.price_trend_by_scrape, listing.PRICE_TREND_SQL),
+    (zone.zone_report_job, zone.ZONE_REPORT_SQL),
+    (zone.zone_report_top, zone.TOP_PRICED_COLONIAS_SQL),
+    (zone.safety_map_layer, zone.SAFETY_LAYER_SQL),
+    (zone.listings_by_safety_class, zone.LISTINGS_BY_SAFETY_CLASS_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),
     (housing.housing_offer_ingest, housing.VALIDATED_OFFERS_SQL),
     (housing.housing_repost_groups, housing.REPOST_GROUPS_SQL),

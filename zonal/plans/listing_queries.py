@@ -599,23 +599,23 @@ merged AS (
 MERGED_LISTINGS_SQL = f"WITH {_MERGED_SQL} SELECT * FROM merged"
 
 # Current clean listings with their colonia and alcaldia (``enr``).
-_PLACED_CURRENT_SQL = f"""{COLONIA_SEGMENTS_CTE}, {_MERGED_SQL},
+PLACED_CURRENT_CTE = f"""{COLONIA_SEGMENTS_CTE}, {_MERGED_SQL},
 priced AS (SELECT *, {parse_price_sql('price_raw')} AS dprice FROM merged),
-cur AS (SELECT listing_id, CAST(dprice AS DOUBLE) AS price, rooms, room_type, lon, lat FROM priced
+cur AS (SELECT listing_id, dprice, CAST(dprice AS DOUBLE) AS price, rooms, room_type, lon, lat FROM priced
         WHERE dprice IS NOT NULL AND dprice <> 0 AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon)
           AND NOT isnan(lat) AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
           AND (rooms IS NULL OR rooms >= 0)),
 pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM cur), {PLACED_POINTS_CTE},
-enr AS (SELECT c.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id, c.price, c.rooms, c.room_type
+enr AS (SELECT c.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id, c.price, c.rooms, c.room_type, c.dprice
         FROM cur c LEFT JOIN placed p ON p.k = c.listing_id)"""
 
-LISTING_SUMMARY_SQL = f"""WITH {_PLACED_CURRENT_SQL}
+LISTING_SUMMARY_SQL = f"""WITH {PLACED_CURRENT_CTE}
 SELECT alcaldia_id, room_type, CAST(grouping(alcaldia_id, room_type) AS INTEGER) AS level,
        count(*) AS n_listings, avg(price) AS mean_price, quantile_cont(price, 0.5) AS median_price,
        min(price) AS min_price, max(price) AS max_price, avg(rooms) AS mean_rooms
 FROM enr WHERE colonia_id IS NOT NULL GROUP BY ROLLUP (alcaldia_id, room_type)"""
 
-ROOM_TYPE_SHARES_SQL = f"""WITH {_PLACED_CURRENT_SQL},
+ROOM_TYPE_SHARES_SQL = f"""WITH {PLACED_CURRENT_CTE},
 t AS (SELECT colonia_id, coalesce(lower(trim(room_type)), 'unknown') AS rt FROM enr WHERE colonia_id IS NOT NULL)
 SELECT colonia_id, count(*) AS n_listings,
   avg(CASE WHEN rt = 'entire home/apt' THEN 1.0 ELSE 0.0 END) AS entire_share,
@@ -626,11 +626,11 @@ SELECT colonia_id, count(*) AS n_listings,
       THEN 1.0 ELSE 0.0 END) AS other_share
 FROM t GROUP BY 1"""
 
-PRICE_PER_ROOM_SQL = f"""WITH {_PLACED_CURRENT_SQL}
+PRICE_PER_ROOM_SQL = f"""WITH {PLACED_CURRENT_CTE}
 SELECT colonia_id, room_type, count(*) AS n_listings, quantile_cont(price / rooms, 0.5) AS median_per_room
 FROM enr WHERE colonia_id IS NOT NULL AND rooms >= 1 GROUP BY 1, 2"""
 
-HOST_CONCENTRATION_SQL = f"""WITH {_PLACED_CURRENT_SQL},
+HOST_CONCENTRATION_SQL = f"""WITH {PLACED_CURRENT_CTE},
 h AS (SELECT e.alcaldia_id, coalesce(b.host_id, s.host_id) AS host_id
       FROM enr e LEFT JOIN listings b ON b.listing_id = e.listing_id
       LEFT JOIN full_latest s ON s.listing_id = e.listing_id
@@ -682,8 +682,64 @@ SELECT w.amenity, w.n_with, w.s_with / w.n_with AS mean_with, tot.n - w.n_with A
          AS premium
 FROM w, tot"""
 
-ENRICHED_LISTINGS_SQL = f"""WITH {_PLACED_CURRENT_SQL},
+ENRICHED_LISTINGS_SQL = f"""WITH {PLACED_CURRENT_CTE},
 hc AS ({COLONIA_SALE_PRICES_SQL}),
 si AS ({COLONIA_SAFETY_SQL})
 SELECT e.listing_id, e.colonia_id, e.alcaldia_id, e.price, e.rooms, e.room_type, hc.avg_cost, si.insecurity
 FROM enr e LEFT JOIN hc ON hc.colonia_id = e.colonia_id LEFT JOIN si ON si.colonia_id = e.colonia_id"""
+
+
+LISTING_MAP_SQL = f"""WITH {PLACED_CURRENT_CTE},
+per AS (SELECT colonia_id, count(*) AS n, quantile_cont(price, 0.5) AS med FROM enr
+        WHERE colonia_id IS NOT NULL GROUP BY 1),
+cls AS (SELECT colonia_id,
+               count(*) OVER (ORDER BY med RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+               count(*) OVER () AS n_all
+        FROM per WHERE med IS NOT NULL)
+SELECT z.colonia_id, z.name, z.alcaldia_id, CAST(coalesce(per.n, 0) AS BIGINT) AS n_listings, per.med AS median_price,
+       CAST((5 * cls.c + cls.n_all - 1) // cls.n_all AS INTEGER) AS price_class, z.geometry
+FROM colonias z LEFT JOIN per USING (colonia_id) LEFT JOIN cls USING (colonia_id)"""
+
+PRICE_HISTOGRAM_SQL = f"""WITH {PLACED_CURRENT_CTE},
+b AS (SELECT room_type, CASE WHEN price < 0 THEN 0 WHEN price >= 10000 THEN 21
+                             ELSE 1 + CAST(floor(20 * (price - 0) / (10000 - 0)) AS INTEGER) END AS bin
+      FROM enr)
+SELECT room_type, CAST(bin AS INTEGER) AS bin,
+       CASE WHEN bin >= 1 THEN 0 + (bin - 1) * 500.0 END AS bin_lo,
+       CASE WHEN bin <= 20 THEN 0 + bin * 500.0 END AS bin_hi, count(*) AS n
+FROM b GROUP BY room_type, bin"""
+
+FLAGGED_PRICES_SQL = f"""WITH p AS (SELECT listing_id, room_type, lon, lat, rooms,
+                  CAST({parse_price_sql('price_raw')} AS DOUBLE) AS price FROM listings),
+ok AS (SELECT * FROM p WHERE price IS NOT NULL AND price <> 0 AND lon IS NOT NULL AND lat IS NOT NULL
+         AND NOT isnan(lon) AND NOT isnan(lat) AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+         AND (rooms IS NULL OR rooms >= 0)),
+q AS (SELECT room_type, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM ok GROUP BY 1)
+SELECT ok.listing_id, ok.room_type, ok.price, q.q1, q.q3,
+       ok.price < q.q1 - 1.5 * (q.q3 - q.q1) OR ok.price > q.q3 + 1.5 * (q.q3 - q.q1) AS is_outlier
+FROM ok JOIN q ON q.room_type IS NOT DISTINCT FROM ok.room_type"""
+
+_SCRAPE_ROWS_SQL = """
+per_scrape AS (SELECT d.* FROM (SELECT *, row_number() OVER (PARTITION BY listing_id, scrape_id
+        ORDER BY scraped_at DESC, ingested_at DESC, price_raw ASC NULLS LAST, room_type ASC NULLS LAST) AS rn
+        FROM (SELECT DISTINCT * FROM listings_scraped)) d WHERE rn = 1)"""
+
+PRICE_CHANGES_SQL = f"""WITH {_SCRAPE_ROWS_SQL},
+kept AS (SELECT listing_id, scrape_id, {parse_price_sql('price_raw')} AS price FROM per_scrape),
+seq AS (SELECT listing_id, scrape_id, price,
+               lag(scrape_id) OVER (PARTITION BY listing_id ORDER BY scrape_id) AS prev_scrape_id,
+               lag(price) OVER (PARTITION BY listing_id ORDER BY scrape_id) AS prev_price
+        FROM kept WHERE price IS NOT NULL AND price <> 0)
+SELECT listing_id, scrape_id, prev_scrape_id, prev_price, price,
+       100.0 * CAST(price - prev_price AS DOUBLE) / CAST(prev_price AS DOUBLE) AS pct_change
+FROM seq WHERE prev_price IS NOT NULL AND price <> prev_price"""
+
+PRICE_TREND_SQL = f"""WITH {NEIGHBOURHOOD_SEGMENTS_CTE}, {_SCRAPE_ROWS_SQL},
+rows_ AS (SELECT listing_id, scrape_id, lon, lat, CAST({parse_price_sql('price_raw')} AS DOUBLE) AS price
+          FROM per_scrape),
+ok AS (SELECT row_number() OVER () AS k, * FROM rows_ WHERE price > 0),
+pts AS (SELECT k, lon AS px, lat AS py FROM ok), {PLACED_POINTS_CTE},
+days AS (SELECT scrape_id, CAST(min(scraped_at) AS DATE) AS scraped_on FROM listings_scraped GROUP BY 1)
+SELECT ok.scrape_id, p.zid AS zone_id, any_value(days.scraped_on) AS scraped_on, count(*) AS n_listings,
+       quantile_cont(ok.price, 0.5) AS median_price
+FROM ok JOIN placed p ON p.k = ok.k JOIN days USING (scrape_id) GROUP BY 1, 2"""

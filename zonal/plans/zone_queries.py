@@ -14,6 +14,9 @@ from zonal.operators.report import quantile_class, rank_within
 from zonal.operators.spatial import ZoneIndex, covering_zone_ids, shape_summary, zone_adjacency, zone_shapes
 from zonal.operators.stats import average_ranks, exact_median, money_mean, pearson, share
 from zonal.plans.publish import output_root, publish
+from zonal.plans.crime_queries import COLONIA_SAFETY_SQL
+from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL
+from zonal.plans.listing_queries import PLACED_CURRENT_CTE
 from zonal.plans.study import PLACED, Study
 from zonal.sources.writers import write_committed
 
@@ -233,3 +236,40 @@ def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
         part = without.unionByName(empty)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB, input tables as views) restating some analyses above
+# independently of the Spark code; tests compare the two.
+
+ZONE_REPORT_SQL = f"""WITH {PLACED_CURRENT_CTE},
+lp AS (SELECT colonia_id, count(*) AS n, CAST(sum(dprice) AS DOUBLE) / count(*) AS mean_price FROM enr
+       WHERE colonia_id IS NOT NULL GROUP BY 1),
+hc AS ({COLONIA_SALE_PRICES_SQL}),
+si AS ({COLONIA_SAFETY_SQL})
+SELECT z.colonia_id, z.alcaldia_id, z.name, CAST(coalesce(lp.n, 0) AS BIGINT) AS n_listings, lp.mean_price,
+       hc.n_homes, hc.avg_cost, si.insecurity, si.safety,
+       CAST(row_number() OVER (PARTITION BY z.alcaldia_id ORDER BY lp.mean_price DESC NULLS LAST, z.colonia_id)
+            AS INTEGER) AS price_rank
+FROM colonias z LEFT JOIN lp USING (colonia_id) LEFT JOIN hc USING (colonia_id) LEFT JOIN si USING (colonia_id)"""
+
+TOP_PRICED_COLONIAS_SQL = f"""SELECT * FROM ({ZONE_REPORT_SQL}) WHERE price_rank <= 3 AND mean_price IS NOT NULL"""
+
+_SAFETY_CLASSES_CTE = f"""
+si AS ({COLONIA_SAFETY_SQL}),
+cls AS (SELECT colonia_id,
+               count(*) OVER (ORDER BY insecurity RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+               count(*) OVER () AS n_all
+        FROM si WHERE insecurity IS NOT NULL),
+classes AS (SELECT si.colonia_id, si.insecurity,
+                   CAST((5 * cls.c + cls.n_all - 1) // cls.n_all AS INTEGER) AS insecurity_class
+            FROM si LEFT JOIN cls USING (colonia_id))"""
+
+SAFETY_LAYER_SQL = f"""WITH {_SAFETY_CLASSES_CTE}
+SELECT z.colonia_id, c.insecurity, c.insecurity_class, z.geometry
+FROM colonias z LEFT JOIN classes c USING (colonia_id)"""
+
+LISTINGS_BY_SAFETY_CLASS_SQL = f"""WITH {PLACED_CURRENT_CTE}, {_SAFETY_CLASSES_CTE},
+r AS (SELECT c.insecurity_class, e.price, e.dprice FROM enr e LEFT JOIN classes c ON c.colonia_id = e.colonia_id)
+SELECT insecurity_class, count(*) AS n_listings, count(*) / any_value(t.n) AS share,
+       CAST(sum(dprice) AS DOUBLE) / count(*) AS mean_price, quantile_cont(price, 0.5) AS median_price
+FROM r, (SELECT count(*) AS n FROM enr) t GROUP BY 1"""
