@@ -54,6 +54,15 @@ CASES = [
     (zone.zone_report_top, zone.TOP_PRICED_COLONIAS_SQL),
     (zone.safety_map_layer, zone.SAFETY_LAYER_SQL),
     (zone.listings_by_safety_class, zone.LISTINGS_BY_SAFETY_CLASS_SQL),
+    (crime.crime_point_name_agreement, crime.POINT_NAME_AGREEMENT_SQL),
+    (crime.colonia_monthly_crime, crime.COLONIA_MONTHLY_SQL),
+    (crime.offence_catalog, crime.OFFENCE_CATALOG_SQL),
+    (crime.bulletin_report_reconciliation, crime.BULLETIN_REPORT_GAPS_SQL),
+    (housing.housing_cost_per_m2, housing.SALE_PRICE_PER_M2_SQL),
+    (housing.housing_price_outliers, housing.SALE_PRICE_OUTLIERS_SQL),
+    (housing.rent_vs_nightly, listing.RENT_VS_NIGHTLY_SQL),
+    (listing.neighbourhood_label_check, listing.LABEL_CHECK_SQL),
+    (listing.host_portfolio, listing.HOST_PORTFOLIO_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),
     (housing.housing_offer_ingest, housing.VALIDATED_OFFERS_SQL),
     (housing.housing_repost_groups, housing.REPOST_GROUPS_SQL),

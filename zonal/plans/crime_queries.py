@@ -522,3 +522,60 @@ z AS (SELECT ok.colonia_id,
 SELECT inc.colonia_id, inc.cases, inc.weighted, inc.rate, 100 * (z.zw + z.zr) / 2 AS insecurity,
        100 - 100 * (z.zw + z.zr) / 2 AS safety
 FROM inc LEFT JOIN z USING (colonia_id)"""
+
+# Latest report versions with ``point_colonia`` (and its alcaldia) from the
+# point and ``name_colonia`` from the colonia text: ``rc``.
+_REPORT_COLONIAS_CTE = f"""{COLONIA_SEGMENTS_CTE}, {_LATEST_REPORTS_SQL},
+pts AS (SELECT report_id AS k, lon AS px, lat AS py FROM latest), {PLACED_POINTS_CTE},
+ak AS (SELECT {name_key_sql('alcaldia_name')} AS k,
+              CASE WHEN count(DISTINCT alcaldia_id) = 1 THEN min(alcaldia_id) END AS aid
+       FROM colonias GROUP BY 1),
+rep2 AS (SELECT r.report_id, r.occurred_at, r.offence, pl.zid AS point_colonia, pl.zparent AS point_alcaldia,
+                ak.aid AS text_alcaldia, r.colonia
+         FROM latest r LEFT JOIN placed pl ON pl.k = r.report_id
+         LEFT JOIN ak ON ak.k = {name_key_sql('r.alcaldia')}),
+names_in AS (SELECT text_alcaldia AS p, colonia AS raw FROM rep2), {RESOLVED_NAMES_CTE},
+rc AS (SELECT r.*, CASE WHEN x.match_status IN ('exact', 'fuzzy') THEN x.colonia_id END AS name_colonia
+       FROM rep2 r LEFT JOIN resolved x ON x.p = r.text_alcaldia AND x.raw = r.colonia)"""
+
+POINT_NAME_AGREEMENT_SQL = f"""WITH {_REPORT_COLONIAS_CTE}
+SELECT point_alcaldia AS alcaldia_id, count(*) AS n_reports,
+       count(*) FILTER (WHERE point_colonia IS NOT NULL AND name_colonia IS NOT NULL) AS n_both,
+       count(*) FILTER (WHERE point_colonia = name_colonia) AS n_agree,
+       count(*) FILTER (WHERE point_colonia IS NULL AND name_colonia IS NOT NULL) AS n_name_only,
+       count(*) FILTER (WHERE point_colonia IS NOT NULL AND name_colonia IS NULL) AS n_point_only
+FROM rc GROUP BY 1"""
+
+COLONIA_MONTHLY_SQL = f"""WITH {_REPORT_COLONIAS_CTE},
+m AS (SELECT coalesce(point_colonia, name_colonia) AS colonia_id,
+             CAST(date_trunc('month', occurred_at) AS DATE) AS month
+      FROM rc WHERE occurred_at >= TIMESTAMP '2023-01-01' AND occurred_at < TIMESTAMP '2025-01-01'),
+c AS (SELECT colonia_id, month, count(*) AS cases FROM m WHERE colonia_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.colonia_id, c.month, c.cases, CAST(c.cases AS DOUBLE) AS weighted,
+       CASE WHEN p.population > 0 THEN 100000.0 * c.cases / p.population END AS rate
+FROM c LEFT JOIN colonia_population p USING (colonia_id)"""
+
+OFFENCE_CATALOG_SQL = f"""WITH {_LATEST_REPORTS_SQL},
+r AS (SELECT offence, {name_key_sql('offence')} AS k, upper(trim(category)) AS cat FROM latest),
+b AS (WITH {_LATEST_BULLETINS_SQL}),
+per AS (SELECT k, count(*) AS n FROM r GROUP BY 1),
+cats AS (SELECT k, arg_min(cat, (-n, cat)) AS category
+         FROM (SELECT k, cat, count(*) AS n FROM r WHERE cat IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+sp AS (SELECT k, count(*) AS n FROM (SELECT offence, k FROM r UNION
+                                     SELECT offence, {name_key_sql('offence')} FROM crime_bulletins)
+       WHERE offence IS NOT NULL GROUP BY 1),
+bc AS (SELECT offence_key AS k, sum(cases) AS cases FROM b GROUP BY 1),
+keys AS (SELECT k FROM per UNION SELECT k FROM bc)
+SELECT keys.k AS offence_key, cats.category, coalesce(per.n, 0) AS n_reports, coalesce(sp.n, 0) AS n_spellings,
+       CAST(bc.cases AS BIGINT) AS bulletin_cases
+FROM keys LEFT JOIN cats USING (k) LEFT JOIN per USING (k) LEFT JOIN sp USING (k) LEFT JOIN bc USING (k)"""
+
+BULLETIN_REPORT_GAPS_SQL = f"""WITH b AS (WITH {_LATEST_BULLETINS_SQL}),
+bs AS (SELECT alcaldia_id, period AS month, sum(cases) AS bulletin_cases FROM b
+       WHERE alcaldia_id IS NOT NULL GROUP BY 1, 2),
+rs AS (SELECT alcaldia_id, month, sum(n_reports) AS report_count FROM ({MONTHLY_REPORTS_SQL})
+       WHERE alcaldia_id IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(bs.alcaldia_id, rs.alcaldia_id) AS alcaldia_id, coalesce(bs.month, rs.month) AS month,
+       CAST(bs.bulletin_cases AS BIGINT) AS bulletin_cases, CAST(rs.report_count AS BIGINT) AS report_count,
+       CAST(rs.report_count - bs.bulletin_cases AS BIGINT) AS diff
+FROM bs FULL JOIN rs ON rs.alcaldia_id = bs.alcaldia_id AND rs.month = bs.month"""

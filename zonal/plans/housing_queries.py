@@ -155,3 +155,26 @@ m AS (SELECT r.colonia_id, v.price FROM v JOIN resolved r ON r.p = v.alcaldia_id
 a AS (SELECT colonia_id, count(*) AS n, CAST(sum(price) AS DOUBLE) / count(*) AS avg_cost FROM m GROUP BY 1)
 SELECT c.colonia_id, CAST(coalesce(a.n, 0) AS BIGINT) AS n_homes, a.avg_cost
 FROM colonias c LEFT JOIN a USING (colonia_id)"""
+
+RESOLVED_CLEAN_OFFERS_CTE = f"""names_in AS (SELECT alcaldia_id AS p, colonia_raw AS raw FROM housing_offers),
+{RESOLVED_NAMES_CTE},
+v AS ({VALIDATED_OFFERS_SQL}),
+full_offers AS (SELECT DISTINCT offer_id, surface_m2 FROM housing_offers),
+m AS (SELECT r.colonia_id, v.offer_id, v.operation, v.price, f.surface_m2
+      FROM v JOIN resolved r ON r.p = v.alcaldia_id AND r.raw = v.colonia_raw
+      JOIN full_offers f ON f.offer_id = v.offer_id
+      WHERE len(v.reject_reasons) = 0 AND r.match_status IN ('exact', 'fuzzy'))"""
+
+SALE_PRICE_PER_M2_SQL = f"""WITH {RESOLVED_CLEAN_OFFERS_CTE}
+SELECT colonia_id, count(*) AS n_offers, quantile_cont(CAST(price AS DOUBLE) / surface_m2, 0.5) AS median_per_m2
+FROM m WHERE operation = 'venta' AND surface_m2 > 0 GROUP BY 1"""
+
+SALE_PRICE_OUTLIERS_SQL = f"""WITH v AS ({VALIDATED_OFFERS_SQL}),
+full_offers AS (SELECT DISTINCT offer_id, surface_m2 FROM housing_offers),
+o AS (SELECT v.offer_id, v.alcaldia_id, CAST(v.price AS DOUBLE) / f.surface_m2 AS value
+      FROM v JOIN full_offers f USING (offer_id)
+      WHERE len(v.reject_reasons) = 0 AND v.operation = 'venta' AND f.surface_m2 > 0),
+q AS (SELECT alcaldia_id, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM o GROUP BY 1)
+SELECT o.offer_id, o.alcaldia_id, o.value, q.q1, q.q3,
+       o.value < q.q1 - 1.5 * (q.q3 - q.q1) OR o.value > q.q3 + 1.5 * (q.q3 - q.q1) AS is_outlier
+FROM o JOIN q ON q.alcaldia_id IS NOT DISTINCT FROM o.alcaldia_id"""

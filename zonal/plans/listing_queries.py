@@ -19,7 +19,7 @@ from zonal.operators.listings import (
 )
 from zonal.operators.spatial import zone_area_km2, zone_shapes
 from zonal.operators.stats import exact_median, money_mean, share
-from zonal.functions.text import parse_price, parse_price_sql
+from zonal.functions.text import name_key_sql, parse_price, parse_price_sql
 from zonal.plans.shared_sql import (
     COLONIA_SEGMENTS_CTE,
     LATEST_SCRAPE_ROW_CTE,
@@ -27,7 +27,7 @@ from zonal.plans.shared_sql import (
     PLACED_POINTS_CTE,
 )
 from zonal.plans.crime_queries import COLONIA_SAFETY_SQL
-from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL
+from zonal.plans.housing_queries import RESOLVED_CLEAN_OFFERS_CTE, COLONIA_SALE_PRICES_SQL
 from zonal.plans.study import Study
 
 ENTIRE = "Entire home/apt"
@@ -743,3 +743,38 @@ days AS (SELECT scrape_id, CAST(min(scraped_at) AS DATE) AS scraped_on FROM list
 SELECT ok.scrape_id, p.zid AS zone_id, any_value(days.scraped_on) AS scraped_on, count(*) AS n_listings,
        quantile_cont(ok.price, 0.5) AS median_price
 FROM ok JOIN placed p ON p.k = ok.k JOIN days USING (scrape_id) GROUP BY 1, 2"""
+
+RENT_VS_NIGHTLY_SQL = f"""WITH {PLACED_CURRENT_CTE}, rent AS (WITH {RESOLVED_CLEAN_OFFERS_CTE}
+  SELECT colonia_id, count(*) AS n, quantile_cont(CAST(price AS DOUBLE), 0.5) AS med FROM m
+  WHERE operation = 'renta' GROUP BY 1),
+nightly AS (SELECT colonia_id, count(*) AS n, quantile_cont(price, 0.5) AS med FROM enr
+            WHERE room_type = 'Entire home/apt' AND colonia_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(r.colonia_id, n.colonia_id) AS colonia_id, coalesce(r.n, 0) AS n_rent, r.med AS median_rent,
+       coalesce(n.n, 0) AS n_nightly, n.med AS median_nightly, 30 * n.med / r.med AS ratio
+FROM rent r FULL JOIN nightly n ON n.colonia_id = r.colonia_id"""
+
+LABEL_CHECK_SQL = f"""WITH {NEIGHBOURHOOD_SEGMENTS_CTE},
+nb AS (SELECT {name_key_sql('name')} AS k, CASE WHEN count(*) = 1 THEN min(zone_id) END AS zone_id
+       FROM neighbourhoods GROUP BY 1),
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {PLACED_POINTS_CTE},
+r AS (SELECT l.listing_id, nb.zone_id AS st, p.zid AS sp FROM listings l
+      LEFT JOIN nb ON nb.k = {name_key_sql('l.neighbourhood')} LEFT JOIN placed p ON p.k = l.listing_id)
+SELECT listing_id, st AS stated_zone_id, sp AS spatial_zone_id,
+       CASE WHEN st IS NOT NULL AND sp IS NOT NULL AND st = sp THEN 'agree'
+            WHEN st IS NOT NULL AND sp IS NOT NULL THEN 'disagree'
+            WHEN sp IS NOT NULL THEN 'no_label' WHEN st IS NOT NULL THEN 'no_point' ELSE 'neither' END AS status
+FROM r"""
+
+HOST_PORTFOLIO_SQL = f"""WITH {COLONIA_SEGMENTS_CTE},
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {PLACED_POINTS_CTE},
+h AS (SELECT l.host_id, l.listing_id, l.host_name, l.room_type, p.zid AS colonia_id
+      FROM listings l LEFT JOIN placed p ON p.k = l.listing_id WHERE l.host_id IS NOT NULL),
+names AS (SELECT host_id, arg_min(host_name, (-n, host_name)) AS host_name
+          FROM (SELECT host_id, host_name, count(*) AS n FROM h WHERE host_name IS NOT NULL GROUP BY 1, 2)
+          GROUP BY 1),
+agg AS (SELECT host_id, count(DISTINCT listing_id) AS n_listings, count(DISTINCT colonia_id) AS n_colonias,
+               count(DISTINCT CASE WHEN room_type = 'Entire home/apt' THEN listing_id END) AS n_entire
+        FROM h GROUP BY 1)
+SELECT a.host_id, n.host_name, a.n_listings, a.n_colonias, a.n_entire, a.n_entire / a.n_listings AS entire_share,
+       a.n_listings >= 2 AS multi
+FROM agg a LEFT JOIN names n USING (host_id)"""
