@@ -60,7 +60,7 @@ CASES = [
     (crime.bulletin_report_reconciliation, crime.BULLETIN_REPORT_GAPS_SQL),
     (housing.housing_cost_per_m2, housing.SALE_PRICE_PER_M2_SQL),
     (housing.housing_price_outliers, housing.SALE_PRICE_OUTLIERS_SQL),
-    (housing.rent_vs_nightly, listing.RENT_VS_NIGHTLY_SQL),
+    (housing.rent_vs_nightly, housing.RENT_VS_NIGHTLY_SQL),
     (listing.neighbourhood_label_check, listing.LABEL_CHECK_SQL),
     (listing.host_portfolio, listing.HOST_PORTFOLIO_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),

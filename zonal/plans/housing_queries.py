@@ -11,7 +11,7 @@ from zonal.operators.names import normalize_zone_names as distinct_name_keys
 from zonal.functions.text import name_key_sql
 from zonal.operators.stats import exact_median, money_mean
 from zonal.plans.publish import output_root, publish
-from zonal.plans.shared_sql import RESOLVED_NAMES_CTE
+from zonal.plans.shared_sql import PLACED_CURRENT_CTE, RESOLVED_NAMES_CTE
 from zonal.plans.study import Study
 
 
@@ -178,3 +178,12 @@ q AS (SELECT alcaldia_id, quantile_cont(value, 0.25) AS q1, quantile_cont(value,
 SELECT o.offer_id, o.alcaldia_id, o.value, q.q1, q.q3,
        o.value < q.q1 - 1.5 * (q.q3 - q.q1) OR o.value > q.q3 + 1.5 * (q.q3 - q.q1) AS is_outlier
 FROM o JOIN q ON q.alcaldia_id IS NOT DISTINCT FROM o.alcaldia_id"""
+
+RENT_VS_NIGHTLY_SQL = f"""WITH {PLACED_CURRENT_CTE}, rent AS (WITH {RESOLVED_CLEAN_OFFERS_CTE}
+  SELECT colonia_id, count(*) AS n, quantile_cont(CAST(price AS DOUBLE), 0.5) AS med FROM m
+  WHERE operation = 'renta' GROUP BY 1),
+nightly AS (SELECT colonia_id, count(*) AS n, quantile_cont(price, 0.5) AS med FROM enr
+            WHERE room_type = 'Entire home/apt' AND colonia_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(r.colonia_id, n.colonia_id) AS colonia_id, coalesce(r.n, 0) AS n_rent, r.med AS median_rent,
+       coalesce(n.n, 0) AS n_nightly, n.med AS median_nightly, 30 * n.med / r.med AS ratio
+FROM rent r FULL JOIN nightly n ON n.colonia_id = r.colonia_id"""

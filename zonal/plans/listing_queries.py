@@ -23,11 +23,13 @@ from zonal.functions.text import name_key_sql, parse_price, parse_price_sql
 from zonal.plans.shared_sql import (
     COLONIA_SEGMENTS_CTE,
     LATEST_SCRAPE_ROW_CTE,
+    MERGED_CTE,
     NEIGHBOURHOOD_SEGMENTS_CTE,
+    PLACED_CURRENT_CTE,
     PLACED_POINTS_CTE,
 )
 from zonal.plans.crime_queries import COLONIA_SAFETY_SQL
-from zonal.plans.housing_queries import RESOLVED_CLEAN_OFFERS_CTE, COLONIA_SALE_PRICES_SQL
+from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL
 from zonal.plans.study import Study
 
 ENTIRE = "Entire home/apt"
@@ -586,28 +588,7 @@ LISTING_ALCALDIAS_SQL = f"""WITH {NEIGHBOURHOOD_SEGMENTS_CTE},
 pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM listings), {PLACED_POINTS_CTE}
 SELECT l.listing_id, p.zid AS zone_id FROM listings l LEFT JOIN placed p ON p.k = l.listing_id"""
 
-_MERGED_SQL = f"""{LATEST_SCRAPE_ROW_CTE},
-merged AS (
-  SELECT coalesce(b.listing_id, s.listing_id) AS listing_id,
-         coalesce(s.price_raw, b.price_raw) AS price_raw, coalesce(s.room_type, b.room_type) AS room_type,
-         coalesce(s.rooms, b.rooms) AS rooms,
-         CASE WHEN s.lon IS NOT NULL AND s.lat IS NOT NULL THEN s.lon ELSE b.lon END AS lon,
-         CASE WHEN s.lon IS NOT NULL AND s.lat IS NOT NULL THEN s.lat ELSE b.lat END AS lat,
-         CASE WHEN b.listing_id IS NULL THEN 'scraped' WHEN s.listing_id IS NULL THEN 'base' ELSE 'both' END AS origin
-  FROM listings b FULL JOIN full_latest s ON s.listing_id = b.listing_id)"""
-
-MERGED_LISTINGS_SQL = f"WITH {_MERGED_SQL} SELECT * FROM merged"
-
-# Current clean listings with their colonia and alcaldia (``enr``).
-PLACED_CURRENT_CTE = f"""{COLONIA_SEGMENTS_CTE}, {_MERGED_SQL},
-priced AS (SELECT *, {parse_price_sql('price_raw')} AS dprice FROM merged),
-cur AS (SELECT listing_id, dprice, CAST(dprice AS DOUBLE) AS price, rooms, room_type, lon, lat FROM priced
-        WHERE dprice IS NOT NULL AND dprice <> 0 AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon)
-          AND NOT isnan(lat) AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
-          AND (rooms IS NULL OR rooms >= 0)),
-pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM cur), {PLACED_POINTS_CTE},
-enr AS (SELECT c.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id, c.price, c.rooms, c.room_type, c.dprice
-        FROM cur c LEFT JOIN placed p ON p.k = c.listing_id)"""
+MERGED_LISTINGS_SQL = f"WITH {MERGED_CTE} SELECT * FROM merged"
 
 LISTING_SUMMARY_SQL = f"""WITH {PLACED_CURRENT_CTE}
 SELECT alcaldia_id, room_type, CAST(grouping(alcaldia_id, room_type) AS INTEGER) AS level,
@@ -744,15 +725,6 @@ SELECT ok.scrape_id, p.zid AS zone_id, any_value(days.scraped_on) AS scraped_on,
        quantile_cont(ok.price, 0.5) AS median_price
 FROM ok JOIN placed p ON p.k = ok.k JOIN days USING (scrape_id) GROUP BY 1, 2"""
 
-RENT_VS_NIGHTLY_SQL = f"""WITH {PLACED_CURRENT_CTE}, rent AS (WITH {RESOLVED_CLEAN_OFFERS_CTE}
-  SELECT colonia_id, count(*) AS n, quantile_cont(CAST(price AS DOUBLE), 0.5) AS med FROM m
-  WHERE operation = 'renta' GROUP BY 1),
-nightly AS (SELECT colonia_id, count(*) AS n, quantile_cont(price, 0.5) AS med FROM enr
-            WHERE room_type = 'Entire home/apt' AND colonia_id IS NOT NULL GROUP BY 1)
-SELECT coalesce(r.colonia_id, n.colonia_id) AS colonia_id, coalesce(r.n, 0) AS n_rent, r.med AS median_rent,
-       coalesce(n.n, 0) AS n_nightly, n.med AS median_nightly, 30 * n.med / r.med AS ratio
-FROM rent r FULL JOIN nightly n ON n.colonia_id = r.colonia_id"""
-
 LABEL_CHECK_SQL = f"""WITH {NEIGHBOURHOOD_SEGMENTS_CTE},
 nb AS (SELECT {name_key_sql('name')} AS k, CASE WHEN count(*) = 1 THEN min(zone_id) END AS zone_id
        FROM neighbourhoods GROUP BY 1),

@@ -7,7 +7,7 @@ These fragments are common table expressions, meant to follow ``WITH``.
 
 from __future__ import annotations
 
-from zonal.functions.text import name_key_sql
+from zonal.functions.text import name_key_sql, parse_price_sql
 
 
 def zone_segments_cte(table: str, id_col: str, parent_expr: str) -> str:
@@ -82,3 +82,25 @@ resolved AS (
     CAST(CASE WHEN q.p IS NULL OR q.k = '' THEN NULL WHEN x.n_exact IS NOT NULL THEN 0 ELSE b.dist END AS INTEGER)
       AS distance
   FROM rq q LEFT JOIN rex x ON x.p = q.p AND x.raw = q.raw LEFT JOIN rbest b ON b.p = q.p AND b.raw = q.raw)"""
+
+# The base listing table merged with each listing's latest scrape: ``merged``.
+MERGED_CTE = f"""{LATEST_SCRAPE_ROW_CTE},
+merged AS (
+  SELECT coalesce(b.listing_id, s.listing_id) AS listing_id,
+         coalesce(s.price_raw, b.price_raw) AS price_raw, coalesce(s.room_type, b.room_type) AS room_type,
+         coalesce(s.rooms, b.rooms) AS rooms,
+         CASE WHEN s.lon IS NOT NULL AND s.lat IS NOT NULL THEN s.lon ELSE b.lon END AS lon,
+         CASE WHEN s.lon IS NOT NULL AND s.lat IS NOT NULL THEN s.lat ELSE b.lat END AS lat,
+         CASE WHEN b.listing_id IS NULL THEN 'scraped' WHEN s.listing_id IS NULL THEN 'base' ELSE 'both' END AS origin
+  FROM listings b FULL JOIN full_latest s ON s.listing_id = b.listing_id)"""
+
+# Current clean listings with their colonia and alcaldia (``enr``).
+PLACED_CURRENT_CTE = f"""{COLONIA_SEGMENTS_CTE}, {MERGED_CTE},
+priced AS (SELECT *, {parse_price_sql('price_raw')} AS dprice FROM merged),
+cur AS (SELECT listing_id, dprice, CAST(dprice AS DOUBLE) AS price, rooms, room_type, lon, lat FROM priced
+        WHERE dprice IS NOT NULL AND dprice <> 0 AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon)
+          AND NOT isnan(lat) AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+          AND (rooms IS NULL OR rooms >= 0)),
+pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM cur), {PLACED_POINTS_CTE},
+enr AS (SELECT c.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id, c.price, c.rooms, c.room_type, c.dprice
+        FROM cur c LEFT JOIN placed p ON p.k = c.listing_id)"""

@@ -16,7 +16,7 @@ from zonal.operators.stats import average_ranks, exact_median, money_mean, pears
 from zonal.plans.publish import output_root, publish
 from zonal.plans.crime_queries import COLONIA_SAFETY_SQL
 from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL
-from zonal.plans.listing_queries import PLACED_CURRENT_CTE
+from zonal.plans.shared_sql import PLACED_CURRENT_CTE
 from zonal.plans.study import PLACED, Study
 from zonal.sources.writers import write_committed
 
