@@ -14,6 +14,7 @@ from zonal.plans import housing_queries as housing
 from zonal.plans import listing_queries as listing
 from zonal.plans import zone_queries as zone
 from zonal import streaming
+from zonal.streaming import feeds
 
 CASES = [
     (streaming.crime_report_stream, crime.LATEST_REPORT_VERSIONS_SQL),
@@ -63,6 +64,13 @@ CASES = [
     (housing.rent_vs_nightly, housing.RENT_VS_NIGHTLY_SQL),
     (listing.neighbourhood_label_check, listing.LABEL_CHECK_SQL),
     (listing.host_portfolio, listing.HOST_PORTFOLIO_SQL),
+    (streaming.scrape_upsert, feeds.CURRENT_LISTINGS_SQL),
+    (streaming.scrape_price_alerts, feeds.PRICE_ALERTS_SQL),
+    (streaming.crime_weekly_windows, feeds.WEEKLY_REPORTS_SQL),
+    (zone.zone_correlations, zone.CORRELATIONS_SQL),
+    (zone.join_coverage, zone.COVERAGE_SQL),
+    (listing.listing_ingest, listing.INGEST_ROUTING_SQL),
+    (listing.data_quality_summary, listing.FEED_REJECTS_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),
     (housing.housing_offer_ingest, housing.VALIDATED_OFFERS_SQL),
     (housing.housing_repost_groups, housing.REPOST_GROUPS_SQL),

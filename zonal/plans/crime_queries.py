@@ -17,7 +17,13 @@ from zonal.operators.crime import blend_index, unique_key_lookup
 from zonal.operators.report import quantile_class
 from zonal.operators.stats import exact_quantile, share
 from zonal.plans.publish import output_root, publish
-from zonal.plans.shared_sql import COLONIA_SEGMENTS_CTE, PLACED_POINTS_CTE, RESOLVED_NAMES_CTE
+from zonal.plans.shared_sql import (
+    COLONIA_SEGMENTS_CTE,
+    LATEST_REPORTS_CTE,
+    NEIGHBOURHOOD_KEYS_CTE,
+    PLACED_POINTS_CTE,
+    RESOLVED_NAMES_CTE,
+)
 from zonal.plans.study import Study
 
 EQUAL = {"weighted": 1.0, "rate": 1.0}
@@ -398,24 +404,9 @@ def reference_hybrid_index(
 # Reference SQL (DuckDB, input tables as views) restating some analyses above
 # independently of the Spark code; tests compare the two.
 
-_LATEST_REPORTS_SQL = """
-latest AS (
-  SELECT r.report_id, r.occurred_at, r.reported_at, r.updated_at, r.offence, r.category,
-         r.alcaldia, r.colonia, r.lon, r.lat, v.n_versions
-  FROM (SELECT *, row_number() OVER (PARTITION BY report_id
-          ORDER BY updated_at DESC, offence ASC NULLS LAST, category ASC NULLS LAST) AS rn
-        FROM (SELECT DISTINCT * FROM crime_reports)) r
-  JOIN (SELECT report_id, count(DISTINCT updated_at) AS n_versions
-        FROM crime_reports GROUP BY report_id) v USING (report_id)
-  WHERE r.rn = 1)"""
+LATEST_REPORT_VERSIONS_SQL = f"WITH {LATEST_REPORTS_CTE} SELECT * FROM latest"
 
-_NEIGHBOURHOOD_KEYS_SQL = f"""
-nb AS (SELECT {name_key_sql('name')} AS k, CASE WHEN count(*) = 1 THEN min(zone_id) END AS zone_id
-       FROM neighbourhoods GROUP BY 1)"""
-
-LATEST_REPORT_VERSIONS_SQL = f"WITH {_LATEST_REPORTS_SQL} SELECT * FROM latest"
-
-HOTSPOT_CELLS_SQL = f"""WITH {_LATEST_REPORTS_SQL},
+HOTSPOT_CELLS_SQL = f"""WITH {LATEST_REPORTS_CTE},
 cells AS (SELECT CAST(floor(lon / 0.01) AS BIGINT) AS cell_x, CAST(floor(lat / 0.01) AS BIGINT) AS cell_y,
                  count(*) AS n_reports
           FROM latest WHERE isfinite(lon) AND isfinite(lat) GROUP BY 1, 2)
@@ -423,18 +414,18 @@ SELECT CAST(row_number() OVER (ORDER BY n_reports DESC, cell_x, cell_y) AS INTEG
        cell_x, cell_y, n_reports
 FROM cells QUALIFY rank <= 20"""
 
-MONTHLY_REPORTS_SQL = f"""WITH {_LATEST_REPORTS_SQL}, {_NEIGHBOURHOOD_KEYS_SQL}
+MONTHLY_REPORTS_SQL = f"""WITH {LATEST_REPORTS_CTE}, {NEIGHBOURHOOD_KEYS_CTE}
 SELECT nb.zone_id AS alcaldia_id, upper(trim(l.category)) AS category,
        CAST(date_trunc('month', l.occurred_at) AS DATE) AS month, count(*) AS n_reports
 FROM latest l LEFT JOIN nb ON {name_key_sql('l.alcaldia')} = nb.k
 WHERE l.occurred_at IS NOT NULL GROUP BY 1, 2, 3"""
 
-HOUR_WEEKDAY_SQL = f"""WITH {_LATEST_REPORTS_SQL}
+HOUR_WEEKDAY_SQL = f"""WITH {LATEST_REPORTS_CTE}
 SELECT upper(trim(category)) AS category, CAST(isodow(occurred_at) AS INTEGER) AS weekday,
        CAST(hour(occurred_at) AS INTEGER) AS hour, count(*) AS n_reports
 FROM latest WHERE occurred_at IS NOT NULL GROUP BY 1, 2, 3"""
 
-REPORTING_LAG_SQL = f"""WITH {_LATEST_REPORTS_SQL},
+REPORTING_LAG_SQL = f"""WITH {LATEST_REPORTS_CTE},
 lags AS (SELECT {name_key_sql('offence')} AS offence_key,
                 (epoch_us(reported_at) - epoch_us(occurred_at)) / 3600000000.0 AS lag_hours
          FROM latest WHERE occurred_at IS NOT NULL AND reported_at IS NOT NULL)
@@ -459,7 +450,7 @@ SELECT v.report_id, v.n_versions, f.updated_at AS first_updated_at, l.updated_at
 FROM v JOIN ranked f ON f.report_id = v.report_id AND f.fr = 1
        JOIN ranked l ON l.report_id = v.report_id AND l.lr = 1"""
 
-_LATEST_BULLETINS_SQL = f"""{_NEIGHBOURHOOD_KEYS_SQL},
+_LATEST_BULLETINS_SQL = f"""{NEIGHBOURHOOD_KEYS_CTE},
 r AS (SELECT {name_key_sql('alcaldia')} AS alcaldia_key, period, {name_key_sql('offence')} AS offence_key,
              cases, revision, published_at,
              row_number() OVER (PARTITION BY {name_key_sql('alcaldia')}, period, {name_key_sql('offence')}
@@ -470,7 +461,7 @@ FROM r LEFT JOIN nb ON nb.k = r.alcaldia_key WHERE r.rn = 1"""
 
 LATEST_BULLETINS_SQL = f"WITH {_LATEST_BULLETINS_SQL}"
 
-ALCALDIA_SPELLINGS_SQL = f"""WITH {_NEIGHBOURHOOD_KEYS_SQL},
+ALCALDIA_SPELLINGS_SQL = f"""WITH {NEIGHBOURHOOD_KEYS_CTE},
 u AS (SELECT neighbourhood AS raw FROM listings UNION ALL SELECT alcaldia FROM crime_reports
       UNION ALL SELECT alcaldia FROM crime_bulletins)
 SELECT u.raw, {name_key_sql('u.raw')} AS name_key, nb.zone_id, count(*) AS n_rows
@@ -496,7 +487,7 @@ z AS (SELECT ok.alcaldia_id,
 SELECT i.alcaldia_id, 100 * (z.zw + z.zr) / 2 AS insecurity, 100 - 100 * (z.zw + z.zr) / 2 AS safety
 FROM i LEFT JOIN z USING (alcaldia_id)"""
 
-COLONIA_SAFETY_SQL = f"""WITH {COLONIA_SEGMENTS_CTE}, {_LATEST_REPORTS_SQL},
+COLONIA_SAFETY_SQL = f"""WITH {COLONIA_SEGMENTS_CTE}, {LATEST_REPORTS_CTE},
 rep AS (SELECT * FROM latest WHERE occurred_at >= TIMESTAMP '2023-01-01' AND occurred_at < TIMESTAMP '2025-01-01'),
 pts AS (SELECT report_id AS k, lon AS px, lat AS py FROM rep), {PLACED_POINTS_CTE},
 ak AS (SELECT {name_key_sql('alcaldia_name')} AS k,
@@ -525,7 +516,7 @@ FROM inc LEFT JOIN z USING (colonia_id)"""
 
 # Latest report versions with ``point_colonia`` (and its alcaldia) from the
 # point and ``name_colonia`` from the colonia text: ``rc``.
-_REPORT_COLONIAS_CTE = f"""{COLONIA_SEGMENTS_CTE}, {_LATEST_REPORTS_SQL},
+REPORT_COLONIAS_CTE = f"""{COLONIA_SEGMENTS_CTE}, {LATEST_REPORTS_CTE},
 pts AS (SELECT report_id AS k, lon AS px, lat AS py FROM latest), {PLACED_POINTS_CTE},
 ak AS (SELECT {name_key_sql('alcaldia_name')} AS k,
               CASE WHEN count(DISTINCT alcaldia_id) = 1 THEN min(alcaldia_id) END AS aid
@@ -538,7 +529,7 @@ names_in AS (SELECT text_alcaldia AS p, colonia AS raw FROM rep2), {RESOLVED_NAM
 rc AS (SELECT r.*, CASE WHEN x.match_status IN ('exact', 'fuzzy') THEN x.colonia_id END AS name_colonia
        FROM rep2 r LEFT JOIN resolved x ON x.p = r.text_alcaldia AND x.raw = r.colonia)"""
 
-POINT_NAME_AGREEMENT_SQL = f"""WITH {_REPORT_COLONIAS_CTE}
+POINT_NAME_AGREEMENT_SQL = f"""WITH {REPORT_COLONIAS_CTE}
 SELECT point_alcaldia AS alcaldia_id, count(*) AS n_reports,
        count(*) FILTER (WHERE point_colonia IS NOT NULL AND name_colonia IS NOT NULL) AS n_both,
        count(*) FILTER (WHERE point_colonia = name_colonia) AS n_agree,
@@ -546,7 +537,7 @@ SELECT point_alcaldia AS alcaldia_id, count(*) AS n_reports,
        count(*) FILTER (WHERE point_colonia IS NOT NULL AND name_colonia IS NULL) AS n_point_only
 FROM rc GROUP BY 1"""
 
-COLONIA_MONTHLY_SQL = f"""WITH {_REPORT_COLONIAS_CTE},
+COLONIA_MONTHLY_SQL = f"""WITH {REPORT_COLONIAS_CTE},
 m AS (SELECT coalesce(point_colonia, name_colonia) AS colonia_id,
              CAST(date_trunc('month', occurred_at) AS DATE) AS month
       FROM rc WHERE occurred_at >= TIMESTAMP '2023-01-01' AND occurred_at < TIMESTAMP '2025-01-01'),
@@ -555,7 +546,7 @@ SELECT c.colonia_id, c.month, c.cases, CAST(c.cases AS DOUBLE) AS weighted,
        CASE WHEN p.population > 0 THEN 100000.0 * c.cases / p.population END AS rate
 FROM c LEFT JOIN colonia_population p USING (colonia_id)"""
 
-OFFENCE_CATALOG_SQL = f"""WITH {_LATEST_REPORTS_SQL},
+OFFENCE_CATALOG_SQL = f"""WITH {LATEST_REPORTS_CTE},
 r AS (SELECT offence, {name_key_sql('offence')} AS k, upper(trim(category)) AS cat FROM latest),
 b AS (WITH {_LATEST_BULLETINS_SQL}),
 per AS (SELECT k, count(*) AS n FROM r GROUP BY 1),

@@ -29,7 +29,7 @@ from zonal.plans.shared_sql import (
     PLACED_POINTS_CTE,
 )
 from zonal.plans.crime_queries import COLONIA_SAFETY_SQL
-from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL
+from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL, VALIDATED_OFFERS_SQL
 from zonal.plans.study import Study
 
 ENTIRE = "Entire home/apt"
@@ -750,3 +750,26 @@ agg AS (SELECT host_id, count(DISTINCT listing_id) AS n_listings, count(DISTINCT
 SELECT a.host_id, n.host_name, a.n_listings, a.n_colonias, a.n_entire, a.n_entire / a.n_listings AS entire_share,
        a.n_listings >= 2 AS multi
 FROM agg a LEFT JOIN names n USING (host_id)"""
+
+INGEST_ROUTING_SQL = f"""WITH c AS ({CLEANED_LISTINGS_SQL}),
+d AS (SELECT listing_id, count(*) AS n FROM listings WHERE listing_id IS NOT NULL GROUP BY 1),
+r AS (SELECT c.listing_id, c.price,
+             list_concat(list_filter([CASE WHEN c.listing_id IS NULL THEN 'null_id' END,
+                                      CASE WHEN d.n > 1 THEN 'duplicate_id' END], lambda x: x IS NOT NULL),
+                         c.reject_reasons) AS reject_reasons
+      FROM c LEFT JOIN d ON d.listing_id = c.listing_id)
+SELECT listing_id, price, reject_reasons,
+       CASE WHEN len(reject_reasons) = 0 THEN 'clean' ELSE 'quarantine' END AS destination
+FROM r"""
+
+FEED_REJECTS_SQL = f"""WITH l AS ({INGEST_ROUTING_SQL}), o AS ({VALIDATED_OFFERS_SQL}),
+lr AS (SELECT unnest(['null_id', 'duplicate_id', 'bad_price', 'bad_location', 'bad_rooms']) AS reason),
+orr AS (SELECT unnest(['bad_price', 'foreign_currency', 'no_alcaldia', 'bad_operation']) AS reason)
+SELECT 'listings' AS source, reason, (SELECT count(*) FROM l WHERE list_contains(l.reject_reasons, lr.reason)) AS n
+FROM lr
+UNION ALL SELECT 'listings', 'total', (SELECT count(*) FROM l)
+UNION ALL SELECT 'listings', 'clean', (SELECT count(*) FROM l WHERE len(reject_reasons) = 0)
+UNION ALL SELECT 'housing_offers', reason, (SELECT count(*) FROM o WHERE list_contains(o.reject_reasons, orr.reason))
+FROM orr
+UNION ALL SELECT 'housing_offers', 'total', (SELECT count(*) FROM o)
+UNION ALL SELECT 'housing_offers', 'clean', (SELECT count(*) FROM o WHERE len(reject_reasons) = 0)"""

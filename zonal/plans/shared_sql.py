@@ -104,3 +104,19 @@ cur AS (SELECT listing_id, dprice, CAST(dprice AS DOUBLE) AS price, rooms, room_
 pts AS (SELECT listing_id AS k, lon AS px, lat AS py FROM cur), {PLACED_POINTS_CTE},
 enr AS (SELECT c.listing_id, p.zid AS colonia_id, p.zparent AS alcaldia_id, c.price, c.rooms, c.room_type, c.dprice
         FROM cur c LEFT JOIN placed p ON p.k = c.listing_id)"""
+
+# The latest version of every crime report (``latest``), and neighbourhood name keys (``nb``).
+LATEST_REPORTS_CTE = """
+latest AS (
+  SELECT r.report_id, r.occurred_at, r.reported_at, r.updated_at, r.offence, r.category,
+         r.alcaldia, r.colonia, r.lon, r.lat, v.n_versions
+  FROM (SELECT *, row_number() OVER (PARTITION BY report_id
+          ORDER BY updated_at DESC, offence ASC NULLS LAST, category ASC NULLS LAST) AS rn
+        FROM (SELECT DISTINCT * FROM crime_reports)) r
+  JOIN (SELECT report_id, count(DISTINCT updated_at) AS n_versions
+        FROM crime_reports GROUP BY report_id) v USING (report_id)
+  WHERE r.rn = 1)"""
+
+NEIGHBOURHOOD_KEYS_CTE = f"""
+nb AS (SELECT {name_key_sql('name')} AS k, CASE WHEN count(*) = 1 THEN min(zone_id) END AS zone_id
+       FROM neighbourhoods GROUP BY 1)"""

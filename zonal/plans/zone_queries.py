@@ -14,9 +14,9 @@ from zonal.operators.report import quantile_class, rank_within
 from zonal.operators.spatial import ZoneIndex, covering_zone_ids, shape_summary, zone_adjacency, zone_shapes
 from zonal.operators.stats import average_ranks, exact_median, money_mean, pearson, share
 from zonal.plans.publish import output_root, publish
-from zonal.plans.crime_queries import COLONIA_SAFETY_SQL
-from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL
-from zonal.plans.shared_sql import PLACED_CURRENT_CTE
+from zonal.plans.crime_queries import COLONIA_SAFETY_SQL, REPORT_COLONIAS_CTE
+from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL, VALIDATED_OFFERS_SQL
+from zonal.plans.shared_sql import PLACED_CURRENT_CTE, RESOLVED_NAMES_CTE
 from zonal.plans.study import PLACED, Study
 from zonal.sources.writers import write_committed
 
@@ -273,3 +273,37 @@ r AS (SELECT c.insecurity_class, e.price, e.dprice FROM enr e LEFT JOIN classes
 SELECT insecurity_class, count(*) AS n_listings, count(*) / any_value(t.n) AS share,
        CAST(sum(dprice) AS DOUBLE) / count(*) AS mean_price, quantile_cont(price, 0.5) AS median_price
 FROM r, (SELECT count(*) AS n FROM enr) t GROUP BY 1"""
+
+CORRELATIONS_SQL = f"""WITH rep AS ({ZONE_REPORT_SQL}),
+pairs AS (SELECT 'price_cost' AS pair, mean_price AS a, avg_cost AS b FROM rep
+          UNION ALL SELECT 'price_insecurity', mean_price, insecurity FROM rep
+          UNION ALL SELECT 'cost_insecurity', avg_cost, insecurity FROM rep),
+both_ AS (SELECT * FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL),
+ranked AS (SELECT pair, a, b,
+  rank() OVER (PARTITION BY pair ORDER BY a) + (count(*) OVER (PARTITION BY pair, a) - 1) / 2.0 AS ra,
+  rank() OVER (PARTITION BY pair ORDER BY b) + (count(*) OVER (PARTITION BY pair, b) - 1) / 2.0 AS rb
+  FROM both_)
+SELECT pair, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(a) > 0 AND var_pop(b) > 0 THEN corr(a, b) END AS r,
+       CASE WHEN count(*) >= 2 AND var_pop(ra) > 0 AND var_pop(rb) > 0 THEN corr(ra, rb) END AS rho
+FROM ranked GROUP BY 1"""
+
+COVERAGE_SQL = f"""WITH
+lst AS (WITH {PLACED_CURRENT_CTE} SELECT colonia_id FROM enr),
+off AS (WITH names_in AS (SELECT alcaldia_id AS p, colonia_raw AS raw FROM housing_offers),
+             {RESOLVED_NAMES_CTE}, v AS ({VALIDATED_OFFERS_SQL})
+        SELECT CASE WHEN r2.match_status IN ('exact', 'fuzzy') THEN r2.colonia_id END AS colonia_id
+        FROM v LEFT JOIN resolved r2 ON r2.p = v.alcaldia_id AND r2.raw = v.colonia_raw
+        WHERE len(v.reject_reasons) = 0 AND v.operation = 'venta'),
+rep AS (WITH {REPORT_COLONIAS_CTE}
+        SELECT coalesce(point_colonia, name_colonia) AS colonia_id FROM rc
+        WHERE occurred_at >= TIMESTAMP '2023-01-01' AND occurred_at < TIMESTAMP '2025-01-01'),
+src AS (SELECT 'listings' AS source, colonia_id FROM lst UNION ALL SELECT 'housing_offers', colonia_id FROM off
+        UNION ALL SELECT 'crime_reports', colonia_id FROM rep),
+names AS (SELECT * FROM (VALUES ('listings'), ('housing_offers'), ('crime_reports')) t(source))
+SELECT n.source, 'rows_without_zone' AS kind,
+       (SELECT count(*) FROM src WHERE src.source = n.source AND src.colonia_id IS NULL) AS n FROM names n
+UNION ALL
+SELECT n.source, 'zones_without_rows',
+       (SELECT count(*) FROM colonias c WHERE NOT EXISTS
+          (SELECT 1 FROM src WHERE src.source = n.source AND src.colonia_id = c.colonia_id)) FROM names n"""

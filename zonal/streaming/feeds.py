@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.functions.text import name_key, parse_price
+from zonal.functions.text import name_key, name_key_sql, parse_price
 from zonal.operators.crime import report_order, unique_key_lookup
 from zonal.operators.listings import merge_listings, price_changes, scrape_order
+from zonal.plans.listing_queries import PRICE_CHANGES_SQL
+from zonal.plans.shared_sql import LATEST_REPORTS_CTE, MERGED_CTE, NEIGHBOURHOOD_KEYS_CTE
 from zonal.session import scratch_folder, use_utc
 from zonal.sources.readers import read_table
 from zonal.sources.schemas import CRIME_REPORTS, LISTINGS_SCRAPED
@@ -259,3 +261,23 @@ def scrape_price_alerts(spark: SparkSession, folder: str, out: str | None = None
     feed = PriceAlertFeed(spark, folder, out or scratch_folder(spark, "price_alerts"))
     feed.run()
     return feed.events.read()
+
+
+# Reference SQL (DuckDB, input tables as views) for the final state of each
+# feed after the whole table has streamed in; tests compare the two.
+
+CURRENT_LISTINGS_SQL = f"""WITH {MERGED_CTE},
+seen AS (SELECT listing_id, count(DISTINCT scrape_id) AS n FROM listings_scraped GROUP BY 1)
+SELECT m.*, coalesce(seen.n, 0) AS n_scrapes, f.scraped_at AS last_seen
+FROM merged m LEFT JOIN seen USING (listing_id) LEFT JOIN full_latest f USING (listing_id)"""
+
+PRICE_ALERTS_SQL = f"""SELECT *, abs(pct_change) >= 20 AS alert FROM ({PRICE_CHANGES_SQL})"""
+
+WEEKLY_REPORTS_SQL = f"""WITH {LATEST_REPORTS_CTE}, {NEIGHBOURHOOD_KEYS_CTE},
+w AS (SELECT nb.zone_id AS alcaldia_id,
+             CAST(floor(date_diff('microsecond', TIMESTAMP '2023-01-02', l.occurred_at) / 604800000000.0)
+                  AS BIGINT) AS wk
+      FROM latest l LEFT JOIN nb ON nb.k = {name_key_sql('l.alcaldia')} WHERE l.occurred_at IS NOT NULL)
+SELECT alcaldia_id, TIMESTAMP '2023-01-02' + to_days(CAST(7 * wk AS INTEGER)) AS window_start,
+       TIMESTAMP '2023-01-02' + to_days(CAST(7 * wk + 7 AS INTEGER)) AS window_end, count(*) AS n_reports
+FROM w GROUP BY alcaldia_id, wk"""
