@@ -71,6 +71,8 @@ CASES = [
     (zone.join_coverage, zone.COVERAGE_SQL),
     (listing.listing_ingest, listing.INGEST_ROUTING_SQL),
     (listing.data_quality_summary, listing.FEED_REJECTS_SQL),
+    (crime.crimes_near_listings, crime.REPORTS_NEAR_LISTINGS_SQL),
+    (zone.colonia_adjacency, zone.ADJACENT_COLONIAS_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),
     (housing.housing_offer_ingest, housing.VALIDATED_OFFERS_SQL),
     (housing.housing_repost_groups, housing.REPOST_GROUPS_SQL),

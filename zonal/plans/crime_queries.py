@@ -21,6 +21,7 @@ from zonal.plans.shared_sql import (
     COLONIA_SEGMENTS_CTE,
     LATEST_REPORTS_CTE,
     NEIGHBOURHOOD_KEYS_CTE,
+    PLACED_CURRENT_CTE,
     PLACED_POINTS_CTE,
     RESOLVED_NAMES_CTE,
 )
@@ -570,3 +571,18 @@ SELECT coalesce(bs.alcaldia_id, rs.alcaldia_id) AS alcaldia_id, coalesce(bs.mont
        CAST(bs.bulletin_cases AS BIGINT) AS bulletin_cases, CAST(rs.report_count AS BIGINT) AS report_count,
        CAST(rs.report_count - bs.bulletin_cases AS BIGINT) AS diff
 FROM bs FULL JOIN rs ON rs.alcaldia_id = bs.alcaldia_id AND rs.month = bs.month"""
+
+REPORTS_NEAR_LISTINGS_SQL = f"""WITH {PLACED_CURRENT_CTE}, {LATEST_REPORTS_CTE},
+rp AS (SELECT lon AS rlon, lat AS rlat FROM latest
+       WHERE isfinite(lon) AND isfinite(lat) AND occurred_at >= TIMESTAMP '2024-01-01'
+         AND occurred_at < TIMESTAMP '2025-01-01'),
+pairs AS (SELECT c.listing_id, c.lon, c.lat, rp.rlon, rp.rlat FROM cur c JOIN rp
+          ON rp.rlat BETWEEN c.lat - 0.01 AND c.lat + 0.01 AND rp.rlon BETWEEN c.lon - 0.02 AND c.lon + 0.02),
+d AS (SELECT listing_id,
+             2 * 6371.0088 * 1000.0 * asin(sqrt(least(greatest(
+               pow(sin((radians(rlat) - radians(lat)) / 2), 2)
+               + cos(radians(lat)) * cos(radians(rlat)) * pow(sin((radians(rlon) - radians(lon)) / 2), 2),
+               0.0), 1.0))) AS m
+      FROM pairs)
+SELECT c.listing_id, count(d.m) FILTER (WHERE d.m <= 500) AS n_within
+FROM cur c LEFT JOIN d USING (listing_id) GROUP BY 1"""

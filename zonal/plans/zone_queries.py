@@ -16,7 +16,7 @@ from zonal.operators.stats import average_ranks, exact_median, money_mean, pears
 from zonal.plans.publish import output_root, publish
 from zonal.plans.crime_queries import COLONIA_SAFETY_SQL, REPORT_COLONIAS_CTE
 from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL, VALIDATED_OFFERS_SQL
-from zonal.plans.shared_sql import PLACED_CURRENT_CTE, RESOLVED_NAMES_CTE
+from zonal.plans.shared_sql import COLONIA_SEGMENTS_CTE, PLACED_CURRENT_CTE, RESOLVED_NAMES_CTE
 from zonal.plans.study import PLACED, Study
 from zonal.sources.writers import write_committed
 
@@ -307,3 +307,12 @@ UNION ALL
 SELECT n.source, 'zones_without_rows',
        (SELECT count(*) FROM colonias c WHERE NOT EXISTS
           (SELECT 1 FROM src WHERE src.source = n.source AND src.colonia_id = c.colonia_id)) FROM names n"""
+
+ADJACENT_COLONIAS_SQL = f"""WITH {COLONIA_SEGMENTS_CTE},
+e AS (SELECT DISTINCT zid,
+             CASE WHEN (x1, y1) < (x2, y2) THEN x1 ELSE x2 END AS ax, CASE WHEN (x1, y1) < (x2, y2) THEN y1 ELSE y2 END AS ay,
+             CASE WHEN (x1, y1) < (x2, y2) THEN x2 ELSE x1 END AS bx, CASE WHEN (x1, y1) < (x2, y2) THEN y2 ELSE y1 END AS by_
+      FROM zone_segs WHERE NOT (x1 = x2 AND y1 = y2))
+SELECT a.zid AS colonia_a, b.zid AS colonia_b, count(*) AS n_shared_edges
+FROM e a JOIN e b ON a.ax = b.ax AND a.ay = b.ay AND a.bx = b.bx AND a.by_ = b.by_ AND a.zid < b.zid
+GROUP BY 1, 2"""
