@@ -91,7 +91,7 @@ def rent_vs_nightly(spark: SparkSession, folder: str) -> DataFrame:
     rent = s.offers_resolved("renta").groupBy("colonia_id").agg(
         F.count(F.lit(1)).alias("n_rent"), exact_median("price").alias("median_rent")
     )
-    nightly = s.enriched.filter(
+    nightly = s.placed_listings.filter(
         (F.col("room_type") == "Entire home/apt") & F.col("colonia_id").isNotNull()
     ).groupBy("colonia_id").agg(
         F.count(F.lit(1)).alias("n_nightly"), exact_median("price").alias("median_nightly")

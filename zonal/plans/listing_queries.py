@@ -92,7 +92,7 @@ def summarize_listings(spark: SparkSession, folder: str) -> DataFrame:
     ``level`` is Spark's grouping id: 0 for (alcaldia, type), 1 for the
     alcaldia subtotal, 3 for the grand total.
     """
-    rows = Study(spark, folder).enriched.filter(F.col("colonia_id").isNotNull())
+    rows = Study(spark, folder).placed_listings.filter(F.col("colonia_id").isNotNull())
     return rows.rollup("alcaldia_id", "room_type").agg(
         F.grouping_id().cast("int").alias("level"),
         F.count(F.lit(1)).alias("n_listings"),
@@ -113,7 +113,7 @@ def price_histogram(
     """Counts of enriched listing prices per equal-width bin and lodging type."""
     from zonal.operators.report import histogram
 
-    rows = Study(spark, folder).enriched
+    rows = Study(spark, folder).placed_listings
     return histogram(rows, "price", lo, hi, bins, ["room_type"]).select(
         "room_type", "bin", "bin_lo", "bin_hi", "n"
     )
@@ -126,7 +126,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
     sketches across partitions; with ``accuracy`` 10000 the rank error is at
     most 1/10000 of the group size, and every result is an actual price.
     """
-    rows = Study(spark, folder).enriched.filter(F.col("colonia_id").isNotNull())
+    rows = Study(spark, folder).placed_listings.filter(F.col("colonia_id").isNotNull())
     q = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy)
     return rows.groupBy("colonia_id").agg(
         F.count(F.lit(1)).alias("n_listings"), q.alias("q")
@@ -197,7 +197,7 @@ def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
     base_host = s.listings.select("listing_id", F.col("host_id").alias("b_host"))
     scrape_host = s.latest.select("listing_id", F.col("host_id").alias("s_host"))
     rows = (
-        s.enriched.filter(F.col("alcaldia_id").isNotNull()).select("listing_id", "alcaldia_id")
+        s.placed_listings.filter(F.col("alcaldia_id").isNotNull()).select("listing_id", "alcaldia_id")
         .join(base_host, "listing_id", "left").join(scrape_host, "listing_id", "left")
         .select("alcaldia_id", F.coalesce("b_host", "s_host").alias("host_id"))
         .filter(F.col("host_id").isNotNull())
@@ -337,7 +337,7 @@ def amenity_price_premium(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_per_room_by_colonia(spark: SparkSession, folder: str) -> DataFrame:
     """Median nightly price per room by colonia and lodging type."""
-    rows = Study(spark, folder).enriched.filter(F.col("colonia_id").isNotNull() & (F.col("rooms") >= 1))
+    rows = Study(spark, folder).placed_listings.filter(F.col("colonia_id").isNotNull() & (F.col("rooms") >= 1))
     return rows.groupBy("colonia_id", "room_type").agg(
         F.count(F.lit(1)).alias("n_listings"),
         exact_median(F.col("price") / F.col("rooms")).alias("median_per_room"),
@@ -346,7 +346,7 @@ def price_per_room_by_colonia(spark: SparkSession, folder: str) -> DataFrame:
 
 def room_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each lodging type among current listings per colonia."""
-    rows = Study(spark, folder).enriched.filter(F.col("colonia_id").isNotNull())
+    rows = Study(spark, folder).placed_listings.filter(F.col("colonia_id").isNotNull())
     t = F.lower(F.trim("room_type"))
     kinds = {
         "entire_share": "entire home/apt",
@@ -385,7 +385,7 @@ def availability_profile(spark: SparkSession, folder: str) -> DataFrame:
 def listing_density(spark: SparkSession, folder: str) -> DataFrame:
     """Current listings per square kilometre of each colonia."""
     s = Study(spark, folder)
-    counts = s.enriched.filter(F.col("colonia_id").isNotNull()).groupBy("colonia_id").agg(
+    counts = s.placed_listings.filter(F.col("colonia_id").isNotNull()).groupBy("colonia_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     area = zone_area_km2(zone_shapes(s.colonias, "colonia_id")).withColumnRenamed("zone_id", "colonia_id")
@@ -443,7 +443,7 @@ def nearest_colonia(spark: SparkSession, folder: str, max_deg: float = 0.01) ->
     from zonal.operators.spatial import nearest_zone
 
     s = Study(spark, folder)
-    points = s.enriched.filter(F.col("colonia_id").isNull()).select("listing_id").join(
+    points = s.placed_listings.filter(F.col("colonia_id").isNull()).select("listing_id").join(
         s.current.select("listing_id", "lon", "lat"), "listing_id"
     )
     return nearest_zone(points, s.colonias, "colonia_id", max_deg, zone_col="colonia_id").select(

@@ -92,7 +92,7 @@ def _summary(spark: SparkSession, post: Posterior) -> DataFrame:
 def bayes_fit(spark: SparkSession, folder: str, prior: Prior = Prior()) -> DataFrame:
     """Posterior per term of log price on rooms and entire-home status."""
     s = Study(spark, folder)
-    rows = design(s.enriched.filter((F.col("price") > 0) & F.col("rooms").isNotNull()), BASIC_TERMS)
+    rows = design(s.placed_listings.filter((F.col("price") > 0) & F.col("rooms").isNotNull()), BASIC_TERMS)
     return _summary(spark, fit(rows, BASIC_TERMS, prior))
 
 
@@ -189,7 +189,7 @@ def bayes_by_alcaldia(spark: SparkSession, folder: str, prior: Prior = Prior())
     """
     s = Study(spark, folder)
     rows = design(
-        s.enriched.filter(F.col("alcaldia_id").isNotNull() & (F.col("price") > 0) & F.col("rooms").isNotNull()),
+        s.placed_listings.filter(F.col("alcaldia_id").isNotNull() & (F.col("price") > 0) & F.col("rooms").isNotNull()),
         BASIC_TERMS,
         ["alcaldia_id"],
     )

@@ -289,6 +289,23 @@ class Study:
 
     # -- enriched listings ----------------------------------------------------------
 
+    @cached_property
+    def placed_listings(self) -> DataFrame:
+        """Every current clean listing with its colonia and alcaldia (null if unplaced).
+
+        The enriched table without the zone indicators: analyses that need
+        only placement read this, so they never build the housing-cost and
+        safety tables.
+        """
+        return self.current_placed.select(
+            "listing_id",
+            "colonia_id",
+            "alcaldia_id",
+            F.col("price").cast("double").alias("price"),
+            "rooms",
+            "room_type",
+        )
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Every current clean listing with its zones, housing cost and insecurity."""
@@ -299,15 +316,7 @@ class Study:
             self.safety.select("colonia_id", "insecurity"), "colonia_id", "safety index"
         )
         return (
-            self.current_placed.select(
-                "listing_id",
-                "colonia_id",
-                "alcaldia_id",
-                F.col("price").cast("double").alias("price"),
-                "rooms",
-                "room_type",
-            )
-            .join(cost, "colonia_id", "left")
+            self.placed_listings.join(cost, "colonia_id", "left")
             .join(safe, "colonia_id", "left")
             .select(
                 "listing_id", "colonia_id", "alcaldia_id", "price", "rooms", "room_type",
