@@ -73,6 +73,7 @@ CASES = [
     (listing.data_quality_summary, listing.FEED_REJECTS_SQL),
     (crime.crimes_near_listings, crime.REPORTS_NEAR_LISTINGS_SQL),
     (zone.colonia_adjacency, zone.ADJACENT_COLONIAS_SQL),
+    (zone.colonia_parent_check, zone.PARENT_CHECK_SQL),
     (housing.normalize_zone_names, housing.NAME_KEYS_SQL),
     (housing.housing_offer_ingest, housing.VALIDATED_OFFERS_SQL),
     (housing.housing_repost_groups, housing.REPOST_GROUPS_SQL),

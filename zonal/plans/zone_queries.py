@@ -16,7 +16,12 @@ from zonal.operators.stats import average_ranks, exact_median, money_mean, pears
 from zonal.plans.publish import output_root, publish
 from zonal.plans.crime_queries import COLONIA_SAFETY_SQL, REPORT_COLONIAS_CTE
 from zonal.plans.housing_queries import COLONIA_SALE_PRICES_SQL, VALIDATED_OFFERS_SQL
-from zonal.plans.shared_sql import COLONIA_SEGMENTS_CTE, PLACED_CURRENT_CTE, RESOLVED_NAMES_CTE
+from zonal.plans.shared_sql import (
+    COLONIA_SEGMENTS_CTE,
+    NEIGHBOURHOOD_SEGMENTS_CTE,
+    PLACED_CURRENT_CTE,
+    RESOLVED_NAMES_CTE,
+)
 from zonal.plans.study import PLACED, Study
 from zonal.sources.writers import write_committed
 
@@ -316,3 +321,30 @@ e AS (SELECT DISTINCT zid,
 SELECT a.zid AS colonia_a, b.zid AS colonia_b, count(*) AS n_shared_edges
 FROM e a JOIN e b ON a.ax = b.ax AND a.ay = b.ay AND a.bx = b.bx AND a.by_ = b.by_ AND a.zid < b.zid
 GROUP BY 1, 2"""
+
+# Each colonia's distinct positions tested against the neighbourhood it names as parent.
+PARENT_CHECK_SQL = f"""WITH {NEIGHBOURHOOD_SEGMENTS_CTE},
+cg AS (
+  SELECT colonia_id, alcaldia_id, [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])] AS parts
+  FROM colonias WHERE json_extract_string(geometry, '$.type') = 'Polygon'
+  UNION ALL
+  SELECT colonia_id, alcaldia_id, CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][])
+  FROM colonias WHERE json_extract_string(geometry, '$.type') = 'MultiPolygon'),
+cpos AS (SELECT DISTINCT colonia_id, alcaldia_id, pos[1] AS px, pos[2] AS py
+         FROM (SELECT colonia_id, alcaldia_id, unnest(flatten(flatten(parts))) AS pos FROM cg)),
+tests AS (
+  SELECT c.colonia_id, c.px, c.py, s.pn,
+    bool_or((s.x2 - s.x1) * (c.py - s.y1) = (s.y2 - s.y1) * (c.px - s.x1)
+            AND c.px BETWEEN least(s.x1, s.x2) AND greatest(s.x1, s.x2)
+            AND c.py BETWEEN least(s.y1, s.y2) AND greatest(s.y1, s.y2)) AS on_edge,
+    sum(CASE WHEN (s.y1 > c.py) <> (s.y2 > c.py)
+              AND c.px < s.x1 + (s.x2 - s.x1) * (c.py - s.y1) / (s.y2 - s.y1) THEN 1 ELSE 0 END) AS crossings
+  FROM cpos c JOIN zone_segs s ON s.zid = c.alcaldia_id GROUP BY 1, 2, 3, 4),
+inside AS (SELECT DISTINCT colonia_id, px, py FROM tests WHERE on_edge OR crossings % 2 = 1),
+agg AS (SELECT c.colonia_id, any_value(c.alcaldia_id) AS alcaldia_id, count(*) AS n_positions,
+               count(i.colonia_id) AS n_inside
+        FROM cpos c LEFT JOIN inside i ON i.colonia_id = c.colonia_id AND i.px = c.px AND i.py = c.py
+        GROUP BY 1)
+SELECT z.colonia_id, z.alcaldia_id, coalesce(a.n_positions, 0) AS n_positions, coalesce(a.n_inside, 0) AS n_inside,
+       a.n_inside / a.n_positions AS share_inside, coalesce(a.n_inside = a.n_positions, false) AS consistent
+FROM colonias z LEFT JOIN agg a USING (colonia_id)"""
