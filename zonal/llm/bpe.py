@@ -31,7 +31,7 @@ WORD_END = "</w>"
 SPACE = "\t-\r \x85\xa0  -     　"
 SPACES = regex.compile(f"[{SPACE}]+")
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 PAIR = 1 << 32  # a pair of symbols as one number: left * PAIR + right
 END, GONE = -1, -2  # between words; merged into the symbol before it
 
@@ -202,14 +202,14 @@ class Codec:
         return [" ".join([text_of[i] for i in memoryview(p).cast("I")]) for p in packed]
 
 
-def blocks(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of limited total length (one long text may exceed it)."""
+def blocks(values: pa.Array, length: int = 4_000_000) -> Iterator[list]:
+    """The strings in order, in lists of limited total length (one long string may exceed it)."""
     block, size = [], 0
-    for text in texts:
-        value = text.as_py()
+    for item in values:
+        value = item.as_py()
         block.append(value)
         size += len(value or "")
-        if size >= characters:
+        if size >= length:
             yield block
             block, size = [], 0
     if block:
@@ -229,7 +229,8 @@ def encoded(text: str | Column, vocabulary_path: str | None = None) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary)
         for batch in batches:
-            yield pa.array([ids for b in blocks(batch) for ids in codec.encode(b)], pa.binary())
+            for block in blocks(batch):
+                yield pa.array(codec.encode(block), pa.binary())
 
     return encode(text)
 
@@ -242,7 +243,8 @@ def decoded(ids: str | Column, vocabulary_path: str | None = None) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary)
         for batch in batches:
-            yield pa.array(codec.decode([x.as_py() or b"" for x in batch]), pa.string())
+            for block in blocks(batch):
+                yield pa.array(codec.decode([ids or b"" for ids in block]), pa.string())
 
     return decode(ids)
 
