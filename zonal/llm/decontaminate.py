@@ -17,11 +17,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.llm.broadcast import small
 from zonal.session import checkpoint_root
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
-BROADCAST_ROWS = 100_000
 
 
 def words(text: Column) -> Column:
@@ -38,11 +38,6 @@ def word_key(word: Column) -> Column:
     return F.xxhash64(F.lower(word))
 
 
-def small(table: DataFrame) -> DataFrame:
-    """Marked for broadcast if it is measured to have few rows; else it is shuffled."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
-
-
 def item_windows(items: DataFrame, length: int) -> DataFrame:
     """(item_id, window): every run of ``length`` words; a shorter item is one window."""
     split = items.select("item_id", words(lower_ascii(F.col("text"))).alias("words")).where(F.size("words") > 0)
