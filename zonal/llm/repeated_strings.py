@@ -156,7 +156,7 @@ def shared_anchors(texts: DataFrame, tasks: int) -> DataFrame:
 
 
 def anchored_pieces(texts: DataFrame) -> DataFrame:
-    """(anchor, piece, doc_id, start): the strings around each wanted anchor, from (doc_id, text, wanted)."""
+    """(anchor, piece, doc_id, text_key, start): the strings around each wanted anchor of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,12 +169,13 @@ def anchored_pieces(texts: DataFrame) -> DataFrame:
                 keep = np.flatnonzero(np.concatenate([np.isin(h, w.values) for h, w in zip(own, wanted)]))
                 runs = zip(owner[keep].tolist(), start[keep].tolist(), count[keep].tolist())
                 pieces = [block[o][s : s + c + LENGTH - 1] for o, s, c in runs]
-                docs = np.array(batch["doc_id"])[first + owner[keep]]
-                columns = [pa.array(hashes[keep]), pa.array(pieces, pa.binary()), pa.array(docs), pa.array(start[keep])]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc_id", "start"])
+                names = [pa.array(np.array(batch[c])[first + owner[keep]]) for c in ("doc_id", "text_key")]
+                columns = [pa.array(hashes[keep]), pa.array(pieces, pa.binary()), *names, pa.array(start[keep])]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc_id", "text_key", "start"])
                 first += len(block)
 
-    return texts.select("doc_id", "text", "wanted").mapInArrow(cut, "anchor long, piece binary, doc_id long, start long")
+    kinds = "anchor long, piece binary, doc_id long, text_key long, start long"
+    return texts.select("doc_id", "text_key", "text", "wanted").mapInArrow(cut, kinds)
 
 
 def earlier_strings(pieces: DataFrame, tasks: int) -> DataFrame:
@@ -237,13 +238,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     pieces = anchored_pieces(known.join(chosen, ["doc_id", "text_key"])).checkpoint()
     earlier = earlier_strings(pieces, 1 + size // SEARCH_TASK_BYTES)
     repeated = (
-        pieces.select(F.xxhash64("anchor", "piece").alias("piece_key"), "doc_id", "start")
+        pieces.select(F.xxhash64("anchor", "piece").alias("piece_key"), "doc_id", "text_key", "start")
         .join(earlier, "piece_key")
         .where("first_doc < doc_id")
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("first_doc"), "text_key")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("offset")).alias("start"), "count")).alias("strings"))
     )
-    marked = firsts.join(repeated, firsts.first_doc == repeated.doc_id, "left").drop("doc_id")
+    marked = firsts.join(repeated, ["first_doc", "text_key"], "left")
     starts = (F.octet_length("text") - LENGTH + 1).cast("long")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), starts.alias("count")))
     copy = F.col("doc_id") > F.col("first_doc")
