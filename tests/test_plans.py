@@ -1,35 +1,47 @@
-"""Plan shape: column pruning reaches the Parquet scan and no Python runs in the plans."""
-
-from __future__ import annotations
+"""Plan shape: columns are pruned at the scan, keys are shuffled once, and no Python runs."""
 
 import re
 
+import pytest
+
 from zonal.plans import crime_queries as crime
 from zonal.plans import listing_queries as listing
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def plan(spark):
+    """The whole text of a query's plan; by default Spark shortens the lists of columns."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield lambda df: df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def columns_read(text):
+    found = re.findall(r"ReadSchema: struct<(.*)>", text)
+    assert found
+    return {field.split(":")[0] for schema in found for field in schema.split(",")}
+
+
+def test_cleaning_reads_only_the_columns_it_uses(spark, small, plan):
+    assert columns_read(plan(listing.clean_listings(spark, small))) == {"listing_id", "price_raw", "lon", "lat", "rooms"}
 
 
-def _read_schemas(plan: str) -> list[str]:
-    return re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+def test_hotspots_prune_report_columns(spark, small, plan):
+    read = columns_read(plan(crime.crime_hotspot_cells(spark, small)))
+    assert "lon" in read and not read & {"reported_at", "colonia", "alcaldia"}
 
 
-def test_cleaning_reads_only_the_columns_it_uses(spark, small):
-    schemas = _read_schemas(_plan(listing.clean_listings(spark, small)))
-    assert schemas
-    for s in schemas:
-        assert "title" not in s and "license" not in s and "host_name" not in s
+def test_merge_shuffles_each_table_once_without_long_texts(spark, small, plan):
+    text = plan(listing.merge_listings(spark, small))
+    assert len(re.findall(r"Exchange hashpartitioning", text)) == 2
+    read = columns_read(text)
+    assert "price_raw" in read and not read & {"description", "amenities", "title"}
 
 
-def test_hotspots_prune_report_columns(spark, small):
-    plan = _plan(crime.crime_hotspot_cells(spark, small))
-    for s in _read_schemas(plan):
-        assert "reported_at" not in s
+def test_flagging_does_not_shuffle_listings_by_room_type(spark, small, plan):
+    assert "Exchange hashpartitioning" not in plan(listing.flag_price_outliers(spark, small))
 
 
-def test_no_python_evaluation_in_listing_plans(spark, small):
+def test_no_python_evaluation_in_listing_plans(spark, small, plan):
     for df in (listing.summarize_listings(spark, small), listing.price_change_events(spark, small)):
-        plan = _plan(df)
-        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+        assert not re.search("PythonUDF|EvalPython|InArrow|InPandas", plan(df))

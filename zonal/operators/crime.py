@@ -7,6 +7,8 @@ blended with caller-given weights. Scores compare only within one run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,16 @@ def report_order(columns: list[str]) -> list[Column]:
     ]
 
 
-def latest_report_versions(reports: DataFrame) -> DataFrame:
+def latest_report_versions(reports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per report: its latest version (``report_order``), plus ``n_versions``.
 
-    Exact copies count once; ``n_versions`` counts distinct ``updated_at``.
+    ``columns`` names those to return besides ``report_id`` (all by default),
+    and no others are read. ``n_versions`` counts distinct ``updated_at``.
     """
-    order = report_order(reports.columns)
-    return latest_per_key(reports, "report_id", order, {"n_versions": "updated_at"})
+    columns = [c for c in reports.columns if c != "report_id"] if columns is None else list(columns)
+    rows = reports.select(*dict.fromkeys(["report_id", "updated_at", "offence", "category", *columns]))
+    latest = latest_per_key(rows, "report_id", report_order(rows.columns), {"n_versions": "updated_at"})
+    return latest.select("report_id", *columns, "n_versions")
 
 
 def unique_key_lookup(df: DataFrame, key_of: Column, id_col: str, key: str = "name_key") -> DataFrame:

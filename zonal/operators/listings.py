@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.geo import valid_point
 from zonal.functions.text import parse_price
+from zonal.operators.joins import small
+from zonal.session import checkpoint_root
 
 REASONS = ("bad_price", "bad_location", "bad_rooms")
 
@@ -47,27 +51,22 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per ``key``: the row ranked first by ``order``, plus counts.
 
-    Exact duplicate rows count once. ``order`` holds ascending sort keys
-    (negate or flag columns to sort the other way); the row with the
-    smallest key wins. ``count_distinct`` maps an output name to a column
-    whose distinct values per key it counts (``"*"`` counts distinct rows).
+    ``order`` holds ascending sort keys (negate or flag columns to sort the
+    other way); the row with the smallest key wins. ``count_distinct`` maps an
+    output name to a column whose distinct values per key it counts. Repeated
+    rows change nothing.
 
-    The data is shuffled once, by ``key``: deduplication, the winner and the
-    counts all reuse that partitioning. Per-key groups hold one key's
-    versions only, so no group grows with the table.
+    Rows are combined before one shuffle by ``key``, and the result keeps that
+    partitioning. Every column of ``df`` is carried, so select the needed ones
+    first. Per key only its distinct counted values are held, never its rows.
     """
-    cols = df.columns
     keys = [key] if isinstance(key, str) else list(key)
-    deduped = df.repartition(*keys).dropDuplicates()
-    row = F.struct(*[F.col(c) for c in cols])
-    aggs = [F.min_by(row, F.struct(*order)).alias("__row")]
+    others = [c for c in df.columns if c not in keys]
+    aggs = [F.min_by(F.struct(*others), F.struct(*order)).alias("__row")]
     for name, col in count_distinct.items():
-        if col == "*":
-            aggs.append(F.count(F.lit(1)).alias(name))
-        else:
-            aggs.append(F.size(F.collect_set(col)).cast("long").alias(name))
-    picked = deduped.groupBy(*keys).agg(*aggs)
-    return picked.select(*[F.col(f"__row.{c}").alias(c) for c in cols], *count_distinct.keys())
+        aggs.append(F.size(F.collect_set(col)).cast("long").alias(name))
+    picked = df.groupBy(*keys).agg(*aggs)
+    return picked.select(*[c if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns], *count_distinct.keys())
 
 
 def _nulls_last(c: str) -> list[Column]:
@@ -92,34 +91,39 @@ def scrape_order(scraped: DataFrame) -> list[Column]:
     ]
 
 
-def latest_scrape(scraped: DataFrame) -> DataFrame:
+SCRAPE_ORDER = ("scraped_at", "ingested_at", "price_raw", "room_type")
+
+
+def latest_scrape(scraped: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Most recent scrape row of every listing, with row and scrape counts.
 
-    The row is chosen by ``scrape_order``. ``n_rows`` counts the listing's
-    distinct rows and ``n_scrapes`` its distinct ``scrape_id`` values.
+    The row is chosen by ``scrape_order``; ``columns`` names those to return
+    besides ``listing_id`` (all by default), and no others are read. Rows that
+    share a listing and a scrape are copies, so ``n_rows``, the listing's
+    distinct rows, equals ``n_scrapes``, its distinct ``scrape_id`` values.
     """
-    return latest_per_key(
-        scraped, "listing_id", scrape_order(scraped), {"n_rows": "*", "n_scrapes": "scrape_id"}
-    )
+    columns = [c for c in scraped.columns if c != "listing_id"] if columns is None else list(columns)
+    rows = scraped.select(*dict.fromkeys(["listing_id", "scrape_id", *SCRAPE_ORDER, *columns]))
+    latest = latest_per_key(rows, "listing_id", scrape_order(rows), {"n_scrapes": "scrape_id"})
+    return latest.select("listing_id", *columns, F.col("n_scrapes").alias("n_rows"), "n_scrapes")
 
 
-def scrape_snapshots(scraped: DataFrame) -> DataFrame:
-    """One row per (listing_id, scrape_id): the version ``scrape_order`` puts first."""
-    return latest_per_key(scraped, ["listing_id", "scrape_id"], scrape_order(scraped), {})
+def scrape_snapshots(scraped: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (listing_id, scrape_id), with the named columns of the version ``scrape_order`` puts first."""
+    keys = ["listing_id", "scrape_id"]
+    rows = scraped.select(*dict.fromkeys([*keys, *SCRAPE_ORDER, *columns]))
+    return latest_per_key(rows, keys, scrape_order(rows), {}).select(*keys, *columns)
 
 
 def fail_on_duplicate_key(df: DataFrame, key: str, what: str) -> DataFrame:
     """Make any action on the result fail if ``key`` repeats.
 
-    The check is a window count partitioned by ``key``; the following join
-    or aggregation on the same key reuses that partitioning.
+    The check is a window count partitioned by ``key``; a join or aggregation
+    on the same key that follows reuses that partitioning.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    checked = F.when(
-        F.col(key).isNotNull() & (n > 1),
-        F.raise_error(F.concat(F.lit(f"{what}: repeated {key} "), F.col(key).cast("string"))),
-    ).otherwise(F.col(key))
-    return df.withColumn(key, checked.cast(df.schema[key].dataType))
+    repeated = F.raise_error(F.concat(F.lit(f"{what}: repeated {key} "), F.col(key).cast("string"))).cast("boolean")
+    return df.withColumn("__n", n).filter(F.when(F.col(key).isNotNull() & (F.col("__n") > 1), repeated).otherwise(True)).drop("__n")
 
 
 def merge_listings(base: DataFrame, latest: DataFrame) -> DataFrame:
@@ -161,15 +165,16 @@ def iqr_fences(
     """Add ``q1``, ``q3`` and ``is_outlier`` against the group's IQR fences.
 
     Quantiles interpolate linearly between order statistics at p*(n-1)
-    (Spark's exact ``percentile``). The per-group quantiles are a small
-    aggregate joined back on the group keys (null keys form their own group).
+    (Spark's exact ``percentile``). The per-group quantiles are stored,
+    measured and, being few, broadcast, so no row is shuffled to a handful of
+    group keys (null keys form their own group).
     """
     v = F.col(value).cast("double")
-    q = df.groupBy(*by).agg(
-        F.percentile(v, 0.25).alias("q1"), F.percentile(v, 0.75).alias("q3")
-    )
-    cond = [df[c].eqNullSafe(q[c]) for c in by]
-    joined = df.join(q, cond, "left").select(df["*"], q["q1"], q["q3"])
+    checkpoint_root(df.sparkSession)
+    groups = [F.col(c).alias(f"__{c}") for c in by]
+    quantiles = df.groupBy(*groups).agg(F.percentile(v, 0.25).alias("q1"), F.percentile(v, 0.75).alias("q3"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by]
+    joined = df.join(small(quantiles.checkpoint()), same, "left").drop(*[f"__{c}" for c in by])
     iqr = F.col("q3") - F.col("q1")
     out = F.when(v.isNull(), F.lit(None).cast("boolean")).otherwise(
         (v < F.col("q1") - k * iqr) | (v > F.col("q3") + k * iqr)

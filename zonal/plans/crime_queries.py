@@ -102,7 +102,7 @@ def safety_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     expansion of the zone table, not five separate computations.
     """
     s = Study(spark, folder)
-    inc = s.colonia_incidence()
+    inc = s.stored(s.colonia_incidence())
     ok = is_finite(F.col("weighted")) & is_finite(F.col("rate"))
     scaled = inc.filter(ok)
     z = {}
@@ -168,6 +168,8 @@ def smoothed_insecurity(
         state = nxt.drop("d")
         if change is None or change < tol:
             break
+    else:  # the change halves each step, so this means broken input
+        raise RuntimeError(f"insecurity did not settle within {max_iter} steps")
     return x.join(state.select(F.col("i").alias("colonia_id"), F.col("s").alias("smoothed"), "n_neighbours"), "colonia_id", "left").select(
         "colonia_id", F.col("x").alias("insecurity"), "smoothed",
         F.coalesce("n_neighbours", F.lit(0)).cast("long").alias("n_neighbours"),
@@ -175,7 +177,7 @@ def smoothed_insecurity(
 
 
 def _dated_reports(s: Study) -> DataFrame:
-    return s.reports_latest.filter(F.col("occurred_at").isNotNull())
+    return s.reports_latest().filter(F.col("occurred_at").isNotNull())
 
 
 def crime_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +203,7 @@ def reporting_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrence-to-report delay per offence: median, 90th percentile, late and negative shares."""
     s = Study(spark, folder)
     lag = (F.unix_micros("reported_at") - F.unix_micros("occurred_at")) / F.lit(3.6e9)
-    rows = s.reports_latest.filter(F.col("occurred_at").isNotNull() & F.col("reported_at").isNotNull()).select(
+    rows = s.reports_latest("offence", "occurred_at", "reported_at").filter(F.col("occurred_at").isNotNull() & F.col("reported_at").isNotNull()).select(
         name_key("offence").alias("offence_key"), lag.alias("lag")
     )
     n = F.count(F.lit(1))
@@ -237,7 +239,7 @@ def crime_hotspot_cells(spark: SparkSession, folder: str, cell: float = 0.01, k:
     and merged, so no partition ever holds more than ``k`` candidate cells.
     """
     s = Study(spark, folder)
-    rows = s.reports_latest.filter(is_finite(F.col("lon")) & is_finite(F.col("lat")))
+    rows = s.reports_latest("lon", "lat", "category").filter(is_finite(F.col("lon")) & is_finite(F.col("lat")))
     per = rows.groupBy(
         F.floor(F.col("lon") / cell).cast("long").alias("cell_x"),
         F.floor(F.col("lat") / cell).cast("long").alias("cell_y"),
@@ -261,7 +263,7 @@ def crimes_near_listings(
     """
     s = Study(spark, folder)
     ts = F.col("occurred_at")
-    reports = s.reports_latest.filter(
+    reports = s.reports_latest("lon", "lat", "occurred_at").filter(
         is_finite(F.col("lon")) & is_finite(F.col("lat")) & ts.isNotNull()
         & (ts >= F.to_timestamp(F.lit(start))) & (ts < F.to_timestamp(F.lit(end)))
     )
@@ -275,7 +277,7 @@ def crimes_near_listings(
     listings = s.current.select("listing_id", "lon", "lat")
     # Degrees of latitude and longitude spanned by the radius, with margin.
     dlat = radius_m / 111_000.0 * 1.01
-    dlon = F.lit(dlat) / F.greatest(F.cos(F.radians(F.col("lat"))), F.lit(1e-6))
+    dlon = F.least(F.lit(dlat) / F.greatest(F.cos(F.radians(F.col("lat"))), F.lit(1e-6)), F.lit(180.0))
     reach = listings.select(
         "listing_id", "lon", "lat",
         F.explode(F.sequence(F.floor((F.col("lon") - dlon) / cell_deg).cast("long"),
@@ -296,7 +298,7 @@ def crimes_near_listings(
 def offence_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical offences with category, report count, spellings and bulletin cases."""
     s = Study(spark, folder)
-    reports = s.reports_latest.select("offence", name_key("offence").alias("offence_key"), _category().alias("category"))
+    reports = s.reports_latest("offence", "category").select("offence", name_key("offence").alias("offence_key"), _category().alias("category"))
     per_report = reports.groupBy("offence_key").agg(F.count(F.lit(1)).alias("n_reports"))
     cat = (
         reports.filter(F.col("category").isNotNull()).groupBy("offence_key", "category")
@@ -304,7 +306,7 @@ def offence_catalog(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("offence_key").agg(F.min_by("category", F.struct(-F.col("k"), F.col("category"))).alias("category"))
     )
     spellings = (
-        reports.select("offence", "offence_key")
+        s.reports.select("offence", name_key("offence").alias("offence_key"))
         .unionByName(s.bulletins.select("offence", name_key("offence").alias("offence_key")))
         .filter(F.col("offence").isNotNull()).distinct()
         .groupBy("offence_key").agg(F.count(F.lit(1)).alias("n_spellings"))

@@ -54,10 +54,8 @@ def flag_price_outliers(spark: SparkSession, folder: str, k: float = 1.5) -> Dat
 
 def latest_scrape(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent scrape row of every listing in the scrape history."""
-    return latest_scrape_rows(Study(spark, folder).scraped).select(
-        "listing_id", "scrape_id", "scraped_at", "price_raw", "room_type", "rooms",
-        "lon", "lat", "n_rows", "n_scrapes",
-    )
+    columns = ["scrape_id", "scraped_at", "price_raw", "room_type", "rooms", "lon", "lat"]
+    return latest_scrape_rows(Study(spark, folder).scraped, columns)
 
 
 def merge_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +134,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
     )
 
 
-def approx_distinct_hosts(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_hosts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct hosts and listings per alcaldia over the scrape history.
 
     HyperLogLog++ sketches per group merge map-side, so even the dominant
@@ -191,16 +189,21 @@ def host_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Largest host's share and the Herfindahl index of listing shares per alcaldia."""
-    s = Study(spark, folder)
+def listing_hosts(s: Study) -> DataFrame:
+    """Current clean listings with their zones and host: the base table's, else the latest scrape's."""
     base_host = s.listings.select("listing_id", F.col("host_id").alias("b_host"))
-    scrape_host = s.latest.select("listing_id", F.col("host_id").alias("s_host"))
-    rows = (
-        s.placed_listings.filter(F.col("alcaldia_id").isNotNull()).select("listing_id", "alcaldia_id")
+    scrape_host = s.latest("host_id").select("listing_id", F.col("host_id").alias("s_host"))
+    return (
+        s.placed_listings.select("listing_id", "colonia_id", "alcaldia_id")
         .join(base_host, "listing_id", "left").join(scrape_host, "listing_id", "left")
-        .select("alcaldia_id", F.coalesce("b_host", "s_host").alias("host_id"))
-        .filter(F.col("host_id").isNotNull())
+        .select("listing_id", "colonia_id", "alcaldia_id", F.coalesce("b_host", "s_host").alias("host_id"))
+    )
+
+
+def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest host's share and the Herfindahl index of listing shares per alcaldia."""
+    rows = listing_hosts(Study(spark, folder)).filter(
+        F.col("alcaldia_id").isNotNull() & F.col("host_id").isNotNull()
     )
     per_host = rows.groupBy("alcaldia_id", "host_id").agg(F.count(F.lit(1)).alias("k"))
     per_zone = per_host.groupBy("alcaldia_id").agg(
@@ -220,16 +223,16 @@ def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _snapshots_priced(s: Study) -> DataFrame:
+def priced_snapshots(s: Study) -> DataFrame:
     """One chosen row per (listing, scrape) with its parsed price."""
-    return scrape_snapshots(s.scraped).withColumn("price", parse_price("price_raw"))
+    return scrape_snapshots(s.scraped, ["price_raw", "lon", "lat"]).withColumn("price", parse_price("price_raw"))
 
 
 def price_trend_by_scrape(spark: SparkSession, folder: str) -> DataFrame:
     """Median nightly price and listing count per scrape and alcaldia."""
     s = Study(spark, folder)
     scraped_on = s.scraped.groupBy("scrape_id").agg(F.to_date(F.min("scraped_at")).alias("scraped_on"))
-    rows = _snapshots_priced(s).filter(F.col("price") > 0).select("scrape_id", "listing_id", "price", "lon", "lat")
+    rows = priced_snapshots(s).filter(F.col("price") > 0).select("scrape_id", "listing_id", "price", "lon", "lat")
     placed = s.place_alcaldia(rows).filter(F.col("zone_id").isNotNull())
     per = placed.groupBy("scrape_id", "zone_id").agg(
         F.count(F.lit(1)).alias("n_listings"), exact_median("price").alias("median_price")
@@ -284,7 +287,7 @@ def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
     from zonal.operators.listings import price_changes
 
     s = Study(spark, folder)
-    return price_changes(_snapshots_priced(s))
+    return price_changes(priced_snapshots(s))
 
 
 def _amenity_sets(df: DataFrame) -> DataFrame:
@@ -300,7 +303,7 @@ def amenity_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Share of placed current listings of each alcaldia that offer each amenity."""
     s = Study(spark, folder)
     placed = s.place_alcaldia(
-        _amenity_sets(s.latest.select("listing_id", "amenities", "lon", "lat"))
+        _amenity_sets(s.latest("amenities", "lon", "lat").drop("n_rows", "n_scrapes"))
     ).filter(F.col("zone_id").isNotNull())
     totals = placed.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_zone"))
     per = placed.select("zone_id", F.explode("amenity_set").alias("amenity")).groupBy(
@@ -319,7 +322,7 @@ def amenity_price_premium(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = Study(spark, folder)
     rows = _amenity_sets(
-        s.latest.select("listing_id", "amenities", parse_price("price_raw").alias("price"))
+        s.latest("amenities", "price_raw").select("listing_id", "amenities", parse_price("price_raw").alias("price"))
     ).filter((F.col("price") > 0) & F.col("amenities").isNotNull())
     n_all = rows.agg(F.count(F.lit(1))).scalar()
     sum_all = rows.agg(F.sum("price")).scalar()
@@ -369,9 +372,7 @@ def availability_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean 30-day availability, instant-bookable share and ratings per colonia."""
     s = Study(spark, folder)
     placed = s.place_colonia(
-        s.latest.select(
-            "listing_id", "availability_30", "instant_bookable", "review_scores_rating", "lon", "lat"
-        )
+        s.latest("availability_30", "instant_bookable", "review_scores_rating", "lon", "lat")
     ).filter(F.col("colonia_id").isNotNull())
     return placed.groupBy("colonia_id").agg(
         F.count(F.lit(1)).alias("n_listings"),
@@ -401,14 +402,14 @@ def colonia_listing_growth(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
     bounds = s.scraped.agg(F.min("scrape_id").alias("first"), F.max("scrape_id").alias("last"))
     active = (
-        s.scraped.select("listing_id", "scrape_id").distinct()
+        s.scraped.select("listing_id", "scrape_id")
         .join(F.broadcast(bounds), (F.col("scrape_id") == F.col("first")) | (F.col("scrape_id") == F.col("last")))
         .groupBy("listing_id").agg(
             F.max((F.col("scrape_id") == F.col("first")).cast("int")).alias("in_first"),
             F.max((F.col("scrape_id") == F.col("last")).cast("int")).alias("in_last"),
         )
     )
-    placed = s.place_colonia(s.latest.select("listing_id", "lon", "lat")).filter(
+    placed = s.place_colonia(s.latest("lon", "lat").select("listing_id", "lon", "lat")).filter(
         F.col("colonia_id").isNotNull()
     )
     per = active.join(placed, "listing_id").groupBy("colonia_id").agg(
@@ -443,9 +444,7 @@ def nearest_colonia(spark: SparkSession, folder: str, max_deg: float = 0.01) ->
     from zonal.operators.spatial import nearest_zone
 
     s = Study(spark, folder)
-    points = s.placed_listings.filter(F.col("colonia_id").isNull()).select("listing_id").join(
-        s.current.select("listing_id", "lon", "lat"), "listing_id"
-    )
+    points = s.current_placed.filter(F.col("colonia_id").isNull()).select("listing_id", "lon", "lat")
     return nearest_zone(points, s.colonias, "colonia_id", max_deg, zone_col="colonia_id").select(
         "listing_id", "colonia_id", "distance_deg"
     )

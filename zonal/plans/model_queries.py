@@ -97,21 +97,21 @@ def bayes_fit(spark: SparkSession, folder: str, prior: Prior = Prior()) -> DataF
 
 
 def posterior_table(s: Study, prior: Prior = Prior()) -> DataFrame:
-    """Posterior summary per term of the full price model, with the prior recorded."""
-    post = price_posterior(s, prior)
-    return _summary(s.spark, post).select(
-        "*",
-        F.lit(prior.scale).alias("prior_precision_scale"),
-        F.lit(prior.a0).alias("prior_a0"),
-        F.lit(prior.b0).alias("prior_b0"),
-    )
+    """Posterior summary per term of the full price model."""
+    return _summary(s.spark, price_posterior(s, prior))
+
+
+def prior_table(spark: SparkSession, prior: Prior = Prior()) -> DataFrame:
+    """The prior of a price model as one row, to be written beside its posterior."""
+    return spark.createDataFrame([(prior.scale, prior.a0, prior.b0)], "precision_scale double, a0 double, b0 double")
 
 
 def price_model_job(spark: SparkSession, folder: str, prior: Prior = Prior()) -> DataFrame:
     """Full log-price model posterior per term, committed with the prior that produced it."""
     s = Study(spark, folder)
-    written = publish(posterior_table(s, prior), output_root(spark, "price_model"))
-    return written.select("term", "mean", "sd", "n", "an", "bn", "log_evidence")
+    root = output_root(spark, "price_model")
+    publish(prior_table(spark, prior), f"{root}/prior")
+    return publish(posterior_table(s, prior), f"{root}/posterior")
 
 
 def predictions(s: Study, post: Posterior) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.operators.listings import listing_ingest as listing_ingest_rows
-from zonal.plans.model_queries import posterior_table
+from zonal.plans.model_queries import posterior_table, prior_table
 from zonal.plans.study import Study
 from zonal.plans.zone_queries import listing_map_table, metrics_layer_table, zone_report_table
 from zonal.session import scratch_folder
@@ -46,6 +46,8 @@ def run_market_study(spark: SparkSession, input_folder: str, output_folder: str)
         folder = f"{out}/{name}"
         if not is_committed(spark, folder):
             write_committed(build(), folder, "parquet")
+        if name == "price_model_job" and not is_committed(spark, f"{out}/price_model_prior"):
+            write_committed(prior_table(spark), f"{out}/price_model_prior")
         n = read_committed(spark, folder).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("name"), "n_rows"
         )

@@ -35,6 +35,7 @@ from zonal.operators.listings import (
     merge_listings,
     only_clean,
 )
+from zonal.operators.joins import small
 from zonal.operators.names import resolve_names
 from zonal.operators.report import quantile_class
 from zonal.operators.spatial import DEFAULT_CELL_DEG, ZoneIndex, assign_zones
@@ -112,13 +113,13 @@ class Study:
 
     # -- listings ----------------------------------------------------------------
 
-    @cached_property
-    def latest(self) -> DataFrame:
-        return latest_scrape(self.scraped)
+    def latest(self, *columns: str) -> DataFrame:
+        """The named columns of each listing's most recent scrape row."""
+        return latest_scrape(self.scraped, columns)
 
     @cached_property
     def merged(self) -> DataFrame:
-        return merge_listings(self.listings, self.latest)
+        return merge_listings(self.listings, self.latest("price_raw", "room_type", "rooms", "lon", "lat"))
 
     @cached_property
     def current(self) -> DataFrame:
@@ -182,9 +183,9 @@ class Study:
 
     # -- crime ---------------------------------------------------------------------
 
-    @cached_property
-    def reports_latest(self) -> DataFrame:
-        return latest_report_versions(self.reports)
+    def reports_latest(self, *columns: str) -> DataFrame:
+        """The named columns of each report's latest version (all by default)."""
+        return latest_report_versions(self.reports, columns or None)
 
     @cached_property
     def alcaldia_of_colonia_names(self) -> DataFrame:
@@ -199,14 +200,18 @@ class Study:
         back to its colonia text, resolved within the alcaldia its alcaldia
         text names.
         """
-        placed = self.place_colonia(self.reports_latest).withColumnRenamed(
+        placed = self.place_colonia(self.reports_latest()).withColumnRenamed(
             "colonia_id", "point_colonia"
         ).withColumnRenamed("alcaldia_id", "point_alcaldia")
         keyed = placed.withColumn("alcaldia_key", name_key("alcaldia")).join(
             F.broadcast(self.alcaldia_of_colonia_names), "alcaldia_key", "left"
         ).withColumnRenamed("alcaldia_id", "text_alcaldia")
+        # Names are resolved from the distinct texts of the raw table, not from the placed reports.
+        texts = self.reports.select("alcaldia", "colonia").distinct().withColumn("alcaldia_key", name_key("alcaldia"))
         names = self.resolve(
-            keyed.select(F.col("text_alcaldia").alias("alcaldia_id"), F.col("colonia").alias("colonia_raw")),
+            texts.join(F.broadcast(self.alcaldia_of_colonia_names), "alcaldia_key").select(
+                "alcaldia_id", F.col("colonia").alias("colonia_raw")
+            ),
             "alcaldia_id",
             "colonia_raw",
         ).filter(F.col("match_status").isin(*PLACED)).select(
@@ -315,9 +320,10 @@ class Study:
         safe = fail_on_duplicate_key(
             self.safety.select("colonia_id", "insecurity"), "colonia_id", "safety index"
         )
+        # Zone tables are broadcast: listings crowd in a few colonias, and unplaced ones share the null key.
         return (
-            self.placed_listings.join(cost, "colonia_id", "left")
-            .join(safe, "colonia_id", "left")
+            self.placed_listings.join(small(cost), "colonia_id", "left")
+            .join(small(safe), "colonia_id", "left")
             .select(
                 "listing_id", "colonia_id", "alcaldia_id", "price", "rooms", "room_type",
                 "avg_cost", "insecurity",

@@ -22,6 +22,7 @@ from zonal.plans.shared_sql import (
     PLACED_CURRENT_CTE,
     RESOLVED_NAMES_CTE,
 )
+from zonal.operators.joins import small
 from zonal.plans.study import PLACED, Study
 from zonal.sources.writers import write_committed
 
@@ -122,6 +123,11 @@ def colonia_metrics_layer(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def trimmed(name: str) -> Column:
+    """Text without outer white space of any kind."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+
 def zone_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validated zone table of both layers with boxes and shape counts (committed Parquet).
 
@@ -129,10 +135,10 @@ def zone_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = Study(spark, folder)
     col = shape_summary(zone_shapes(s.colonias, "colonia_id", "alcaldia_id")).join(
-        s.colonias.select(F.col("colonia_id").alias("zone_id"), F.trim("name").alias("name")), "zone_id"
+        s.colonias.select(F.col("colonia_id").alias("zone_id"), trimmed("name").alias("name")), "zone_id"
     ).withColumn("layer", F.lit("colonia"))
     nb = shape_summary(zone_shapes(s.neighbourhoods, "zone_id")).join(
-        s.neighbourhoods.select("zone_id", F.trim("name").alias("name")), "zone_id"
+        s.neighbourhoods.select("zone_id", trimmed("name").alias("name")), "zone_id"
     ).withColumn("layer", F.lit("neighbourhood"))
     rows = col.unionByName(nb)
     n = F.count(F.lit(1)).over(Window.partitionBy("layer", "zone_id"))
@@ -195,7 +201,8 @@ def listings_by_safety_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson and Spearman correlations across colonias of price, housing cost and insecurity."""
-    report = zone_report_table(Study(spark, folder)).select("colonia_id", "mean_price", "avg_cost", "insecurity")
+    s = Study(spark, folder)
+    report = s.stored(zone_report_table(s).select("colonia_id", "mean_price", "avg_cost", "insecurity"))
     pairs = {
         "price_cost": ("mean_price", "avg_cost"),
         "price_insecurity": ("mean_price", "insecurity"),
@@ -217,28 +224,25 @@ def zone_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Rows without a colonia and colonias without rows, for listings, offers and reports."""
     s = Study(spark, folder)
-    sources: dict[str, tuple[DataFrame, Column]] = {
-        "listings": (s.enriched.select("colonia_id"), F.col("colonia_id")),
-        "housing_offers": (
-            s.offers_clean.filter(F.col("operation") == "venta")
-            .join(s.offer_names.select("alcaldia_id", "colonia_raw", "match_status", F.col("colonia_id")),
-                  ["alcaldia_id", "colonia_raw"], "left")
-            .select(F.when(F.col("match_status").isin(*PLACED), F.col("colonia_id")).alias("colonia_id")),
-            F.col("colonia_id"),
-        ),
-        "crime_reports": (s.reports_in().select("colonia_id"), F.col("colonia_id")),
+    homes = s.offers_clean.filter(F.col("operation") == "venta").join(
+        s.offer_names.select("alcaldia_id", "colonia_raw", "match_status", "colonia_id"),
+        ["alcaldia_id", "colonia_raw"],
+        "left",
+    )
+    sources = {
+        "listings": s.placed_listings.select("colonia_id"),
+        "housing_offers": homes.select(F.when(F.col("match_status").isin(*PLACED), F.col("colonia_id")).alias("colonia_id")),
+        "crime_reports": s.reports_in().select("colonia_id"),
     }
+    zones = small(s.colonias.select("colonia_id").distinct())
     out = None
-    zones = s.colonias.select("colonia_id")
-    for name, (rows, _) in sources.items():
-        without = rows.filter(F.col("colonia_id").isNull()).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("source"), F.lit("rows_without_zone").alias("kind"), "n"
-        )
-        used = rows.filter(F.col("colonia_id").isNotNull()).select("colonia_id").distinct()
-        empty = zones.join(used, "colonia_id", "left_anti").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("source"), F.lit("zones_without_rows").alias("kind"), "n"
-        )
-        part = without.unionByName(empty)
+    for name, rows in sources.items():
+        counts = rows.groupBy("colonia_id").agg(F.count(F.lit(1)).alias("k"))
+        known = counts.join(zones.withColumn("is_zone", F.lit(True)), "colonia_id", "left")
+        part = known.agg(
+            F.coalesce(F.sum(F.when(F.col("colonia_id").isNull(), F.col("k"))), F.lit(0)).alias("rows_without_zone"),
+            (F.lit(zones.count()) - F.count("is_zone")).alias("zones_without_rows"),
+        ).unpivot([], ["rows_without_zone", "zones_without_rows"], "kind", "n").select(F.lit(name).alias("source"), "kind", "n")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINTER = "_CURRENT"
+# Keeps outer spaces, and null apart from empty text; null is written as \N.
+CSV_TEXT = {
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -135,7 +142,7 @@ def write_committed(
         if fmt == "parquet":
             writer.parquet(path)
         elif fmt == "csv":
-            writer.option("header", True).option("escape", '"').csv(path)
+            writer.options(header=True, **CSV_TEXT).csv(path)
         else:
             raise ValueError(f"unsupported format {fmt!r}")
     _write_pointer(spark, folder, version)
@@ -157,10 +164,7 @@ def read_committed(
     if fmt == "csv":
         if schema is None:
             raise ValueError("reading CSV needs a schema")
-        return (
-            spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path)
-        )
+        return spark.read.schema(schema).options(header=True, multiLine=True, **CSV_TEXT).csv(path)
     if fmt == "geojson":
         return spark.read.text(path)
     raise ValueError(f"unsupported format {fmt!r}")
