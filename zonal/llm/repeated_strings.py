@@ -63,7 +63,7 @@ def suffix_order(symbols: np.ndarray, length: int) -> np.ndarray:
         key = key << 9 | ahead(symbols, k)
     width = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if width >= length:
             return order
         ordered = key[order]
@@ -78,7 +78,7 @@ def common_prefixes(last: np.ndarray, length: int) -> np.ndarray:
     ``last`` is the Burrows-Wheeler transform, in which 0 ends a piece of text.
     """
     n = len(last)
-    order = np.argsort(last, kind="stable")
+    order = np.argsort(last.astype(np.uint16), kind="stable")
     to = np.empty(n, np.int64)  # where the suffix that is one symbol longer stands
     to[order] = np.arange(n)
     same = last[order[1:]] == last[order[:-1]]
@@ -129,9 +129,11 @@ def shared_anchors(texts: DataFrame, tasks: int) -> DataFrame:
             keys, first, found, owners = np.array(batch["text_key"]), 0, [], []
             for block in blocks(batch["text"]):
                 hashes, owner, _, _ = anchors(block)
-                pairs = np.unique(np.stack([owner.astype(np.uint64), hashes], axis=1), axis=0)
-                found.append(pairs[:, 1])
-                owners.append(keys[first + pairs[:, 0].astype(np.int64)])
+                order = np.lexsort((hashes, owner))
+                hashes, owner = hashes[order], owner[order]
+                new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
+                found.append(hashes[new])
+                owners.append(keys[first + owner[new]])
                 first += len(block)
             hashes, owner = np.concatenate(found), np.concatenate(owners)
             task = (hashes % np.uint64(tasks)).astype(np.int64)
@@ -146,13 +148,15 @@ def shared_anchors(texts: DataFrame, tasks: int) -> DataFrame:
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
         order = np.lexsort((keys, hashes))
         hashes, keys = hashes[order], keys[order]
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))[: len(hashes)]
+        hashes, keys = hashes[new], keys[new]
         groups = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
         ends = np.append(groups[1:], len(hashes))
         shared = np.repeat(keys[groups] != keys[ends - 1], ends - groups)
         return pa.table({"text_key": keys[shared], "anchor": hashes[shared]})
 
     packed = texts.select("text_key", "text").mapInArrow(pack, "task long, anchors binary, keys binary")
-    return packed.groupBy("task").applyInArrow(compare, "text_key long, anchor long").distinct()
+    return packed.groupBy("task").applyInArrow(compare, "text_key long, anchor long")
 
 
 def anchored_pieces(texts: DataFrame) -> DataFrame:
@@ -233,9 +237,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     firsts = known.groupBy("text_key").agg(F.min("doc_id").alias("first_doc")).checkpoint()
     shared = shared_anchors(known, 1 + size // ANCHOR_TASK_BYTES)
-    wanted = shared.groupBy("text_key").agg(F.collect_list("anchor").alias("wanted"))
-    chosen = firsts.join(wanted, "text_key").select(F.col("first_doc").alias("doc_id"), "text_key", "wanted")
-    pieces = anchored_pieces(known.join(chosen, ["doc_id", "text_key"])).checkpoint()
+    wanted = firsts.join(shared.groupBy("text_key").agg(F.collect_list("anchor").alias("wanted")), "text_key").checkpoint()
+    # The texts are shuffled by key once, for all the joins below. Spark reuses that shuffle only where nothing is
+    # pushed below it; coalesce keeps the condition above.
+    dealt = keyed.repartition("text_key")
+    first_copy = F.coalesce(F.col("doc_id") <= F.col("first_doc"), F.lit(False))
+    pieces = anchored_pieces(dealt.join(wanted, "text_key").where(first_copy))
     earlier = earlier_strings(pieces, 1 + size // SEARCH_TASK_BYTES)
     repeated = (
         pieces.select(F.xxhash64("anchor", "piece").alias("piece_key"), "doc_id", "text_key", "start")
@@ -249,7 +256,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), starts.alias("count")))
     copy = F.col("doc_id") > F.col("first_doc")
     strings = F.when(copy, whole).when(F.col("doc_id") == F.col("first_doc"), F.col("strings"))
-    joined = keyed.join(marked, "text_key", "left").withColumn("strings", strings)
+    joined = dealt.join(marked, "text_key", "left").withColumn("strings", strings)
     cut = F.arrow_udf(without_strings, "struct<kept:binary,n_removed:long,n_spans:long>")
     return joined.withColumn("r", cut("text", "strings")).select("doc_id", "text", "r.*")
 
