@@ -94,18 +94,17 @@ def find_passages(documents: DataFrame, items: DataFrame, window_words: int = WI
     rows = documents.select(F.struct("*").alias("document"))
     joined = rows.join(candidates, F.col("document.doc_id").eqNullSafe(F.col("doc_id")), "left")
     text = F.col("document.text")
-    compared = joined.select(
-        "document",
-        "candidates",
-        words(F.when(F.col("candidates").isNull(), F.lower(text)).otherwise(lower_ascii(text))).alias("words"),
-    )
+    # A one-element explode works a column out once; a filter on the result would else repeat it.
+    once = lambda column: F.explode(F.array(column))
+    lowered = F.when(F.col("candidates").isNull(), F.lower(text)).otherwise(lower_ascii(text))
+    compared = joined.select("document", "candidates", once(words(lowered)).alias("words"))
     fits = lambda c: c["start"] + F.size(c["window"]) <= F.size("words")
     same = lambda c: F.slice(F.col("words"), c["start"] + 1, F.size(c["window"])) == c["window"]
     hits = F.filter("candidates", lambda c: fits(c) & same(c))
     matched = compared.select(
         "document",
         F.greatest(F.size("words"), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(hits, F.array()).alias("hits"),
+        once(F.coalesce(hits, F.array())).alias("hits"),
     )
     covered = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + F.size(h["window"]) - 1))
     return matched.select(
