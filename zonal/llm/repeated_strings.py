@@ -28,7 +28,8 @@ from zonal.session import checkpoint_root
 LENGTH = 50
 ANCHOR_BYTES = 16
 ANCHOR_TASK_BYTES = 32 << 20  # of text for each task that compares anchors
-SEARCH_TASK_BYTES = 6 << 20  # of text for each search
+SEARCH_TASK_BYTES = 6 << 20  # of text for each task that searches
+SEARCH_PIECES = 1000  # in one search, or more if they have one anchor
 
 
 def anchors(texts: Sequence[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -159,12 +160,16 @@ def shared_anchors(texts: DataFrame, tasks: int) -> DataFrame:
     return packed.groupBy("task").applyInArrow(compare, "text_key long, anchor long")
 
 
-def anchored_pieces(texts: DataFrame) -> DataFrame:
-    """(anchor, piece, doc_id, text_key, start): the strings around each wanted anchor of each text."""
+def anchored_pieces(texts: DataFrame, distinct: bool) -> DataFrame:
+    """The strings around each wanted anchor of each text, from (doc_id, text_key, text, wanted).
+
+    Either every one with its place, or each once a batch with the smallest
+    and largest doc_id, so that a piece of many texts is not shuffled for each.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = 0
+            first, seen = 0, {}
             for block in blocks(batch["text"]):
                 hashes, owner, start, count = anchors(block)
                 hashes = hashes.view(np.int64)
@@ -173,34 +178,53 @@ def anchored_pieces(texts: DataFrame) -> DataFrame:
                 keep = np.flatnonzero(np.concatenate([np.isin(h, w.values) for h, w in zip(own, wanted)]))
                 runs = zip(owner[keep].tolist(), start[keep].tolist(), count[keep].tolist())
                 pieces = [block[o][s : s + c + LENGTH - 1] for o, s, c in runs]
-                names = [pa.array(np.array(batch[c])[first + owner[keep]]) for c in ("doc_id", "text_key")]
-                columns = [pa.array(hashes[keep]), pa.array(pieces, pa.binary()), *names, pa.array(start[keep])]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc_id", "text_key", "start"])
+                docs, keys = (np.array(batch[c])[first + owner[keep]] for c in ("doc_id", "text_key"))
                 first += len(block)
-
-    kinds = "anchor long, piece binary, doc_id long, text_key long, start long"
-    return texts.select("doc_id", "text_key", "text", "wanted").mapInArrow(cut, kinds)
+                if distinct:
+                    for found, doc in zip(zip(hashes[keep].tolist(), pieces), docs.tolist()):
+                        low, high = seen.get(found, (doc, doc))
+                        seen[found] = min(low, doc), max(high, doc)
+                else:
+                    places = [pa.array(c) for c in (docs, keys, start[keep])]
+                    columns = [pa.array(hashes[keep]), pa.array(pieces, pa.binary()), *places]
+                    yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc_id", "text_key", "start"])
+            if distinct:
+                rows = [pa.array([a for a, _ in seen], pa.int64()), pa.array([p for _, p in seen], pa.binary())]
+                rows += [pa.array([docs[i] for docs in seen.values()], pa.int64()) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays(rows, ["anchor", "piece", "first_doc", "last_doc"])
+
+    place = "first_doc long, last_doc long" if distinct else "doc_id long, text_key long, start long"
+    found = texts.select("doc_id", "text_key", "text", "wanted").mapInArrow(cut, f"anchor long, piece binary, {place}")
+    return found.withColumn("piece_key", F.xxhash64("anchor", "piece"))
 
 
 def earlier_strings(pieces: DataFrame, tasks: int) -> DataFrame:
     """(piece_key, offset, count, first_doc): string starts in each distinct piece and who has them first."""
 
     def search(table: pa.Table) -> pa.Table:
-        firsts = first_holders(table["piece"].to_pylist(), np.array(table["first_doc"]))
+        table = table.sort_by("anchor")
+        anchor = np.array(table["anchor"])
+        borders = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        # Pieces of different anchors share no string, and short searches stay in the processor's cache.
+        wanted = np.arange(0, len(anchor), SEARCH_PIECES)
+        cuts = np.unique(np.append(borders[np.searchsorted(borders, wanted, side="right") - 1], len(anchor))).tolist()
         out: list[tuple[int, int, int, int]] = []
-        for key, last, least in zip(table["piece_key"].to_pylist(), table["last_doc"].to_pylist(), firsts):
-            cuts = np.flatnonzero(np.append(True, least[1:] != least[:-1])).tolist()
-            runs = zip(cuts, [*cuts[1:], len(least)], least[cuts].tolist())
-            out += [(key, a, b - a, doc) for a, b, doc in runs if doc < last]
+        for begin, end in zip(cuts, cuts[1:]):
+            part = table.slice(begin, end - begin)
+            firsts = first_holders(part["piece"].to_pylist(), np.array(part["first_doc"]))
+            for key, last, least in zip(part["piece_key"].to_pylist(), part["last_doc"].to_pylist(), firsts):
+                runs = np.flatnonzero(np.append(True, least[1:] != least[:-1])).tolist()
+                holders = zip(runs, [*runs[1:], len(least)], least[runs].tolist())
+                out += [(key, a, b - a, doc) for a, b, doc in holders if doc < last]
         columns = zip(*out) if out else ([],) * 4
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["piece_key", "offset", "count", "first_doc"])
 
-    distinct = pieces.groupBy("anchor", "piece").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    )
     return (
-        distinct.withColumn("piece_key", F.xxhash64("anchor", "piece"))
-        .groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
+        pieces.withColumn("task", F.pmod("anchor", F.lit(tasks)))
+        .repartition("task")  # serves both groupings
+        .groupBy("task", "anchor", "piece", "piece_key")
+        .agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+        .groupBy("task")
         .applyInArrow(search, "piece_key long, offset long, count long, first_doc long")
     )
 
@@ -242,10 +266,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     # pushed below it; coalesce keeps the condition above.
     dealt = keyed.repartition("text_key")
     first_copy = F.coalesce(F.col("doc_id") <= F.col("first_doc"), F.lit(False))
-    pieces = anchored_pieces(dealt.join(wanted, "text_key").where(first_copy))
-    earlier = earlier_strings(pieces, 1 + size // SEARCH_TASK_BYTES)
+    texts = dealt.join(wanted, "text_key").where(first_copy)
+    earlier = earlier_strings(anchored_pieces(texts, distinct=True), 1 + size // SEARCH_TASK_BYTES)
     repeated = (
-        pieces.select(F.xxhash64("anchor", "piece").alias("piece_key"), "doc_id", "text_key", "start")
+        anchored_pieces(texts, distinct=False)
+        .select("piece_key", "doc_id", "text_key", "start")
         .join(earlier, "piece_key")
         .where("first_doc < doc_id")
         .groupBy(F.col("doc_id").alias("first_doc"), "text_key")
