@@ -36,6 +36,15 @@ PAIR = 1 << 32  # a pair of symbols as one number: left * PAIR + right
 END, GONE = -1, -2  # between words; merged into the symbol before it
 
 
+def split_words(chunk: str) -> list[str]:
+    """The words of text without white space, normalised and in lower case."""
+    if not chunk.isascii():
+        chunk = unicodedata.normalize("NFC", chunk)
+    # Letters are lowered one by one: at a word's end, a whole string's sigma would become another letter.
+    lower = "".join([c.lower() for c in chunk]) if "Σ" in chunk else chunk.lower()
+    return [lower] if lower.isalpha() else WORD.findall(lower)
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -166,13 +175,7 @@ class Codec:
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks that are not known yet."""
         special = self.vocabulary.special
-        split = {
-            c: WORD.findall(
-                c.lower() if c.isascii() else "".join([x.lower() for x in unicodedata.normalize("NFC", c)])
-            )
-            for c in chunks
-            if c not in special
-        }
+        split = {c: split_words(c) for c in chunks if c not in special}
         words = list({w for found in split.values() for w in found})
         packed = {}
         if words:
