@@ -55,6 +55,21 @@ def test_word_order_is_learnt(documents):
     assert all(r.score > r.base_score for r in held)
 
 
+@pytest.mark.parametrize("head", [class_model.HEAD, 600])
+def test_less_frequent_words_are_clustered_by_their_neighbours(documents, monkeypatch, head):
+    monkeypatch.setattr(class_model, "HEAD", head)
+    draw = random.Random(3)
+    kinds = [[f"{kind}{i}same" for i in range(700)] for kind in "ab"]  # only words of the other kind follow
+    often = [4] * 350 + [1] * 350
+    texts = [" ".join(draw.choices(kinds[k % 2], often)[0] for k in range(100)) for _ in range(600)]
+    rare = [words[350:] for words in kinds]
+    in_turn = " ".join(f"{a} {b}" for a, b in zip(*rare))
+    apart = " ".join(rare[0] + rare[1])
+    found = class_model.score_texts(documents(enumerate([in_turn, apart, *texts])), F.col("doc_id") > 1)
+    scores = {r.document.doc_id: r.score / r.n_tokens for r in found.collect() if r.document.doc_id < 2}
+    assert scores[0] > scores[1] + 0.5
+
+
 def test_empty(documents):
     assert class_model.score_texts(documents([]), F.lit(True)).count() == 0
     assert class_model.score_texts(documents([(1, "a b")]), F.lit(False)).first().n_known == 0

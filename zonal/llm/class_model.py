@@ -5,16 +5,21 @@ raises the likelihood of the class bigrams, until no move helps. A token's
 probability is that of its class after the class before it, times that of the
 word in its class, both with additive smoothing.
 
-The exchange moves at most FREQUENT single words and ENDINGS groups of all
-other words, which share the same last letters. So every word has a class, that
-class can be told from a table of fixed size, and all counts cover all texts.
+Every word that occurs at least MIN_COUNT times is clustered by itself. The
+exchange first moves the FREQUENT most frequent words and ENDINGS groups of all
+other words, which share the same last letters. Each clustered word then starts
+in the class of its ending, and rounds over all texts move the words to the
+classes that fit their neighbours best. Only rarer and unseen words stay with
+their ending.
 
 Counts of the HEAD most frequent words are sent to every task. Only the other
-words are joined with the table of counts, so no frequent word is shuffled.
+words are joined with the table of counts, so no frequent word is shuffled. To
+tell their classes, tasks get nine bytes for each other clustered word.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -30,12 +35,15 @@ from zonal.session import checkpoint_root
 CLASSES = 64
 FREQUENT = 512
 ENDINGS = 512
-UNITS = FREQUENT + ENDINGS + 1  # what the exchange moves, and the end of a text
+ANCHORS = FREQUENT + ENDINGS + 1  # what the first exchange moves, and the end of a text
+MIN_COUNT = 5  # rarer words say too little about their neighbours to be clustered alone
 HEAD = 200_000
 SMOOTHING = 0.1
 SWEEPS = 20
+LEAST_GAIN = 1e-3  # of log likelihood a token, for another round over the texts
 END = b""  # stands for the end of a text among the words
 COUNTED_WORDS = 400_000  # held in a task's counter before they are passed on
+LINKED_TOKENS = 4_000_000  # whose pairs a task counts at once, and about as many in a bucket
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -47,6 +55,10 @@ def ending_unit(word: bytes) -> int:
     return FREQUENT + zlib.crc32(word[-3:]) % ENDINGS
 
 
+def word_hash(word: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts; END is counted once a text."""
 
@@ -70,48 +82,133 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 @dataclass
-class Head:
-    """The most frequent words, most frequent first, with their counts."""
+class Vocabulary:
+    """The most frequent words with their counts, and hashes of the other clustered words.
+
+    Units are what has a class: first the anchors (frequent words, endings and
+    END), then the other clustered words. ``start`` is the anchor that each
+    unit starts with.
+    """
 
     words: list[bytes]
     counts: np.ndarray
+    hashes: np.ndarray  # in ascending order
+    endings: np.ndarray  # of the hashed words
 
     def __post_init__(self) -> None:
+        self.hashed_from = ANCHORS + max(0, int((self.counts >= MIN_COUNT).sum()) - FREQUENT)
         self.unit = np.array([self.unit_of(w, i) for i, w in enumerate(self.words)] + [0], dtype=np.int64)
+        own = [ending_unit(w) for w in self.words[FREQUENT : FREQUENT + self.hashed_from - ANCHORS]]
+        self.start = np.concatenate([np.arange(ANCHORS), np.array(own, np.int64), self.endings])
 
-    @staticmethod
-    def unit_of(word: bytes, rank: int) -> int:
-        return UNITS - 1 if word == END else rank if rank < FREQUENT else ending_unit(word)
+    def unit_of(self, word: bytes, rank: int) -> int:
+        if word == END:
+            return ANCHORS - 1
+        if rank < FREQUENT:
+            return rank
+        return ANCHORS + rank - FREQUENT if self.counts[rank] >= MIN_COUNT else ending_unit(word)
 
     def places(self) -> dict[bytes, int]:
         return {w: i for i, w in enumerate(self.words)}
 
     def units(self, words: Sequence[bytes], places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the head, -1 if it has none, and its unit."""
+        """Each word's place among the most frequent, -1 if it has none, and its unit."""
         at = np.fromiter((places.get(w, -1) for w in words), np.int64, len(words))
         units = self.unit[at]
-        rare = np.flatnonzero(at < 0)
-        units[rare] = [ending_unit(words[i]) for i in rare.tolist()]
+        rest = np.flatnonzero(at < 0)
+        if len(rest) and len(self.hashes):
+            hashes = np.array([word_hash(words[i]) for i in rest.tolist()], np.int64)
+            found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            clustered = self.hashes[found] == hashes
+            units[rest[clustered]] = self.hashed_from + found[clustered]
+            rest = rest[~clustered]
+        units[rest] = [ending_unit(words[i]) for i in rest.tolist()]
         return at, units
 
 
-def count_pairs(texts: DataFrame, head: Head) -> np.ndarray:
-    """How often each unit follows each other one; texts begin after an END."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, total = head.places(), np.zeros(UNITS * UNITS, np.int64)
+def read_vocabulary(counts: DataFrame) -> Vocabulary:
+    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
+    words, times = top["word"].to_pylist(), np.array(top["n"], dtype=np.float64)
+    hashes = endings = np.zeros(0, np.int64)
+    if len(words) == HEAD and times[-1] >= MIN_COUNT:
+        last, n = F.lit(bytearray(words[-1])), F.lit(int(times[-1]))
+        others = counts.where((F.col("n") >= MIN_COUNT) & ((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > last))))
+
+        def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [w for w in batch["word"].to_pylist() if w != END]
+                columns = [pa.array(map(word_hash, found), pa.int64()), pa.array(map(ending_unit, found), pa.int16())]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "ending"])
+
+        table = others.select("word").mapInArrow(described, "hash long, ending short").toArrow()
+        order = np.argsort(np.array(table["hash"], dtype=np.int64))
+        hashes, endings = (np.array(table[c], dtype=np.int64)[order] for c in ("hash", "ending"))
+    return Vocabulary(words, times, hashes, endings)
+
+
+def link_units(texts: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
+    """How often units follow each other, as (bucket, before, links); texts begin after an END.
+
+    ``links`` packs three rows of numbers: units, their neighbours and counts.
+    The neighbours come before the units or after them. All links of a clustered
+    word are in one bucket; those between two anchors are spread over all.
+    """
+    size = len(vocabulary.start)
+
+    def packed(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(tokens), return_counts=True)
+        first, second = pairs // size, pairs % size
+        rows = []
+        for before, unit, other in ((False, first, second), (True, second, first)):
+            kept = (unit >= ANCHORS) | ((other < ANCHORS) & (not before))
+            links = np.stack([unit, other, n])[:, kept].astype(np.uint32)
+            bucket = np.where(links[0] >= ANCHORS, links[0], links[0] + links[1]) % buckets
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            links = links[:, order]
+            rows += [(k, before, links[:, i:j].tobytes()) for k, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "before", "links"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, held, n = vocabulary.places(), [], 0
         for batch in batches:
             for text in batch["text"]:
-                units = np.append(head.units(tokens(text.as_py()), places)[1], UNITS - 1)
-                np.add.at(total, np.append(UNITS - 1, units[:-1]) * UNITS + units, 1)
+                units = np.append(vocabulary.units(tokens(text.as_py()), places)[1], ANCHORS - 1)
+                held.append(np.append(ANCHORS - 1, units[:-1]) * size + units)
+                n += len(units)
+                if n >= LINKED_TOKENS:
+                    yield packed(held)
+                    held, n = [], 0
+        if held:
+            yield packed(held)
+
+    return texts.select("text").mapInArrow(link, "bucket int, before boolean, links binary").repartition("bucket")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
+    for batch in batches:
+        for bucket, before, links in zip(*batch.columns):
+            yield bucket.as_py(), before.as_py(), np.frombuffer(links.as_buffer(), np.uint32).reshape(3, -1)
+
+
+def count_pairs(links: DataFrame, of: np.ndarray, groups: int) -> np.ndarray:
+    """How often each group of units follows each other one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(groups * groups, np.int64)
+        for _, before, (unit, other, n) in unpacked(batches):
+            if before:  # links between two clustered words are also among those after a unit
+                kept = other < ANCHORS
+                unit, other, n = other[kept], unit[kept], n[kept]
+            np.add.at(total, of[unit].astype(np.int64) * groups + of[other], n.astype(np.int64))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
 
-    pairs = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    table = pairs.toArrow()  # at most UNITS * UNITS rows
-    out = np.zeros(UNITS * UNITS)
+    table = links.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(groups * groups)  # the table has at most as many rows
     out[np.array(table["pair"], dtype=np.int64)] = table["n"]
-    return out.reshape(UNITS, UNITS)
+    return out.reshape(groups, groups)
 
 
 def xlogx(x: np.ndarray) -> np.ndarray:
@@ -168,47 +265,94 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return of
 
 
+def likelihood(table: np.ndarray) -> float:
+    """The part of the log likelihood that depends on the classes, from the counts of their pairs."""
+    return float(xlogx(table).sum() - xlogx(table.sum(axis=0)).sum() - xlogx(table.sum(axis=1)).sum())
+
+
+def best_classes(links: DataFrame, of: np.ndarray, table: np.ndarray, buckets: int) -> np.ndarray:
+    """The classes after each clustered word has moved to where its neighbours are most likely."""
+    size, classes = len(of), len(table)
+    smooth = table + SMOOTHING
+    change = np.log(smooth) - np.log(smooth.sum(axis=1, keepdims=True)) - np.log(smooth.sum(axis=0))
+    fit = np.vstack([change.T, change])[:, :-1]  # of neighbours after and before a word; END keeps its class
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        around: dict[int, np.ndarray] = {}
+        for bucket, before, (unit, other, n) in unpacked(batches):
+            if bucket not in around:
+                around[bucket] = np.zeros((size // buckets + 1) * 2 * classes, np.float32)
+            cell = (unit // buckets).astype(np.int64) * 2 * classes + before * classes + of[other]
+            np.add.at(around[bucket], cell, n.astype(np.float32))
+        for bucket, sums in around.items():
+            sums = sums.reshape(-1, 2 * classes)
+            units = np.arange(len(sums)) * buckets + bucket
+            moved = np.flatnonzero((units >= ANCHORS) & sums.any(axis=1))
+            best = np.argmax(sums[moved] @ fit, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(units[moved]), pa.array(best)], ["unit", "class"])
+
+    found = links.mapInArrow(move, "unit long, class long").toArrow()
+    out = of.copy()
+    out[np.array(found["unit"], dtype=np.int64)] = np.array(found["class"], dtype=np.int64)
+    return out
+
+
+def cluster(links: DataFrame, vocabulary: Vocabulary, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class follows each other one."""
+    of = exchange(count_pairs(links, vocabulary.start, ANCHORS))[vocabulary.start].astype(np.uint8)
+    table = count_pairs(links, of, CLASSES + 1)
+    for _ in range(SWEEPS):
+        moved = best_classes(links, of, table, buckets)
+        after = count_pairs(links, moved, CLASSES + 1)
+        gain = likelihood(after) - likelihood(table)
+        if gain > 0:
+            of, table = moved, after
+        if gain <= LEAST_GAIN * table.sum():
+            break
+    return of, table
+
+
 @dataclass
 class ClassModel:
     """Everything that scoring needs besides the counts of rare words.
 
-    ``step[a, b]`` is the log10 probability of unit b's class after unit a's,
-    over the smoothed number of words in the class of b.
+    ``of`` is the class of each unit. ``step[a, b]`` is the log10 probability of
+    class b after class a, over the smoothed number of words in b.
     """
 
-    head: Head
+    vocabulary: Vocabulary
+    of: np.ndarray
     step: np.ndarray
 
     def score(self, text: str | None, places: dict[bytes, int]) -> tuple[int, float, float, int, Counter[bytes]]:
-        """Tokens, class part, log10 counts and number of head words, and the rare words."""
+        """Tokens, class part, log10 counts and number of frequent words, and the rare words."""
         words = [*tokens(text), END]
-        at, units = self.head.units(words, places)
-        known = at[at >= 0]
+        at, units = self.vocabulary.units(words, places)
+        known, classes = at[at >= 0], self.of[units]
         rare = Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
-        steps = float(self.step[np.append(UNITS - 1, units[:-1]), units].sum())
-        return len(words), steps, float(np.log10(self.head.counts[known] + SMOOTHING).sum()), len(known), rare
+        steps = float(self.step[np.append(self.of[ANCHORS - 1], classes[:-1]), classes].sum())
+        return len(words), steps, float(np.log10(self.vocabulary.counts[known] + SMOOTHING).sum()), len(known), rare
 
 
-def fit_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Train on texts and their word counts."""
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
-    head = Head(top["word"].to_pylist(), np.array(top["n"], dtype=np.float64))
-    pairs = count_pairs(texts, head)
-    of = exchange(pairs)
-    frequent = {w: head.unit_of(w, i) for i, w in enumerate(head.words[:FREQUENT])} | {END: UNITS - 1}
+def fit_classes(texts: DataFrame, counts: DataFrame, n_tokens: int) -> ClassModel:
+    """Train on texts, their word counts and the sum of these."""
+    vocabulary = read_vocabulary(counts)
+    buckets = n_tokens // LINKED_TOKENS + 1
+    of, table = cluster(link_units(texts, vocabulary, buckets).checkpoint(), vocabulary, buckets)
 
     @F.arrow_udf("long")
-    def unit(words: pa.Array) -> pa.Array:
-        return pa.array([frequent[w] if w in frequent else ending_unit(w) for w in words.to_pylist()], pa.int64())
-
-    distinct = np.zeros(UNITS)
-    for row in counts.groupBy(unit("word").alias("unit")).count().collect():  # at most UNITS rows
-        distinct[row["unit"]] = row["count"]
-    member = np.eye(CLASSES + 1)[of]
-    table = member.T @ pairs @ member + SMOOTHING
+    def class_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        places = vocabulary.places()
+        for words in batches:
+            yield pa.array(of[vocabulary.units(words.to_pylist(), places)[1]], pa.int64())
+
+    distinct = np.zeros(CLASSES + 1)
+    for row in counts.select(class_of("word").alias("class")).groupBy("class").count().collect():  # a row a class
+        distinct[row["class"]] = row["count"]
+    words = table.sum(axis=0) + SMOOTHING * (distinct + 1)
+    table = table + SMOOTHING
     change = np.log10(table / table.sum(axis=1, keepdims=True))
-    words = (member.T @ pairs.sum(axis=0)) + SMOOTHING * (member.T @ distinct + 1)
-    return ClassModel(head, (change - np.log10(words))[np.ix_(of, of)])
+    return ClassModel(vocabulary, of, change - np.log10(words))
 
 
 def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
@@ -223,11 +367,11 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     training = documents.where(learn)
     counts = count_words(training).where("n > 0").checkpoint()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    model = fit_classes(training, counts)
+    model = fit_classes(training, counts, totals.tokens)
 
     @F.arrow_udf("struct<tokens:long,steps:double,logs:double,known:long,rare:array<struct<word:binary,n:long>>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        places = model.head.places()
+        places = model.vocabulary.places()
         kinds = (pa.int64(), pa.float64(), pa.float64(), pa.int64())
         for batch in batches:
             *numbers, rare = zip(*(model.score(t.as_py(), places) for t in batch))
