@@ -58,6 +58,12 @@ def test_one_document_of_each_group_stays(documents, varied):
     assert kept.columns == documents([]).columns
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(documents):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (2, "only here"), (3, None), (None, "only here")]
+    kept = near.first_of_groups(documents(rows)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, "a b c d e f"), (2, "only here"), (3, "")]
+
+
 def test_odd_rows(documents):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other text"), (None, "a b c d e f")]
     assert {r.doc_id for r in near.near_duplicates(documents(rows)).collect()} == {1}

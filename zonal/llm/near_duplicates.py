@@ -198,9 +198,24 @@ def near_duplicates(documents: DataFrame, ngram: int = NGRAM_WORDS, similarity:
 
 
 def first_of_groups(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest doc_id stays."""
-    others = near_duplicates(documents).where("doc_id <> group_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """The documents without near copies: of each group one row with the smallest doc_id stays.
+
+    Rows are told apart by doc_id and text, so texts that share a doc_id are
+    judged one by one, and rows equal in both count as one.
+    """
+    keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("key"))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "document.text"))
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "key")  # rows without an id come last
+    ids = keyed.select("key", order.alias("place"))
+    first = (
+        groups.select(F.col("doc_id").alias("key"), "group_id")
+        .distinct()
+        .join(ids, "key")
+        .groupBy("group_id")
+        .agg(F.min("place").alias("place"))
+        .select("place.key")
+    )
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
