@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from zonal.sources.deliveries import CsvDelivery, read_delivery, read_zone_features
+from zonal.sources.readers import read_csv
 from zonal.sources.writers import read_committed, write_committed
 
 SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("rooms", T.IntegerType())])
@@ -61,3 +62,10 @@ def test_wrong_geometry_and_repeated_ids_fail(spark, tmp_path):
     square = {"type": "Polygon", "coordinates": SQUARE}
     with pytest.raises(Exception, match="repeated zone_id 4"):
         read_zone_features(spark, features(tmp_path, square, square, ids=[4, 4]), "id", "name").collect()
+
+
+def test_written_tables_keep_null_and_empty_text(spark, tmp_path):
+    rows = [("", 1), (None, 2), (" a ", None), ('say "x",\nthen\\N', 4)]
+    table = spark.createDataFrame(rows, "name string, n int")
+    path = write_committed(table, str(tmp_path / "out"), "csv")
+    assert {tuple(r) for r in read_csv(spark, path, table.schema).collect()} == {*rows}

@@ -6,6 +6,7 @@ import pytest
 
 from zonal.plans import crime_queries as crime
 from zonal.plans import listing_queries as listing
+from zonal.plans.study import Study
 
 
 @pytest.fixture
@@ -45,3 +46,10 @@ def test_flagging_does_not_shuffle_listings_by_room_type(spark, small, plan):
 def test_no_python_evaluation_in_listing_plans(spark, small, plan):
     for df in (listing.summarize_listings(spark, small), listing.price_change_events(spark, small)):
         assert not re.search("PythonUDF|EvalPython|InArrow|InPandas", plan(df))
+
+
+def test_reports_and_offers_are_not_shuffled_by_name(spark, small, plan):
+    study = Study(spark, small)
+    for df in (study.report_colonias, study.offers_resolved("venta")):
+        assert "BroadcastHashJoin" in plan(df)
+        assert not re.search(r"Exchange hashpartitioning\([^)]*(text_alcaldia|colonia#\d+, \d|colonia_raw#\d+, \d)", plan(df))

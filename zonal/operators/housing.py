@@ -78,11 +78,3 @@ def housing_repost_groups(offers: DataFrame) -> DataFrame:
             "last_published",
         )
     )
-
-
-def average_cost(homes: DataFrame, by: str, value: str = "price") -> DataFrame:
-    """Count and mean of a money column per zone (sum as decimal, then divide)."""
-    return homes.filter(F.col(by).isNotNull()).groupBy(by).agg(
-        F.count(F.lit(1)).alias("n_homes"),
-        (F.sum(value).cast("double") / F.count(F.lit(1))).alias("avg_cost"),
-    )

@@ -19,6 +19,12 @@ def exact_median(c: Column | str) -> Column:
     return F.percentile(c.cast("double"), 0.5)
 
 
+def sorted_median(values: str) -> Column:
+    """Median of a sorted array; the mean of the two middle values for an even count, null if empty."""
+    n = F.size(values)
+    return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
+
+
 def exact_quantile(c: Column | str, p: float) -> Column:
     """Quantile by linear interpolation between order statistics at ``p*(n-1)``."""
     c = F.col(c) if isinstance(c, str) else c

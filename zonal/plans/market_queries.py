@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.operators.joins import small
+from zonal.operators.nearest import nearest_of_kind
 from zonal.operators.spatial import zone_adjacency
+from zonal.operators.stats import sorted_median
 from zonal.plans.listing_queries import listing_hosts, priced_snapshots
 from zonal.plans.model_queries import residual_by_colonia
 from zonal.plans.publish import output_root, publish
@@ -173,3 +175,28 @@ def zone_report_refresh(spark: SparkSession, folder: str, since: str = "2024-12-
     before = last.select("colonia_id", *[F.col(c).alias(f"{c}_before") for c in REPORT_VALUES])
     columns = [name for c in REPORT_VALUES for name in (c, f"{c}_before")]
     return new.select("colonia_id", *REPORT_VALUES).join(before, "colonia_id", "left").select("colonia_id", *columns)
+
+
+def comparable_price(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each current listing's nightly price against the median of its ``k`` nearest comparable ones.
+
+    Comparable listings have the same lodging type and number of rooms.
+    ``radius_m`` tells how far the comparison had to reach.
+    """
+    s = Study(spark, folder)
+    rows = s.current.select(
+        F.col("listing_id").alias("id"),
+        F.struct("room_type", "rooms").alias("kind"),
+        "lon",
+        "lat",
+        F.col("price").cast("double").alias("value"),
+    )
+    found = nearest_of_kind(rows, k)
+    return found.withColumn("prices", F.sort_array(F.transform("nearest", lambda o: o["value"]))).select(
+        F.col("id").alias("listing_id"),
+        F.col("value").alias("price"),
+        F.size("prices").alias("n_comparable"),
+        sorted_median("prices").alias("median_price"),
+        (F.col("value") / sorted_median("prices")).alias("price_ratio"),
+        F.try_element_at("nearest", F.lit(-1))["distance"].alias("radius_m"),
+    )

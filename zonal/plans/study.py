@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.text import name_key
@@ -26,7 +26,7 @@ from zonal.operators.crime import (
     severity_weight,
     unique_key_lookup,
 )
-from zonal.operators.housing import average_cost, housing_offer_ingest
+from zonal.operators.housing import housing_offer_ingest
 from zonal.operators.listings import (
     clean_listings,
     fail_on_duplicate_key,
@@ -148,19 +148,35 @@ class Study:
     def offer_names(self) -> DataFrame:
         return self.resolve(self.offers.select("alcaldia_id", "colonia_raw"), "alcaldia_id", "colonia_raw")
 
+    @cached_property
+    def offer_places(self) -> DataFrame:
+        """The colonia of every spelling in offers that matches one; broadcast unless there are very many."""
+        names = self.offer_names.filter(F.col("match_status").isin(*PLACED))
+        return small(self.stored(names.select("alcaldia_id", "colonia_raw", "colonia_id")))
+
     def offers_resolved(self, operation: str) -> DataFrame:
         """Clean offers of one operation placed in a colonia by exact or fuzzy name."""
-        names = self.offer_names.filter(F.col("match_status").isin(*PLACED)).select(
-            "alcaldia_id", "colonia_raw", "colonia_id"
+        offers = self.offers_clean.filter(F.col("operation") == operation)
+        return offers.join(self.offer_places, ["alcaldia_id", "colonia_raw"])
+
+    def average_cost_by(self, *period: Column) -> DataFrame:
+        """``n_homes, avg_cost`` of homes for sale per colonia, and per period if given.
+
+        Offers are added up per spelling first, so a common spelling is one row in the join.
+        """
+        keys = [c.alias(f"period{i}") for i, c in enumerate(period)]
+        names = self.offers_clean.filter(F.col("operation") == "venta").groupBy("alcaldia_id", "colonia_raw", *keys).agg(
+            F.sum("price").alias("total"), F.count(F.lit(1)).alias("n")
         )
-        return self.offers_clean.filter(F.col("operation") == operation).join(
-            names, ["alcaldia_id", "colonia_raw"]
+        placed = names.join(self.offer_places, ["alcaldia_id", "colonia_raw"])
+        return placed.groupBy("colonia_id", *[f"period{i}" for i in range(len(period))]).agg(
+            F.sum("n").alias("n_homes"), (F.sum("total").cast("double") / F.sum("n")).alias("avg_cost")
         )
 
     @cached_property
     def housing_cost(self) -> DataFrame:
         """``colonia_id, n_homes, avg_cost`` for every colonia (checkpointed zone table)."""
-        avg = average_cost(self.offers_resolved("venta"), "colonia_id")
+        avg = self.average_cost_by()
         table = (
             self.colonias.select("colonia_id")
             .join(avg, "colonia_id", "left")
@@ -219,7 +235,8 @@ class Study:
             F.col("colonia_raw").alias("colonia"),
             F.col("colonia_id").alias("name_colonia"),
         )
-        out = keyed.join(names, ["text_alcaldia", "colonia"], "left")
+        # Reports crowd in a few colonias or name none, so they are not shuffled by name.
+        out = keyed.join(small(self.stored(names)), ["text_alcaldia", "colonia"], "left")
         return out.withColumn("colonia_id", F.coalesce("point_colonia", "name_colonia"))
 
     def reports_in(self, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from zonal.sources.schemas import TABLES
+from zonal.sources.writers import CSV_TEXT
 
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
@@ -36,17 +37,8 @@ def read_table(
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV with a header, quoted fields spanning lines and doubled quotes."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    """CSV with a header, quoted fields spanning lines and doubled quotes; null is written as \\N."""
+    return spark.read.schema(schema).options(header=True, multiLine=True, encoding="UTF-8", **CSV_TEXT).csv(path)
 
 
 def read_tables(spark: SparkSession, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
