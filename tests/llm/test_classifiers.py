@@ -54,3 +54,13 @@ def test_without_labels_or_rows(spark, documents):
 def test_labels_of_one_kind(spark, documents):
     docs, labels = tables(spark, documents, [(i, f"text {i}", 1, 0) for i in range(20)])
     assert quality.keep_good(docs, labels).count() == 20
+
+
+def test_training_reads_long_texts_to_their_end(spark, documents):
+    # Made up: the first 30,000 characters tell nothing about the labels.
+    rows = [(i, "ko ri ten lu " * 2400 + text, good, toxic) for i, text, good, toxic in labelled(160, 4)]
+    docs, labels = tables(spark, documents, rows)
+    links = toxicity.fit_chain(*toxicity.labelled_texts(docs, labels, toxicity.CHAIN))
+    assert any(p.startswith("grob") for p in links[1].wanted)
+    model = quality.fit_quality(docs, labels)
+    assert b"###" in model.dictionaries[0] and b"###" not in model.dictionaries[1]

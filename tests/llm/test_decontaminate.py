@@ -54,3 +54,11 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(documents([]), none).count() == 0
     assert find_passages(documents([(1, "a b")]), none).first().n_hit == 0
+
+
+def test_capitals_whose_small_letter_depends_on_its_place(documents):
+    texts = [(1, "ΟΔΟΣ'Α x"), (2, "ΟΔΟΣ x"), (3, "οδος x"), (4, "ΟΔΟΣΑ x")]
+    items = [(1, "ΟΔΟΣ")]
+    found = find_passages(documents(texts), documents(items).selectExpr("doc_id item_id", "text")).collect()
+    assert {r.document.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == {i: by_hand(t, items) for i, t in texts}
+    assert {r.document.doc_id for r in found if r.n_hit == 1} == {1, 2}

@@ -1,9 +1,22 @@
 """The addresses, numbers and cards below are made up for the tests."""
 
+import itertools
 import random
 import re
 
-from zonal.llm.personal_data import KINDS, fit_field, find_spans, pattern_spans, personal_spans, redact, redacted_text
+import numpy as np
+
+from zonal.llm.personal_data import (
+    KINDS,
+    build_graph,
+    find_spans,
+    fit_field,
+    pattern_spans,
+    personal_spans,
+    redact,
+    redacted_text,
+    trained_field,
+)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,3 +84,32 @@ def test_columns(documents):
         assert (r.out is None) == (r.text is None) and not pattern_spans(r.out or "")
     empty = documents([])
     assert empty.select(personal_spans(empty)).count() == 0
+
+
+def test_a_number_repeated_without_its_country_code(documents):
+    field = fit_field(training_texts())
+    text = "call +15558675309 today or 555-867-5309 later"
+    assert [text[s.start : s.end] for s in find_spans(field, [text])[0]] == ["+15558675309", "555-867-5309"]
+
+
+def test_labels_equal_full_enumeration():
+    field = fit_field(training_texts())
+    text = "+15558675309 555-867-5309 12 and 4111111111111111"
+    graph = build_graph([text])
+    single = np.stack([np.log(m.predict(graph.forms) + 1e-9) for m in field.forms], axis=1)
+
+    def weight(labels):
+        alone = sum(single[i, k] for i, k in enumerate(labels))
+        pairs = [(field.beside, graph.beside), (field.alike, graph.alike)]
+        return np.exp(alone + sum(table[labels[a], labels[b]] for table, found in pairs for a, b in found))
+
+    belief = np.zeros_like(single)
+    for labels in itertools.product(range(single.shape[1]), repeat=len(single)):
+        belief[range(len(single)), labels] += weight(labels)
+    assert field.label(graph).tolist() == belief.argmax(axis=1).tolist()
+
+
+def test_training_reads_long_texts_to_their_end(documents):
+    long = documents([(i, "word " * 6000 + t) for i, t in enumerate(training_texts()[:60])])
+    short = fit_field(training_texts()[:60])
+    assert np.allclose(trained_field(long).beside, short.beside) and np.allclose(trained_field(long).forms[4].weights, short.forms[4].weights)

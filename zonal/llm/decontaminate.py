@@ -33,9 +33,14 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def folded(text: Column) -> Column:
+    """Lower case for join keys; a capital sigma gives the same letter wherever it stands."""
+    return F.translate(F.lower(text), "ς", "σ")
+
+
 def word_key(word: Column) -> Column:
     """A join key that is equal for words equal up to case."""
-    return F.xxhash64(F.lower(word))
+    return F.xxhash64(folded(word))
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
@@ -55,7 +60,7 @@ def rarest_words(documents: DataFrame, windows: DataFrame) -> DataFrame:
     placed = windows.select("*", F.posexplode("window").alias("offset", "word")).withColumn("key", word_key(F.col("word")))
     wanted = small(placed.select("key").distinct())
     found = (
-        documents.select(F.explode_outer(words(F.lower("text"))).alias("word"))
+        documents.select(F.explode_outer(words(folded(F.col("text")))).alias("word"))
         .select(F.xxhash64("word").alias("key"))
         .join(wanted, "key")
         .groupBy("key")
@@ -84,7 +89,7 @@ def find_passages(documents: DataFrame, items: DataFrame, window_words: int = WI
     rarest = small(rarest_words(documents, item_windows(items, window_words)).checkpoint())
     start = F.col("pos") - F.col("offset")
     candidates = (
-        documents.select("doc_id", F.posexplode_outer(words(F.lower("text"))).alias("pos", "word"))
+        documents.select("doc_id", F.posexplode_outer(words(folded(F.col("text")))).alias("pos", "word"))
         .select("doc_id", "pos", F.xxhash64("word").alias("key"))
         .join(rarest, "key")
         .where(start >= 0)

@@ -5,7 +5,7 @@ They miss data in unusual forms: two card numbers in a row, a phone number
 repeated without its country code. The random field labels every token that
 holds a digit or an ``@`` (all others cannot be such data): its potentials
 join a token's form, its direct neighbours, and earlier and later tokens of the
-same document with the same digits. Loopy message passing lets evidence from
+same document with the same last digits. Loopy message passing lets evidence from
 one mention reach the others, so they get the same label. The field is trained
 piece by piece on the patterns' own matches in a sample of the documents.
 """
@@ -26,8 +26,9 @@ from zonal.llm.linear import LogisticModel, fit_logistic
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_TEXTS = 4000
-SAMPLE_CHARACTERS = 20_000
 ROUNDS = 12  # of message passing
+BESIDE_AGREE, ALIKE_AGREE = 4, 200  # pairs taken to have equal labels before training
+SAME_DIGITS = 7  # last digits that make numbers similar, such as one with and one without its country code
 
 MAIL_CHARACTER = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -131,7 +132,7 @@ class Graph:
     spans: list[tuple[int, int]]
     forms: np.ndarray
     beside: np.ndarray  # pairs of tokens with only white space between them
-    alike: np.ndarray  # pairs of successive tokens of a text with the same digits
+    alike: np.ndarray  # pairs of successive tokens of a text with the same address or last digits
 
 
 def build_graph(texts: Sequence[str]) -> Graph:
@@ -143,7 +144,7 @@ def build_graph(texts: Sequence[str]) -> Graph:
             if node and owner[-1] == i and start - spans[-1][1] <= 2 and text[spans[-1][1] : start].isspace():
                 beside.append((node - 1, node))
             digits = NOT_DIGITS.sub("", token)
-            key = token.strip(".,;:!?\"'()<>") if "@" in token else digits
+            key = token.strip(".,;:!?\"'()<>") if "@" in token else digits[-SAME_DIGITS:]
             if len(key) >= 3:
                 if key in last:
                     alike.append((last[key], node))
@@ -171,11 +172,14 @@ def token_labels(graph: Graph, found: Sequence[Sequence[Span]]) -> np.ndarray:
     return labels
 
 
-def pair_potential(labels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """How much likelier two labels are together than apart (log, symmetric, smoothed)."""
+def pair_potential(pairs: np.ndarray, agreement: int) -> np.ndarray:
+    """How much likelier two labels are together than apart (log, symmetric), from pairs of labels.
+
+    ``agreement`` is the number of pairs of each kind that are taken to agree beforehand.
+    """
     n = len(KINDS) + 1
-    joint = np.full((n, n), 0.5) + 4 * np.eye(n)
-    np.add.at(joint, (labels[pairs[:, 0]], labels[pairs[:, 1]]), 1)
+    joint = np.full((n, n), 0.5) + agreement * np.eye(n)
+    np.add.at(joint, (pairs[:, 0], pairs[:, 1]), 1)
     joint = (joint + joint.T) / (joint.sum() * 2)
     share = joint.sum(axis=1)
     return np.log(joint / np.outer(share, share))
@@ -214,12 +218,30 @@ class SkipChainField:
         return belief.argmax(axis=1)
 
 
-def fit_field(texts: Sequence[str]) -> SkipChainField:
+EVIDENCE = "struct<forms:array<int>,labels:array<int>,beside:array<int>,alike:array<int>>"
+
+
+def evidence(text: str) -> dict[str, list[int]]:
+    """What training needs of a text: its tokens' forms (as bits) and labels, and the labels of linked tokens."""
+    graph = build_graph([text])
+    labels = token_labels(graph, [pattern_spans(text)])
+    bits = graph.forms.astype(np.int64) @ (1 << np.arange(graph.forms.shape[1]))
+    linked = {"beside": labels[graph.beside].ravel().tolist(), "alike": labels[graph.alike].ravel().tolist()}
+    return {"forms": bits.tolist(), "labels": labels.tolist()} | linked
+
+
+def fit_evidence(found: Sequence[dict[str, list[int]]]) -> SkipChainField:
     """Train each kind of potential on the patterns' matches in these texts."""
-    graph = build_graph(texts)
-    labels = token_labels(graph, [pattern_spans(t) for t in texts])
-    forms = tuple(fit_logistic(graph.forms, (labels == k).astype(float)) for k in range(len(KINDS) + 1))
-    return SkipChainField(forms, pair_potential(labels, graph.beside), pair_potential(labels, graph.alike))
+    bits, labels, beside, alike = (
+        np.array([v for e in found for v in e[name]], dtype=np.int64) for name in ("forms", "labels", "beside", "alike")
+    )
+    forms = (bits[:, None] >> np.arange(len(FORMS) + len(LENGTHS) + 1) & 1).astype(float)
+    models = tuple(fit_logistic(forms, (labels == k).astype(float)) for k in range(len(KINDS) + 1))
+    return SkipChainField(models, pair_potential(beside.reshape(-1, 2), BESIDE_AGREE), pair_potential(alike.reshape(-1, 2), ALIKE_AGREE))
+
+
+def fit_field(texts: Sequence[str]) -> SkipChainField:
+    return fit_evidence([evidence(t) for t in texts])
 
 
 def core(text: str, start: int, end: int, kind: str) -> tuple[int, int]:
@@ -281,13 +303,23 @@ def redact(text: str, spans: Sequence[Span]) -> str:
     return "".join(parts) + text[end:]
 
 
-def training_sample(documents: DataFrame) -> list[str]:
-    """The starts of at most SAMPLE_TEXTS texts, spread evenly by a hash of their ids."""
+def trained_field(documents: DataFrame) -> SkipChainField:
+    """The field trained on at most SAMPLE_TEXTS whole texts, spread evenly by a hash of their ids.
+
+    Tasks reduce each text to its evidence; only that reaches the driver.
+    """
+
+    @F.arrow_udf(EVIDENCE)
+    def reduced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct([(name, pa.list_(pa.int32())) for name in ("forms", "labels", "beside", "alike")])
+        for batch in batches:
+            yield pa.array([evidence(t) for t in batch.to_pylist()], kind)
+
     order = F.xxhash64("doc_id")
     ids = documents.select("doc_id").dropna().distinct().orderBy(order, "doc_id").limit(SAMPLE_TEXTS)
-    texts = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).dropna()
-    rows = texts.join(F.broadcast(ids), "doc_id").orderBy(order, "text").limit(SAMPLE_TEXTS)
-    return [r.text for r in rows.collect()]
+    texts = documents.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id")
+    rows = texts.select(order.alias("order"), F.xxhash64("text").alias("tie"), reduced("text").alias("found"))
+    return fit_evidence([r.found.asDict() for r in rows.orderBy("order", "tie").limit(SAMPLE_TEXTS).collect()])
 
 
 def personal_spans(documents: DataFrame) -> Column:
@@ -296,7 +328,7 @@ def personal_spans(documents: DataFrame) -> Column:
     Null and empty texts have none. Matches of the fixed patterns are always
     included; ``added`` marks those that only the random field found.
     """
-    field = fit_field(training_sample(documents))
+    field = trained_field(documents)
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,added:boolean>>")
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -310,7 +342,7 @@ def personal_spans(documents: DataFrame) -> Column:
 
 def redacted_text(documents: DataFrame) -> Column:
     """The text with personal data replaced by its kind in brackets; null stays null."""
-    field = fit_field(training_sample(documents))
+    field = trained_field(documents)
 
     @F.arrow_udf("string")
     def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

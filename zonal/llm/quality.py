@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.llm.linear import LogisticModel, fit_logistic
+from zonal.session import checkpoint_root
 
 DICTIONARY_BYTES = 110_000
 PIECE_BYTES = 1000
 LEVEL = 3
 SAMPLE_TEXTS = 3000  # labelled texts of each kind that training reads at most
-SAMPLE_CHARACTERS = 8000  # of each of these texts
+TRAINING_PIECES = 10_000  # of each kind, from all parts of these texts, that a dictionary is trained on at most
 KEEP_SCORE = 0.7
 
 
@@ -69,22 +70,8 @@ class QualityModel:
         return self.calibration.predict(compressed_sizes(texts, self.dictionaries))
 
 
-def fit_quality(texts: Sequence[str], labels: Sequence[int]) -> QualityModel:
-    """Fit on labelled texts (1 good, 0 bad): one half for the dictionaries, one for the calibration.
-
-    Without labels of both kinds every text gets the same score, the share of good ones.
-    """
-    data, good = [t.encode() for t in texts], np.array(labels, dtype=float)
-    seen = np.arange(len(data)) % 2 == 0
-    pick = lambda kind: [data[i] for i in np.flatnonzero(seen & (good == kind))]
-    dictionaries = (train_dictionary(pick(0)), train_dictionary(pick(1)))
-    held = np.flatnonzero(~seen)
-    sizes = compressed_sizes([data[i] for i in held], dictionaries) if len(held) else np.zeros((0, 5))
-    return QualityModel(dictionaries, fit_logistic(sizes, good[held]))
-
-
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str) -> list[tuple[str, int]]:
-    """At most SAMPLE_TEXTS texts of each label, spread evenly by a hash of their ids.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """At most SAMPLE_TEXTS whole texts of each label, spread evenly by a hash of their ids: doc_id, text, label.
 
     Rows without id, label or text are left out, and repeated ids count once.
     """
@@ -92,15 +79,32 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str) -> list
     order = F.xxhash64("doc_id")
     pick = lambda kind: known.where(F.col("label") == kind).orderBy(order, "doc_id").limit(SAMPLE_TEXTS)
     ids = F.broadcast(pick(0).union(pick(1)))  # at most twice SAMPLE_TEXTS rows
-    rows = (
-        documents.where(F.col("text").isNotNull())
-        .select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-        .join(ids, "doc_id")
-        .dropDuplicates(["doc_id"])
-        .orderBy(order, "doc_id")
-        .collect()
-    )
-    return [(r.text, r.label) for r in rows]
+    return documents.select("doc_id", "text").dropna().join(ids, "doc_id").dropDuplicates(["doc_id"])
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on labelled texts (1 good, 0 bad): one half for the dictionaries, one for the calibration.
+
+    The calibration measures whole texts where they are; only its five numbers
+    a text and the dictionaries' pieces reach the driver. Without labels of
+    both kinds every text gets the same score, the share of good ones.
+    """
+    checkpoint_root(documents.sparkSession)
+    sample = labelled_sample(documents, labels, "quality").checkpoint()
+    seen = F.xxhash64("doc_id", F.lit("dictionary")) % 2 == 0
+    pieces = sample.where(seen).select("label", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{2 * PIECE_BYTES}}}"), F.lit(0))).alias("piece"))
+    pick = lambda kind: pieces.where(F.col("label") == kind).orderBy(F.xxhash64("piece"), "piece").limit(TRAINING_PIECES).collect()
+    dictionaries = (train_dictionary([r.piece.encode() for r in pick(0)]), train_dictionary([r.piece.encode() for r in pick(1)]))
+
+    @F.arrow_udf("array<double>")
+    def sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = compressed_sizes([t.encode() for t in batch.to_pylist()], dictionaries)
+            yield pa.array(found.tolist(), pa.list_(pa.float64()))
+
+    held = sample.where(~seen).orderBy("doc_id").select("label", sizes("text").alias("sizes")).collect()
+    features = np.array([r.sizes for r in held]).reshape(-1, 5)
+    return QualityModel(dictionaries, fit_logistic(features, np.array([r.label for r in held], dtype=float)))
 
 
 def held_out() -> Column:
@@ -114,8 +118,7 @@ def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
     Learns from the ``quality`` labels outside the held-out quarter. Null counts
     as empty; empty texts are scored like any other.
     """
-    training = labelled_sample(documents, labels.where(~held_out()), "quality")
-    model = fit_quality([t for t, _ in training], [y for _, y in training])
+    model = fit_quality(documents, labels.where(~held_out()))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -27,7 +27,6 @@ CHAIN = ("low_quality", "toxic")
 FEATURES = 300
 FOLDS = 5
 SAMPLE_TEXTS = 2000  # labelled texts, with and without the last label each, that training reads at most
-SAMPLE_CHARACTERS = 20_000  # of each of these texts
 TOXIC_SCORE = 0.5
 CACHED_WORDS = 200_000
 
@@ -67,7 +66,7 @@ class HeldParts:
     def of(texts: Sequence[str]) -> HeldParts:
         ids: dict[str, int] = {}
         number = lambda token: [ids.setdefault(p, len(ids)) for p in parts(token)]
-        held = [np.array(list({i for t in set(x.lower().split()) for i in number(t)}), np.int32) for x in texts]
+        held = [np.array(list({i for t in dict.fromkeys(x.lower().split()) for i in number(t)}), np.int32) for x in texts]
         owner = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])
         return HeldParts(owner, np.concatenate([np.zeros(0, np.int32), *held]), len(texts), list(ids))
 
@@ -142,14 +141,20 @@ def predict_chain(links: Sequence[Link], known: KnownColumns, texts: Sequence[st
     return out
 
 
+def distinct_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each text as its distinct lower-case words, all that a model looks at."""
+    for batch in batches:
+        yield pa.array([" ".join(dict.fromkeys(t.lower().split())) for t in batch.to_pylist()], pa.string())
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, chain: Sequence[str]) -> tuple[list[str], np.ndarray]:
-    """A bounded sample of texts and their labels, spread evenly by a hash of their ids."""
+    """The distinct words of a bounded sample of texts, and their labels, spread evenly by a hash of their ids."""
     known = labels.select("doc_id", *chain).dropna().dropDuplicates(["doc_id"])
     order = F.xxhash64("doc_id")
     pick = lambda kind: known.where(F.col(chain[-1]) == kind).orderBy(order, "doc_id").limit(SAMPLE_TEXTS)
-    texts = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).dropna()
     ids = F.broadcast(pick(0).union(pick(1)))  # at most twice SAMPLE_TEXTS rows
-    rows = texts.join(ids, "doc_id").dropDuplicates(["doc_id"]).orderBy(order, "doc_id").collect()
+    found = documents.select("doc_id", "text").dropna().join(ids, "doc_id").withColumn("text", F.arrow_udf(distinct_words, "string")("text"))
+    rows = found.dropDuplicates(["doc_id"]).orderBy(order, "doc_id").collect()
     return [r.text for r in rows], np.array([[r[c] for c in chain] for r in rows], dtype=float).reshape(-1, len(chain))
 
 
