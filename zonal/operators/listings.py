@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonal.functions.geo import valid_point
 from zonal.functions.text import parse_price
 from zonal.operators.joins import small
+from zonal.operators.quantiles import exact_quantiles
 from zonal.session import checkpoint_root
 
 REASONS = ("bad_price", "bad_location", "bad_rooms")
@@ -160,19 +161,23 @@ def merge_listings(base: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def iqr_fences(
-    df: DataFrame, value: str, by: list[str], k: float = 1.5
+    df: DataFrame, value: str, by: list[str], k: float = 1.5, many_values: bool = False
 ) -> DataFrame:
     """Add ``q1``, ``q3`` and ``is_outlier`` against the group's IQR fences.
 
     Quantiles interpolate linearly between order statistics at p*(n-1)
     (Spark's exact ``percentile``). The per-group quantiles are stored,
     measured and, being few, broadcast, so no row is shuffled to a handful of
-    group keys (null keys form their own group).
+    group keys (null keys form their own group). Set ``many_values`` where
+    values hardly repeat, so that no group's values are held in memory.
     """
     v = F.col(value).cast("double")
     checkpoint_root(df.sparkSession)
     groups = [F.col(c).alias(f"__{c}") for c in by]
-    quantiles = df.groupBy(*groups).agg(F.percentile(v, 0.25).alias("q1"), F.percentile(v, 0.75).alias("q3"))
+    if many_values:
+        quantiles = exact_quantiles(df, by, v, {"q1": 0.25, "q3": 0.75}).select(*groups, "q1", "q3")
+    else:
+        quantiles = df.groupBy(*groups).agg(F.percentile(v, 0.25).alias("q1"), F.percentile(v, 0.75).alias("q3"))
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by]
     joined = df.join(small(quantiles.checkpoint()), same, "left").drop(*[f"__{c}" for c in by])
     iqr = F.col("q3") - F.col("q1")

@@ -25,12 +25,6 @@ def sorted_median(values: str) -> Column:
     return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
 
 
-def exact_quantile(c: Column | str, p: float) -> Column:
-    """Quantile by linear interpolation between order statistics at ``p*(n-1)``."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.percentile(c.cast("double"), p)
-
-
 def money_mean(c: Column | str) -> Column:
     """Mean of a money column: exact decimal sum, cast to double, over the count.
 

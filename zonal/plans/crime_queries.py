@@ -14,8 +14,9 @@ from zonal.functions.geo import haversine_m
 from zonal.functions.text import name_key, name_key_sql
 from zonal.operators.bayes import is_finite
 from zonal.operators.crime import blend_index, unique_key_lookup
+from zonal.operators.quantiles import exact_quantiles
 from zonal.operators.report import quantile_class
-from zonal.operators.stats import exact_quantile, share
+from zonal.operators.stats import share
 from zonal.plans.publish import output_root, publish
 from zonal.plans.shared_sql import (
     COLONIA_SEGMENTS_CTE,
@@ -203,17 +204,20 @@ def reporting_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrence-to-report delay per offence: median, 90th percentile, late and negative shares."""
     s = Study(spark, folder)
     lag = (F.unix_micros("reported_at") - F.unix_micros("occurred_at")) / F.lit(3.6e9)
-    rows = s.reports_latest("offence", "occurred_at", "reported_at").filter(F.col("occurred_at").isNotNull() & F.col("reported_at").isNotNull()).select(
+    known = F.col("occurred_at").isNotNull() & F.col("reported_at").isNotNull()
+    rows = s.reports_latest("offence", "occurred_at", "reported_at").filter(known).select(
         name_key("offence").alias("offence_key"), lag.alias("lag")
     )
+    rows = s.stored(rows)
     n = F.count(F.lit(1))
-    return rows.groupBy("offence_key").agg(
-        n.alias("n_reports"),
-        exact_quantile("lag", 0.5).alias("median_lag_hours"),
-        exact_quantile("lag", 0.9).alias("p90_lag_hours"),
+    shares = rows.groupBy(F.col("offence_key").alias("key")).agg(
         share(F.count(F.when(F.col("lag") > 720, 1)), n).alias("late_share"),
         share(F.count(F.when(F.col("lag") < 0, 1)), n).alias("negative_share"),
     )
+    lags = exact_quantiles(rows, ["offence_key"], F.col("lag"), {"median_lag_hours": 0.5, "p90_lag_hours": 0.9})
+    return lags.join(shares, F.col("offence_key").eqNullSafe(F.col("key"))).select(
+        "offence_key", F.col("n").alias("n_reports"), "median_lag_hours", "p90_lag_hours", "late_share", "negative_share"
+    )
 
 
 def bulletin_report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

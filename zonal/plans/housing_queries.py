@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonal.operators.housing import housing_repost_groups as repost_groups
 from zonal.operators.listings import iqr_fences
+from zonal.operators.quantiles import exact_quantiles
 from zonal.operators.names import normalize_zone_names as distinct_name_keys
 from zonal.functions.text import name_key_sql
 from zonal.operators.stats import exact_median, money_mean
@@ -66,7 +67,7 @@ def housing_price_outliers(spark: SparkSession, folder: str, k: float = 1.5) ->
     rows = Study(spark, folder).offers_clean.filter(
         (F.col("operation") == "venta") & (F.col("surface_m2") > 0)
     ).select("offer_id", "alcaldia_id", (F.col("price").cast("double") / F.col("surface_m2")).alias("value"))
-    return iqr_fences(rows, "value", ["alcaldia_id"], k).select(
+    return iqr_fences(rows, "value", ["alcaldia_id"], k, many_values=True).select(
         "offer_id", "alcaldia_id", "value", "q1", "q3", "is_outlier"
     )
 
@@ -79,10 +80,8 @@ def colonia_housing_cost(spark: SparkSession, folder: str) -> DataFrame:
 def housing_cost_per_m2(spark: SparkSession, folder: str) -> DataFrame:
     """Median sale price per square metre per colonia from resolved offers."""
     rows = Study(spark, folder).offers_resolved("venta").filter(F.col("surface_m2") > 0)
-    return rows.groupBy("colonia_id").agg(
-        F.count(F.lit(1)).alias("n_offers"),
-        exact_median(F.col("price").cast("double") / F.col("surface_m2")).alias("median_per_m2"),
-    )
+    per_m2 = F.col("price").cast("double") / F.col("surface_m2")
+    return exact_quantiles(rows, ["colonia_id"], per_m2, {"median_per_m2": 0.5}).withColumnRenamed("n", "n_offers")
 
 
 def rent_vs_nightly(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonal.functions.text import parse_price
 from zonal.operators.joins import small
+from zonal.operators.listings import scrape_snapshots
 from zonal.operators.nearest import nearest_of_kind
 from zonal.operators.spatial import zone_adjacency
 from zonal.operators.stats import sorted_median
@@ -200,3 +202,107 @@ def comparable_price(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
         (F.col("value") / sorted_median("prices")).alias("price_ratio"),
         F.try_element_at("nearest", F.lit(-1))["distance"].alias("radius_m"),
     )
+
+
+def offer_nightly_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly price level that was known in its alcaldia when each housing offer was published.
+
+    Only the latest scrape known then counts, with the rows that had arrived.
+    Rows and offers meet in order of time within one minute of one scrape and
+    alcaldia; sums of whole minutes do the rest, so no pairs are formed.
+    """
+    s = Study(spark, folder)
+    snapshots = scrape_snapshots(s.scraped, ["price_raw", "lon", "lat", "ingested_at"]).withColumn("price", parse_price("price_raw"))
+    placed = s.place_alcaldia(snapshots.filter(F.col("price") > 0)).filter(F.col("zone_id").isNotNull())
+    nightly = s.stored(placed.select("zone_id", "scrape_id", F.col("ingested_at").alias("at"), F.log(F.col("price").cast("double")).alias("log_price")))
+    arrivals = nightly.groupBy("zone_id", "scrape_id").agg(F.min("at").alias("first")).groupBy("zone_id").agg(
+        F.collect_list(F.struct("scrape_id", "first")).alias("arrivals")
+    )
+    known = F.filter("arrivals", lambda a: a["first"] <= F.col("published_at"))
+    offers = s.stored(
+        s.offers_clean.select("offer_id", "alcaldia_id", "operation", "published_at")
+        .join(small(s.stored(arrivals)), F.col("alcaldia_id") == F.col("zone_id"), "left")
+        .withColumn("scrape_id", F.array_max(F.transform(known, lambda a: a["scrape_id"])))
+        .drop("zone_id", "arrivals")
+    )
+    events = nightly.select("zone_id", "scrape_id", "at", F.lit(1).alias("n"), "log_price", F.lit(None).cast("long").alias("offer_id")).union(
+        offers.filter("scrape_id is not null").select("alcaldia_id", "scrape_id", "published_at", F.lit(0), F.lit(0.0), "offer_id")
+    ).withColumn("minute", F.date_trunc("minute", "at"))
+    keys = ["zone_id", "scrape_id", "minute"]
+    minutes = events.groupBy(*keys).agg(F.sum("n").alias("in_minute"), F.sum("log_price").alias("log_in_minute"))
+    earlier = Window.partitionBy("zone_id", "scrape_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = minutes.select(
+        *keys,
+        F.coalesce(F.sum("in_minute").over(earlier), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum("log_in_minute").over(earlier), F.lit(0.0)).alias("log_before"),
+    )
+    by_then = Window.partitionBy(*keys).orderBy("at")  # rows that arrive at the very time count
+    found = (
+        events.select(*keys, "offer_id", F.sum("n").over(by_then).alias("n"), F.sum("log_price").over(by_then).alias("log"))
+        .filter("offer_id is not null")
+        .join(before, keys)
+        .select("offer_id", (F.col("n") + F.col("n_before")).alias("n"), (F.col("log") + F.col("log_before")).alias("log"))
+    )
+    return offers.join(found, "offer_id", "left").select(
+        "offer_id",
+        "alcaldia_id",
+        "operation",
+        "published_at",
+        "scrape_id",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_known"),
+        F.exp(F.col("log") / F.col("n")).alias("price_level"),
+    )
+
+
+def listing_time_on_market(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each listing was offered without a gap, and the crimes in its colonia meanwhile.
+
+    A spell is a run of successive scrapes that all hold the listing; it ends
+    when the next scrape misses it. Spells start and end at scrapes, so crimes
+    are counted once per colonia between scrapes and then added up.
+    """
+    s = Study(spark, folder)
+    in_order = Window.orderBy("scrape_id")  # one row for each scrape
+    scrapes = s.stored(
+        s.scraped.groupBy("scrape_id")
+        .agg(F.min("scraped_at").alias("time"))
+        .select("scrape_id", "time", F.row_number().over(in_order).alias("number"), F.lead("time").over(in_order).alias("next_time"))
+    )
+    times = F.broadcast(scrapes.agg(F.collect_list("time").alias("times")))
+    passed = lambda at: F.size(F.filter("times", lambda t: t <= at))
+    seen = s.scraped.select("listing_id", "scrape_id").distinct().join(small(scrapes), "scrape_id")
+    run = F.col("number") - F.row_number().over(Window.partitionBy("listing_id").orderBy("number"))
+    spells = seen.withColumn("run", run).groupBy("listing_id", "run").agg(
+        F.min("scrape_id").alias("first_scrape_id"),
+        F.max("scrape_id").alias("last_scrape_id"),
+        F.count(F.lit(1)).cast("int").alias("n_scrapes"),
+        F.min_by("time", "number").alias("started_at"),
+        F.max_by("next_time", "number").alias("ended_at"),
+    )
+    crimes = (
+        s.reports_in()
+        .filter(F.col("colonia_id").isNotNull())
+        .select("colonia_id", "occurred_at")
+        .join(times)
+        .groupBy("colonia_id", passed(F.col("occurred_at")).alias("after"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("colonia_id")
+        .agg(F.collect_list(F.struct("after", "n")).alias("crimes"))
+    )
+    places = s.place_colonia(s.merged).select("listing_id", "colonia_id")
+    meanwhile = F.filter(
+        "crimes",
+        lambda c: (c["after"] >= passed(F.col("started_at"))) & (F.col("ended_at").isNull() | (c["after"] < passed(F.col("ended_at")))),
+    )
+    total = F.aggregate(F.coalesce(meanwhile, F.array()), F.lit(0).cast("long"), lambda n, c: n + c["n"])
+    return spells.join(places, "listing_id", "left").join(small(s.stored(crimes)), "colonia_id", "left").join(times).select(
+        "listing_id",
+        "first_scrape_id",
+        "last_scrape_id",
+        "n_scrapes",
+        "started_at",
+        "ended_at",
+        ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 86_400_000_000).alias("days"),
+        "colonia_id",
+        F.when(F.col("colonia_id").isNotNull(), total).alias("n_crimes"),
+    )

@@ -22,6 +22,7 @@ from zonal.operators.bayes import (
     Prior,
     fit,
     is_finite,
+    linear_form,
     predictive,
     solve,
     student_t_logpdf,
@@ -114,6 +115,33 @@ def price_model_job(spark: SparkSession, folder: str, prior: Prior = Prior()) ->
     return publish(posterior_table(s, prior), f"{root}/posterior")
 
 
+def robust_fit(rows: DataFrame, terms: list[str], prior: Prior = Prior(), nu: float = 4.0) -> Posterior:
+    """Fit with Student t errors of ``nu`` degrees of freedom instead of normal ones.
+
+    Rows far from the fit weigh less; fit and weights are repeated until no
+    coefficient moves by more than 1e-8. Each repetition is one aggregation.
+    """
+    columns, weight, last = ["y", *terms], F.lit(1.0), None
+    while True:
+        weighted = rows.select(*[(F.sqrt(weight) * F.col(c)).alias(c) for c in columns])
+        post = fit(weighted, terms, prior)
+        if last is not None and np.abs(post.mean - last).max() <= 1e-8:
+            return post
+        last = post.mean
+        error = F.col("y") - linear_form(post.mean, [F.col(t) for t in terms])
+        weight = (nu + 1) / (nu + error * error / (post.bn / post.an))
+
+
+def robust_price_model(spark: SparkSession, folder: str, prior: Prior = Prior()) -> DataFrame:
+    """The price model with heavy-tailed errors, over all placed listings, extreme prices included."""
+    s = Study(spark, folder)
+    rows = s.stored(design(s.enriched.filter(F.col("colonia_id").isNotNull()), PRICE_TERMS))
+    post = robust_fit(rows, PRICE_TERMS, prior)
+    scale = math.sqrt(post.bn / post.an)
+    found = [(t, float(m), float(sd), post.n, scale) for t, m, sd in zip(post.terms, post.mean, post.sd())]
+    return spark.createDataFrame(found, "term string, mean double, sd double, n long, scale double")
+
+
 def predictions(s: Study, post: Posterior) -> DataFrame:
     """Every enriched listing with predictive mean, sd and residual (null if inputs are incomplete)."""
     cols = term_columns()
