@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from zonal.llm import repeated_strings
 from zonal.llm.repeated_strings import LENGTH, first_holders, remove_repeats
 
 
@@ -58,3 +59,12 @@ def test_repeats_match_a_direct_search(documents):
 def test_empty_and_missing_ids(documents):
     assert remove_repeats(documents([])).count() == 0
     assert [r.n_removed for r in remove_repeats(documents([(None, "x" * 99), (1, "x" * 99)])).collect()] == [0, 0]
+
+
+def test_number_of_tasks_changes_nothing(documents, plain, monkeypatch):
+    rows = documents(plain)
+    result = lambda: sorted((r.doc_id, bytes(r.kept), r.n_spans) for r in repeated_strings.remove_repeats(rows).collect())
+    once = result()
+    monkeypatch.setattr(repeated_strings, "ANCHOR_TASK_BYTES", 30_000)
+    monkeypatch.setattr(repeated_strings, "SEARCH_TASK_BYTES", 20_000)
+    assert result() == once and any(spans for _, _, spans in once)

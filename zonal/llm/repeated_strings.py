@@ -122,8 +122,17 @@ def first_holders(pieces: Sequence[bytes], holders: np.ndarray, length: int = LE
     return [found[end - size : end - length] for end, size in zip(ends, sizes)]
 
 
+def shortened(hashes: np.ndarray, tasks: int) -> np.ndarray:
+    """Anchor hashes cut to 32 bits for each task; what two texts then share by chance is found out later."""
+    return hashes % np.uint64(tasks << 32)
+
+
 def shared_anchors(texts: DataFrame, tasks: int) -> DataFrame:
-    """(text_key, anchor) for anchors in texts with different keys, from (text_key, text)."""
+    """(text_key, anchor) for anchors in texts with different keys, from (text_key, text).
+
+    Anchors are ``shortened``. A task gets them text by text, in order, with
+    each text's key and number of anchors once.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,17 +145,24 @@ def shared_anchors(texts: DataFrame, tasks: int) -> DataFrame:
                 found.append(hashes[new])
                 owners.append(keys[first + owner[new]])
                 first += len(block)
-            hashes, owner = np.concatenate(found), np.concatenate(owners)
+            hashes, owner = shortened(np.concatenate(found), tasks), np.concatenate(owners)
             task = (hashes % np.uint64(tasks)).astype(np.int64)
-            order = np.argsort(task, kind="stable")
-            cuts = np.searchsorted(task[order], np.arange(tasks + 1))
-            rows = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-            packed = [pa.array([values[r].tobytes() for r in rows], pa.binary()) for values in (hashes, owner)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(tasks)), *packed], ["task", "anchors", "keys"])
+            order = np.lexsort((hashes, owner, task))
+            task, short, owner = task[order], (hashes[order] // np.uint64(tasks)).astype(np.uint32), owner[order]
+            texts = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (task[1:] != task[:-1]))[: len(owner)])
+            sizes = np.diff(np.append(texts, len(owner))).astype(np.uint32)
+            cuts, runs = np.searchsorted(task, np.arange(tasks + 1)), np.searchsorted(task[texts], np.arange(tasks + 1))
+            packed = [
+                pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+                for values, at in ((short, cuts), (owner[texts], runs), (sizes, runs))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(tasks)), *packed], ["task", "anchors", "keys", "sizes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(table["anchors"].to_pylist()), np.int64)
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
+        unpacked = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        task = np.uint64(table["task"][0].as_py())
+        hashes = (unpacked("anchors", np.uint32).astype(np.uint64) * np.uint64(tasks) + task).view(np.int64)
+        keys = np.repeat(unpacked("keys", np.int64), unpacked("sizes", np.uint32))
         order = np.lexsort((keys, hashes))
         hashes, keys = hashes[order], keys[order]
         new = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))[: len(hashes)]
@@ -156,11 +172,11 @@ def shared_anchors(texts: DataFrame, tasks: int) -> DataFrame:
         shared = np.repeat(keys[groups] != keys[ends - 1], ends - groups)
         return pa.table({"text_key": keys[shared], "anchor": hashes[shared]})
 
-    packed = texts.select("text_key", "text").mapInArrow(pack, "task long, anchors binary, keys binary")
+    packed = texts.select("text_key", "text").mapInArrow(pack, "task long, anchors binary, keys binary, sizes binary")
     return packed.groupBy("task").applyInArrow(compare, "text_key long, anchor long")
 
 
-def anchored_pieces(texts: DataFrame, distinct: bool) -> DataFrame:
+def anchored_pieces(texts: DataFrame, tasks: int, distinct: bool) -> DataFrame:
     """The strings around each wanted anchor of each text, from (doc_id, text_key, text, wanted).
 
     Either every one with its place, or each once a batch with the smallest
@@ -172,8 +188,8 @@ def anchored_pieces(texts: DataFrame, distinct: bool) -> DataFrame:
             first, seen = 0, {}
             for block in blocks(batch["text"]):
                 hashes, owner, start, count = anchors(block)
+                own = np.split(shortened(hashes, tasks).view(np.int64), np.searchsorted(owner, np.arange(1, len(block))))
                 hashes = hashes.view(np.int64)
-                own = np.split(hashes, np.searchsorted(owner, np.arange(1, len(block))))
                 wanted = batch["wanted"][first : first + len(block)]
                 keep = np.flatnonzero(np.concatenate([np.isin(h, w.values) for h, w in zip(own, wanted)]))
                 runs = zip(owner[keep].tolist(), start[keep].tolist(), count[keep].tolist())
@@ -260,16 +276,17 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     known = keyed.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     firsts = known.groupBy("text_key").agg(F.min("doc_id").alias("first_doc")).checkpoint()
-    shared = shared_anchors(known, 1 + size // ANCHOR_TASK_BYTES)
+    tasks = 1 + size // ANCHOR_TASK_BYTES
+    shared = shared_anchors(known, tasks)
     wanted = firsts.join(shared.groupBy("text_key").agg(F.collect_list("anchor").alias("wanted")), "text_key").checkpoint()
     # The texts are shuffled by key once, for all the joins below. Spark reuses that shuffle only where nothing is
     # pushed below it; coalesce keeps the condition above.
     dealt = keyed.repartition("text_key")
     first_copy = F.coalesce(F.col("doc_id") <= F.col("first_doc"), F.lit(False))
     texts = dealt.join(wanted, "text_key").where(first_copy)
-    earlier = earlier_strings(anchored_pieces(texts, distinct=True), 1 + size // SEARCH_TASK_BYTES)
+    earlier = earlier_strings(anchored_pieces(texts, tasks, distinct=True), 1 + size // SEARCH_TASK_BYTES)
     repeated = (
-        anchored_pieces(texts, distinct=False)
+        anchored_pieces(texts, tasks, distinct=False)
         .select("piece_key", "doc_id", "text_key", "start")
         .join(earlier, "piece_key")
         .where("first_doc < doc_id")
