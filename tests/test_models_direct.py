@@ -7,8 +7,10 @@ import math
 import numpy as np
 import pytest
 
+from zonal.operators.bayes import Prior, solve
 from zonal.plans import listing_queries as listing
 from zonal.plans import model_queries as model
+from zonal.plans.study import Study
 
 ENTIRE, HOTEL, SHARED = "Entire home/apt", "Hotel room", "Shared room"
 
@@ -114,3 +116,22 @@ def test_price_model_and_predictions(spark, small, enriched):
         assert p["pred_mean"] == pytest.approx(xv @ m, rel=1e-7, abs=1e-9)
         assert p["pred_sd"] == pytest.approx(math.sqrt(bn / (an - 1) * (1 + xv @ cov @ xv)), rel=1e-7)
         assert p["residual"] == pytest.approx(math.log(r["price"]) - xv @ m, rel=1e-6, abs=1e-9)
+
+
+def test_comparison_of_predictor_sets(spark, small):
+    rows = model.price_model_rows(Study(spark, small)).toPandas()
+    found = {r.spec: r for r in model.bayes_compare(spark, small).collect()}
+    evidence = {name: _posterior(rows[terms].to_numpy(float), rows["y"].to_numpy(float))[4] for name, terms in model.SPECS.items()}
+    total = sum(math.exp(e - max(evidence.values())) for e in evidence.values())
+    assert {*found} == {*evidence}
+    for name, r in found.items():
+        assert (r.n_terms, r.n) == (len(model.SPECS[name]), len(rows))
+        assert r.log_evidence == pytest.approx(evidence[name], rel=1e-6)
+        assert r.post_prob == pytest.approx(math.exp(evidence[name] - max(evidence.values())) / total, abs=1e-6)
+
+
+def test_evidence_of_a_small_example():
+    x, y = np.array([[1.0, 0], [1, 1], [1, 2], [1, 3]]), np.array([1.0, 3, 5, 7])
+    for columns, wanted in ((2, -8.562318), (1, -14.114594)):
+        own, terms = x[:, :columns], ["one", "x"][:columns]
+        assert solve(terms, 4, own.T @ own, own.T @ y, y @ y, Prior(scale=1.0)).log_evidence == pytest.approx(wanted, abs=1e-6)
