@@ -47,9 +47,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def _read_small_text(spark: SparkSession, path: str) -> str:
-    fs = _fs(spark, path)
-    stream = fs.open(_jvm_path(spark, path))
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder."""
+    return [status.getPath().getName() for status in _fs(spark, path).listStatus(_jvm_path(spark, path))]
+
+
+def read_pointer(spark: SparkSession, folder: str) -> str | None:
+    """The one line of text that ``write_pointer`` last wrote for a folder, or None."""
+    path = f"{folder}/{POINTER}"
+    if not path_exists(spark, path):
+        return None
+    stream = _fs(spark, path).open(_jvm_path(spark, path))
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
@@ -59,15 +67,15 @@ def _read_small_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_pointer(spark: SparkSession, folder: str, version: str) -> None:
-    """Replace ``folder/_CURRENT`` by writing a temporary file and renaming it."""
+def write_pointer(spark: SparkSession, folder: str, text: str) -> None:
+    """Replace ``folder/_CURRENT`` by one line of text, written to a temporary file and renamed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     tmp = f"{folder}/.{POINTER}.{uuid.uuid4().hex}"
     fs = _fs(spark, tmp)
     out = fs.create(_jvm_path(spark, tmp), True)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
@@ -81,10 +89,7 @@ def _write_pointer(spark: SparkSession, folder: str, version: str) -> None:
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the committed version of an output folder, or None."""
-    pointer = f"{folder.rstrip('/')}/{POINTER}"
-    if not path_exists(spark, pointer):
-        return None
-    version = _read_small_text(spark, pointer).strip()
+    version = read_pointer(spark, folder.rstrip("/"))
     path = f"{folder.rstrip('/')}/{version}"
     if not version or not path_exists(spark, f"{path}/_SUCCESS"):
         return None
@@ -145,7 +150,7 @@ def write_committed(
             writer.options(header=True, **CSV_TEXT).csv(path)
         else:
             raise ValueError(f"unsupported format {fmt!r}")
-    _write_pointer(spark, folder, version)
+    write_pointer(spark, folder, version)
     return path
 
 

@@ -1,9 +1,9 @@
 """Streaming feeds: report versions, weekly counts, listing upserts and price alerts.
 
-Each feed reads its input table as a file stream, keeps a keyed state table
-up to date batch by batch (``VersionedTable``), and can stop and resume at
-any point: Spark's checkpoint records which input files are done, and each
-table records which batch produced its current version.
+Each feed reads its input table as a file stream, keeps keyed tables up to
+date batch by batch (``StreamState``), and can stop and resume at any point:
+Spark's checkpoint records which input files are done, and the state records
+the last batch that it holds. A batch rewrites only the buckets of its keys.
 
 Arrival order does not matter: every state table keeps, per key, the row a
 fixed ordering puts first, so a late or repeated row changes the state
@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 from zonal.functions.text import name_key, name_key_sql, parse_price
 from zonal.operators.crime import report_order, unique_key_lookup
-from zonal.operators.listings import merge_listings, price_changes, scrape_order
+from zonal.operators.listings import SCRAPE_ORDER, merge_listings, price_changes, scrape_order
 from zonal.plans.listing_queries import PRICE_CHANGES_SQL
 from zonal.plans.shared_sql import LATEST_REPORTS_CTE, MERGED_CTE, NEIGHBOURHOOD_KEYS_CTE
 from zonal.session import scratch_folder, use_utc
 from zonal.sources.readers import read_table
 from zonal.sources.schemas import CRIME_REPORTS, LISTINGS_SCRAPED
-from zonal.streaming.upsert import VersionedTable, read_stream, run_stream
+from zonal.streaming.upsert import KeyedTable, StreamState, read_stream, run_stream
 
 WEEK_ORIGIN = "2023-01-02 00:00:00"
 WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
@@ -35,7 +35,10 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 
 REPORT_STATE = _with(CRIME_REPORTS, T.StructField("versions", T.ArrayType(T.TimestampType())))
-SCRAPE_STATE = _with(LISTINGS_SCRAPED, T.StructField("scrape_ids", T.ArrayType(T.LongType())))
+# Scrapes are kept without their long texts.
+SNAPSHOTS = T.StructType([f for f in LISTINGS_SCRAPED if f.name in ("listing_id", "scrape_id", *SCRAPE_ORDER)])
+SCRAPES = T.StructType([f for f in LISTINGS_SCRAPED if f in SNAPSHOTS.fields or f.name in ("rooms", "lon", "lat")])
+SCRAPE_STATE = _with(SCRAPES, T.StructField("scrape_ids", T.ArrayType(T.LongType())))
 WINDOWS = T.StructType([
     T.StructField("alcaldia_id", T.LongType()),
     T.StructField("window_start", T.TimestampType()),
@@ -92,8 +95,10 @@ def window_keys(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def count_windows(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("alcaldia_id", "window_start").agg(F.count(F.lit(1)).alias("n_reports")).select(
+def count_windows(counts: DataFrame) -> DataFrame:
+    """Add up (alcaldia_id, window_start, n_reports); windows without reports have no row."""
+    total = counts.groupBy("alcaldia_id", "window_start").agg(F.sum("n_reports").alias("n_reports"))
+    return total.where("n_reports <> 0").select(
         "alcaldia_id", "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(WEEK_MICROS)).alias("window_end"),
         "n_reports",
@@ -101,54 +106,49 @@ def count_windows(keys: DataFrame) -> DataFrame:
 
 
 class ReportFeed:
-    """Latest version of every report, and optionally weekly counts per alcaldia."""
+    """Latest version of every report, and optionally weekly counts per alcaldia.
+
+    There is one count for each alcaldia and week, so the counts are one bucket.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, out: str, windows: bool = False):
         use_utc(spark)
-        self.spark, self.folder, self.out = spark, folder, out.rstrip("/")
-        self.reports = VersionedTable(spark, f"{self.out}/reports", REPORT_STATE)
-        self.windows = VersionedTable(spark, f"{self.out}/windows", WINDOWS) if windows else None
+        self.spark, self.folder, self.out, self.windows = spark, folder, out.rstrip("/"), windows
+        tables = {"reports": KeyedTable(REPORT_STATE, ("report_id",))}
         if windows:
+            tables["windows"] = KeyedTable(WINDOWS, ("alcaldia_id", "window_start"), buckets=1)
             hoods = read_table(spark, folder, "neighbourhoods")
             self.lookup = unique_key_lookup(hoods, name_key("name"), "zone_id", "name_key").withColumnRenamed(
                 "zone_id", "alcaldia_id"
             )
+        self.state = StreamState(spark, f"{self.out}/state", tables)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        old = self.reports.read()
-        fresh = self.reports.last_batch() < batch_id
-        if fresh:
-            self.reports.commit(merge_reports(old, batch), batch_id)
-        if self.windows is None or self.windows.last_batch() >= batch_id:
+        if self.state.last_batch() >= batch_id:
             return
-        state = self.reports.read()
-        if not fresh:
-            # The report state already holds this batch but the counts do not,
-            # and the replaced versions are gone: recount from the state.
-            self.windows.commit(count_windows(window_keys(state, self.lookup)), batch_id)
-            return
-        touched = batch.select("report_id").distinct()
-        before = window_keys(old.join(touched, "report_id", "left_semi"), self.lookup)
-        after = window_keys(state.join(touched, "report_id", "left_semi"), self.lookup)
-        affected = before.unionByName(after).select("alcaldia_id", "window_start").distinct()
-        self.windows.commit(self._keep(affected).unionByName(self._recount(state, affected)), batch_id)
-
-    def _recount(self, state: DataFrame, affected: DataFrame) -> DataFrame:
-        keys = window_keys(state, self.lookup)
-        cond = keys["alcaldia_id"].eqNullSafe(affected["alcaldia_id"]) & (keys["window_start"] == affected["window_start"])
-        return count_windows(keys.join(affected, cond, "left_semi"))
-
-    def _keep(self, affected: DataFrame) -> DataFrame:
-        old = self.windows.read()
-        cond = old["alcaldia_id"].eqNullSafe(affected["alcaldia_id"]) & (old["window_start"] == affected["window_start"])
-        return old.join(affected, cond, "left_anti")
+        touched = self.state.buckets_of("reports", batch)
+        old = self.state.read("reports", touched)
+        reports = self.state.rewrite("reports", merge_reports(old, batch), touched)
+        rewrites = [reports]
+        if self.windows:
+            # A report leaves the window of its earlier version and enters that of its latest.
+            ids = batch.select("report_id").distinct()
+            moved = [
+                window_keys(rows.join(ids, "report_id", "left_semi"), self.lookup).select(
+                    "alcaldia_id", "window_start", F.lit(n).cast("long").alias("n_reports")
+                )
+                for rows, n in ((old, -1), (self.state.written(reports), 1))
+            ]
+            counts = self.state.read("windows").drop("window_end").unionByName(moved[0]).unionByName(moved[1])
+            rewrites.append(self.state.rewrite("windows", count_windows(counts), self.state.all_buckets("windows")))
+        self.state.commit(batch_id, rewrites)
 
     def run(self, files_per_batch: int = 1) -> None:
         source = read_stream(self.spark, self.folder, "crime_reports", CRIME_REPORTS, files_per_batch)
         run_stream(self.spark, source, f"{self.out}/_checkpoint", self.handle)
 
     def latest(self) -> DataFrame:
-        state = self.reports.read()
+        state = self.state.read("reports")
         return state.select(*CRIME_REPORTS.names, F.size("versions").cast("long").alias("n_versions"))
 
 
@@ -163,7 +163,7 @@ def crime_weekly_windows(spark: SparkSession, folder: str, out: str | None = Non
     """Stream crime reports into weekly counts per alcaldia, revisions replacing earlier versions."""
     feed = ReportFeed(spark, folder, out or scratch_folder(spark, "weekly_windows"), windows=True)
     feed.run()
-    return feed.windows.read().select("alcaldia_id", "window_start", "window_end", "n_reports")
+    return feed.state.read("windows")
 
 
 # ---------------------------------------------------------------------------
@@ -173,26 +173,32 @@ def crime_weekly_windows(spark: SparkSession, folder: str, out: str | None = Non
 
 def merge_scrapes(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold scrape rows into the per-listing latest-scrape state."""
-    new = batch.withColumn("scrape_ids", F.array("scrape_id"))
+    new = batch.select(*SCRAPES.names, F.array("scrape_id").alias("scrape_ids"))
     rows = state.unionByName(new)
     order = scrape_order(rows.drop("scrape_ids"))
     return reduce_keyed(rows, ["listing_id"], order, {"scrape_ids": "scrape_id"})
 
 
 class ScrapeFeed:
-    """Current-listing table kept up to date from the scrape stream."""
+    """Current-listing table kept up to date from the scrape stream.
+
+    The first batch enters every listing of the base table; later ones read
+    the base values of the buckets that they touch again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, out: str):
         use_utc(spark)
         self.spark, self.folder, self.out = spark, folder, out.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.out}/latest_scrape", SCRAPE_STATE)
         self.base = read_table(spark, folder, "listings")
-        probe = self.current_rows(spark.createDataFrame([], SCRAPE_STATE))
-        self.current = VersionedTable(spark, f"{self.out}/current", probe.schema)
-
-    def current_rows(self, state: DataFrame) -> DataFrame:
-        merged = merge_listings(self.base, state)
-        extra = state.select(
+        current = self.current_rows(self.base, spark.createDataFrame([], SCRAPE_STATE)).schema
+        self.state = StreamState(spark, f"{self.out}/state", {
+            "latest_scrape": KeyedTable(SCRAPE_STATE, ("listing_id",)),
+            "current": KeyedTable(current, ("listing_id",)),
+        })
+
+    def current_rows(self, base: DataFrame, latest: DataFrame) -> DataFrame:
+        merged = merge_listings(base, latest)
+        extra = latest.select(
             "listing_id", F.size("scrape_ids").cast("long").alias("n"), F.col("scraped_at").alias("last_seen")
         )
         return merged.join(extra, "listing_id", "left").select(
@@ -200,19 +206,28 @@ class ScrapeFeed:
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.last_batch() < batch_id:
-            self.state.commit(merge_scrapes(self.state.read(), batch), batch_id)
-        if self.current.last_batch() < batch_id:
-            self.current.commit(self.current_rows(self.state.read()), batch_id)
+        last = self.state.last_batch()
+        if last >= batch_id:
+            return
+        touched = self.state.buckets_of("latest_scrape", batch)
+        old = self.state.read("latest_scrape", touched)
+        latest = self.state.rewrite("latest_scrape", merge_scrapes(old, batch), touched)
+        base = self.base
+        if last < 0:
+            touched = self.state.all_buckets("current")
+        else:
+            base = base.where(self.state.bucket("current").isin(touched))
+        current = self.state.rewrite("current", self.current_rows(base, self.state.written(latest)), touched)
+        self.state.commit(batch_id, [latest, current])
 
     def run(self, files_per_batch: int = 1) -> None:
         source = read_stream(self.spark, self.folder, "listings_scraped", LISTINGS_SCRAPED, files_per_batch)
         run_stream(self.spark, source, f"{self.out}/_checkpoint", self.handle)
 
     def result(self) -> DataFrame:
-        if self.current.last_batch() < 0:
-            return self.current_rows(self.state.read())
-        return self.current.read()
+        if self.state.last_batch() < 0:
+            return self.current_rows(self.base, self.state.read("latest_scrape"))
+        return self.state.read("current")
 
 
 def scrape_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -224,32 +239,35 @@ def scrape_upsert(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold scrape rows into the per-(listing, scrape) snapshot state."""
-    rows = state.unionByName(batch)
+    rows = state.unionByName(batch.select(*SNAPSHOTS.names))
     return reduce_keyed(rows, ["listing_id", "scrape_id"], scrape_order(rows), {})
 
 
 class PriceAlertFeed:
-    """Price change events, recomputed per touched listing from its snapshot history."""
+    """Price change events, recomputed from the snapshot history of the buckets that a batch touches."""
 
     def __init__(self, spark: SparkSession, folder: str, out: str, threshold_pct: float = 20.0):
         use_utc(spark)
         self.spark, self.folder, self.out = spark, folder, out.rstrip("/")
         self.threshold = threshold_pct
-        self.snapshots = VersionedTable(spark, f"{self.out}/snapshots", LISTINGS_SCRAPED)
-        self.events = VersionedTable(spark, f"{self.out}/events", EVENTS)
+        self.state = StreamState(spark, f"{self.out}/state", {
+            "snapshots": KeyedTable(SNAPSHOTS, ("listing_id",)),
+            "events": KeyedTable(EVENTS, ("listing_id",)),
+        })
 
     def events_of(self, snapshots: DataFrame) -> DataFrame:
         priced = snapshots.withColumn("price", parse_price("price_raw"))
         return price_changes(priced).withColumn("alert", F.abs("pct_change") >= self.threshold)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self.snapshots.last_batch() < batch_id:
-            self.snapshots.commit(merge_snapshots(self.snapshots.read(), batch), batch_id)
-        if self.events.last_batch() < batch_id:
-            touched = batch.select("listing_id").distinct()
-            fresh = self.events_of(self.snapshots.read().join(touched, "listing_id", "left_semi"))
-            kept = self.events.read().join(touched, "listing_id", "left_anti")
-            self.events.commit(kept.unionByName(fresh), batch_id)
+        if self.state.last_batch() >= batch_id:
+            return
+        touched = self.state.buckets_of("snapshots", batch)
+        snapshots = self.state.rewrite(
+            "snapshots", merge_snapshots(self.state.read("snapshots", touched), batch), touched
+        )
+        events = self.state.rewrite("events", self.events_of(self.state.written(snapshots)), touched)
+        self.state.commit(batch_id, [snapshots, events])
 
     def run(self, files_per_batch: int = 1) -> None:
         source = read_stream(self.spark, self.folder, "listings_scraped", LISTINGS_SCRAPED, files_per_batch)
@@ -260,7 +278,7 @@ def scrape_price_alerts(spark: SparkSession, folder: str, out: str | None = None
     """Stream scrape rows into price change events with an alert flag (resumable with ``out``)."""
     feed = PriceAlertFeed(spark, folder, out or scratch_folder(spark, "price_alerts"))
     feed.run()
-    return feed.events.read()
+    return feed.state.read("events")
 
 
 # Reference SQL (DuckDB, input tables as views) for the final state of each

@@ -1,60 +1,124 @@
-"""Keyed tables maintained by Structured Streaming micro-batches.
+"""Keyed tables that Structured Streaming micro-batches keep current.
 
-A ``VersionedTable`` is an output folder whose current content is one
-committed Parquet version (see ``zonal.sources.writers``). Each micro-batch
-writes a complete new version named after its batch id and then switches the
-pointer atomically, so:
+A ``StreamState`` is a folder of keyed tables. The rows of each table are dealt
+into buckets by a hash of their key. A batch rewrites only the buckets that its
+keys fall in, as new Parquet folders; then one small manifest, replaced by an
+atomic rename, names the current folder of every bucket of every table. So:
 
-* a reader sees the table before or after a batch, never in between;
-* after a stop, Spark's checkpoint replays the unfinished batch, and a batch
-  whose version is already current is skipped, so nothing counts twice;
-* a version written by a batch that stopped before its pointer switch is
-  simply never current.
+* a reader sees all tables before or after a batch, never in between;
+* after a stop, Spark's checkpoint replays the unfinished batch on the state it
+  met the first time, and a batch that the manifest already names is skipped,
+  so nothing counts twice;
+* folders written by a batch that stopped before its manifest are never read.
 
-Rewriting the table per batch is what a plain Parquet sink allows; a table
-format with native MERGE would rewrite only the touched files.
+Replaced folders stay in place, so a reader that started earlier can finish.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
+from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.sources.writers import current_version, is_directory, read_committed, write_committed
+from zonal.sources.writers import is_directory, list_names, read_pointer, write_pointer
 
-_BATCH = re.compile(r"/b(\d+)-[0-9a-f]+$")
+BUCKETS = 64
 
 
-class VersionedTable:
-    """A committed Parquet table updated once per micro-batch."""
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows of ``schema``, dealt by ``key`` into ``buckets``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+    A bucket is rewritten as a whole by one task, so there should be enough of
+    them to keep each below about a gigabyte. Their number is fixed by the
+    first batch.
+    """
+
+    schema: T.StructType
+    key: tuple[str, ...]
+    buckets: int = BUCKETS
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """New content of some buckets, which counts once it is committed."""
+
+    table: str
+    version: str
+    replaced: tuple[int, ...]
+    written: tuple[int, ...]  # buckets left without rows have no folder
+
+
+class StreamState:
+    """Keyed tables in one folder that change together, a batch at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, KeyedTable]):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.schema = schema
+        self.tables = tables
+
+    def manifest(self) -> dict:
+        """The last batch and, for each table, its number of buckets and the buckets held by each version."""
+        text = read_pointer(self.spark, self.folder)
+        if text is not None:
+            return json.loads(text)
+        return {"batch": -1, "tables": {n: {"buckets": t.buckets, "versions": {}} for n, t in self.tables.items()}}
 
     def last_batch(self) -> int:
-        """Id of the batch whose version is current, or -1 when none is."""
-        path = current_version(self.spark, self.folder)
-        if path is None:
-            return -1
-        m = _BATCH.search(path)
-        return int(m.group(1)) if m else -1
-
-    def read(self) -> DataFrame:
-        """The current rows (an empty table before the first commit)."""
-        if current_version(self.spark, self.folder) is None:
-            return self.spark.createDataFrame([], self.schema)
-        return read_committed(self.spark, self.folder, schema=self.schema).select(*self.schema.names)
-
-    def commit(self, rows: DataFrame, batch_id: int) -> None:
-        """Write ``rows`` as the version of ``batch_id`` and make it current."""
-        version = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        write_committed(rows.select(*self.schema.names), self.folder, "parquet", version=version)
+        """Id of the last committed batch, or -1."""
+        return self.manifest()["batch"]
+
+    def bucket(self, name: str) -> Column:
+        """The bucket of a row of table ``name``, from its key columns."""
+        buckets = self.manifest()["tables"][name]["buckets"]
+        return F.pmod(F.xxhash64(*self.tables[name].key), F.lit(buckets)).cast("int")
+
+    def all_buckets(self, name: str) -> list[int]:
+        return list(range(self.manifest()["tables"][name]["buckets"]))
+
+    def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall in: at most as many as the table has."""
+        return sorted(r[0] for r in rows.select(self.bucket(name)).distinct().collect())
+
+    def _rows(self, name: str, versions: dict[str, list[int]]) -> DataFrame:
+        schema = self.tables[name].schema
+        paths = [f"{self.folder}/{name}/{v}/bucket={b}" for v, held in versions.items() for b in held]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its buckets only."""
+        versions = self.manifest()["tables"][name]["versions"]
+        if buckets is not None:
+            versions = {v: [b for b in held if b in buckets] for v, held in versions.items()}
+        return self._rows(name, versions)
+
+    def rewrite(self, name: str, rows: DataFrame, buckets: list[int]) -> Rewrite:
+        """Write ``rows`` as the whole new content of ``buckets``; readers don't see it before ``commit``."""
+        version = uuid.uuid4().hex
+        path = f"{self.folder}/{name}/{version}"
+        placed = rows.select(*self.tables[name].schema.names, self.bucket(name).alias("bucket"))
+        placed.repartition("bucket").write.partitionBy("bucket").parquet(path)
+        written = [int(n.removeprefix("bucket=")) for n in list_names(self.spark, path) if n.startswith("bucket=")]
+        return Rewrite(name, version, tuple(buckets), tuple(sorted(written)))
+
+    def written(self, new: Rewrite) -> DataFrame:
+        """The rows of a rewrite, committed or not."""
+        return self._rows(new.table, {new.version: list(new.written)})
+
+    def commit(self, batch_id: int, rewrites: list[Rewrite]) -> None:
+        """Make all rewrites of a batch current at once."""
+        manifest = self.manifest()
+        for new in rewrites:
+            table = manifest["tables"][new.table]
+            kept = {v: [b for b in held if b not in new.replaced] for v, held in table["versions"].items()}
+            kept[new.version] = list(new.written)
+            table["versions"] = {v: held for v, held in kept.items() if held}
+        write_pointer(self.spark, self.folder, json.dumps(manifest | {"batch": batch_id}))
 
 
 def run_stream(
