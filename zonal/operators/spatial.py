@@ -334,6 +334,16 @@ def shape_summary(shapes: DataFrame) -> DataFrame:
     )
 
 
+def boundary_segments(shapes: DataFrame) -> DataFrame:
+    """(zone_id, p, q): the undirected ring segments of ``zone_shapes``, without those of no length."""
+    seg = shapes.filter(F.col("parts").isNotNull()).select(
+        "zone_id", F.explode(F.flatten(F.transform("parts", part_edges))).alias("e")
+    )
+    a = F.struct(F.col("e.x1").alias("x"), F.col("e.y1").alias("y"))
+    b = F.struct(F.col("e.x2").alias("x"), F.col("e.y2").alias("y"))
+    return seg.filter(a != b).select("zone_id", F.least(a, b).alias("p"), F.greatest(a, b).alias("q"))
+
+
 def zone_adjacency(zones: DataFrame, id_col: str, geometry: str = "geometry") -> DataFrame:
     """Pairs of zones sharing at least one boundary segment (``zone_a < zone_b``).
 
@@ -341,13 +351,7 @@ def zone_adjacency(zones: DataFrame, id_col: str, geometry: str = "geometry") ->
     as doubles. Zero-length segments are ignored, so touching at a corner is
     not adjacency. ``n_shared_edges`` counts distinct shared segments.
     """
-    shapes = zone_shapes(zones, id_col, None, geometry).filter(F.col("parts").isNotNull())
-    seg = shapes.select("zone_id", F.explode(F.flatten(F.transform("parts", part_edges))).alias("e"))
-    a = F.struct(F.col("e.x1").alias("x"), F.col("e.y1").alias("y"))
-    b = F.struct(F.col("e.x2").alias("x"), F.col("e.y2").alias("y"))
-    undirected = seg.filter(a != b).select(
-        "zone_id", F.least(a, b).alias("p"), F.greatest(a, b).alias("q")
-    )
+    undirected = boundary_segments(zone_shapes(zones, id_col, None, geometry))
     # Each segment is shared by a bounded number of polygons (two in a
     # proper tessellation), so the per-segment sets stay small.
     by_edge = undirected.groupBy("p", "q").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.geo import geometry_parts
+from zonal.operators.borders import simplified_borders
 from zonal.operators.report import quantile_class, rank_within
 from zonal.operators.spatial import ZoneIndex, covering_zone_ids, shape_summary, zone_adjacency, zone_shapes
 from zonal.operators.stats import average_ranks, exact_median, money_mean, pearson, share
@@ -163,6 +164,16 @@ def colonia_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     return adj.select(F.col("zone_a").alias("colonia_a"), F.col("zone_b").alias("colonia_b"), "n_shared_edges")
 
 
+def simplified_colonia_layer(spark: SparkSession, folder: str, tolerance: float = 0.001) -> DataFrame:
+    """Colonia borders with fewer positions, equal between neighbours, written as GeoJSON lines."""
+    root = output_root(spark, "simplified_colonias")
+    layer = simplified_borders(Study(spark, folder).colonias, "colonia_id", tolerance)
+    table = publish(layer.withColumnRenamed("zone_id", "colonia_id"), f"{root}/table")
+    shape = F.concat(F.lit('{"type":"MultiPolygon","coordinates":'), F.to_json("geometry"), F.lit("}"))
+    write_committed(table.withColumn("geometry", shape), f"{root}/layer", "geojson")
+    return table
+
+
 def colonia_parent_check(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each colonia's vertices covered by the neighbourhood of its alcaldia."""
     s = Study(spark, folder)
