@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
+from zonal.llm import sharding
 from zonal.llm.sharding import assign_shards, write_shards
 
+
 def shards(rows, limit=None):
     return assign_shards(rows, F.octet_length("text"), **({"limit": limit} if limit else {}))
 
@@ -21,9 +23,21 @@ def test_only_shards_over_the_limit_are_split(documents, plain):
         assert not any(s != shard and s.startswith(shard) for s in sizes)
 
 
-def test_equal_rows_are_dealt_into_parts(documents):
-    rows = shards(documents([(1, "x" * 100)] * 2000 + [(2, None)]), 20_000).toPandas()
-    assert len(rows) == 2001 and rows.groupby("shard").row_bytes.sum().max() <= 20_000
+def test_equal_rows_are_dealt_into_parts_that_fit(documents):
+    rows = shards(documents([(1, "x" * 100)] * 2000 + [(2, None)]).repartition(7), 20_050).toPandas()
+    parts = rows[rows.row_bytes > 0].groupby("shard")
+    assert len(rows) == 2001 and sorted(parts.row_bytes.sum()) == [20_000] * 10
+    assert (parts.row_bytes.sum() == parts.shard_bytes.first()).all()
+    two = shards(documents([(1, "x" * 40)] * 2), 60).collect()
+    assert len({r.shard for r in two}) == 2 and {r.shard_bytes for r in two} == {40}
+
+
+def test_maps_and_large_directories(spark, documents, plain, monkeypatch):
+    rows = documents(plain).withColumn("notes", F.create_map(F.lit("id"), "doc_id"))
+    usual = {(r.row.doc_id, r.shard, r.shard_bytes) for r in shards(rows, 60_000).collect()}
+    assert len(usual) == len(plain)
+    monkeypatch.setattr(sharding, "BROADCAST_ROWS", 1)
+    assert {(r.row.doc_id, r.shard, r.shard_bytes) for r in shards(rows, 60_000).collect()} == usual
 
 
 def test_small_empty_and_written(spark, documents, plain, tmp_path):

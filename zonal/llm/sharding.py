@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonal.llm.broadcast import small
+from zonal.llm.broadcast import BROADCAST_ROWS
 from zonal.session import checkpoint_root
 
 SHARD_BYTES = 64 << 20
@@ -62,36 +62,70 @@ def split_directory(sizes: DataFrame, limit: int) -> DataFrame:
         low, high = high + 1, min(HASH_BITS, high + BITS_AT_ONCE)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns; maps, which Spark does not hash, count as JSON."""
+    return F.xxhash64(*[F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in rows.dtypes])
+
+
+def deal_equal_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """Deal rows (hash, row, row_bytes, shard) with too large a hash in turn into parts that fit.
+
+    Rows are numbered where they are stored, and each stored part starts after
+    the rows of the parts before it, so no task holds all rows of a hash.
+    """
+    rows = rows.withColumn("stored", F.spark_partition_id()).checkpoint()
+    starts = (
+        rows.groupBy("hash", "stored")
+        .agg(F.count("*").alias("n"), F.max("row_bytes").alias("most"))
+        .select(
+            "hash",
+            "stored",
+            (F.sum("n").over(Window.partitionBy("hash").orderBy("stored")) - F.col("n")).alias("start"),
+            F.greatest(F.lit(1), F.floor(limit / F.max("most").over(Window.partitionBy("hash")))).alias("fit"),
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("hash", "stored").orderBy("row_bytes")) - 1 + F.col("start")
+    dealt = rows.join(starts, ["hash", "stored"]).withColumn("part", F.floor(place / F.col("fit")))
+    return dealt.select(
+        "row",
+        "row_bytes",
+        F.concat("shard", F.lit("-"), F.col("part").cast("string")).alias("shard"),
+        F.sum("row_bytes").over(Window.partitionBy("hash", "part")).alias("shard_bytes"),
+    )
+
+
 def assign_shards(rows: DataFrame, size: Column, limit: int = SHARD_BYTES) -> DataFrame:
     """Each row as a struct ``row`` with its ``row_bytes``, ``shard`` and ``shard_bytes``.
 
     A row's hash covers all its columns. ``shard`` holds the leading bits as
     text, empty if all rows fit in one. Rows that are equal in every column and
-    together exceed the limit are dealt at random into numbered parts of about
-    half its size; a single row over the limit is a shard of its own.
+    together exceed the limit are dealt into numbered parts that fit; a single row
+    over the limit is a shard of its own. Null sizes count as 0, and an empty
+    table gives no rows.
     """
     checkpoint_root(rows.sparkSession)
     hashed = rows.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(*rows.columns).alias("hash"),
-        F.coalesce(size, F.lit(0)).cast("long").alias("row_bytes"),
+        F.struct("*").alias("row"), row_hash(rows).alias("hash"), F.coalesce(size, F.lit(0)).cast("long").alias("row_bytes")
     )
     sizes = hashed.groupBy("hash").agg(F.sum("row_bytes").alias("bytes")).checkpoint()
     directory = split_directory(sizes, limit)
     depths = [r.depth for r in directory.select("depth").distinct().collect()] or [0]  # at most one for each bit
     prefixes = F.array(*[F.struct(F.lit(d).alias("depth"), first_bits("hash", F.lit(d)).alias("bits")) for d in depths])
-    found = hashed.select("row", "row_bytes", F.inline(prefixes))
-    over = F.col("shard_bytes") > limit
-    part = F.floor(F.rand(0) * F.ceil(2 * F.col("shard_bytes") / limit)).cast("string")
     name = F.expr(f"right(lpad(bin(bits), {HASH_BITS}, '0'), depth)")
-    return found.join(small(directory), ["depth", "bits"]).select(
-        "row",
-        "row_bytes",
-        F.when(over & (F.col("row_bytes") < F.col("shard_bytes")), F.concat(name, F.lit("-"), part))
-        .otherwise(name)
-        .alias("shard"),
-        "shard_bytes",
-    )
+
+    def located(table: DataFrame, directory: DataFrame) -> DataFrame:
+        found = table.select("*", F.inline(prefixes)).join(directory, ["depth", "bits"])
+        return found.select(*table.columns, name.alias("shard"), "shard_bytes")
+
+    if directory.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        found = located(hashed, F.broadcast(directory))
+    else:  # find the shards of the hashes alone, so that rows move only once
+        found = hashed.join(located(sizes.select("hash"), directory), "hash")
+    result = ["row", "row_bytes", "shard", "shard_bytes"]
+    if directory.where(F.col("shard_bytes") > limit).isEmpty():
+        return found.select(*result)
+    equal = (F.col("shard_bytes") > limit) & (F.col("row_bytes") < F.col("shard_bytes"))
+    return found.where(~equal).select(*result).union(deal_equal_rows(found.where(equal), limit))
 
 
 def write_shards(rows: DataFrame, size: Column, path: str, limit: int = SHARD_BYTES) -> None:
