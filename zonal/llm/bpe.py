@@ -253,7 +253,11 @@ def decoded(ids: str | Column, vocabulary_path: str | None = None) -> Column:
 
 
 def encode_documents(documents: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """Documents with their packed ``token_ids`` and ``n_tokens`` in place of the text."""
+    """Documents with their packed ``token_ids`` and ``n_tokens`` in place of the text.
+
+    Null and empty texts have no tokens. Columns that already have these names
+    are replaced; all others stay.
+    """
     ids = documents.withColumn("token_ids", encoded("text", vocabulary_path)).drop("text")
     return ids.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
 
