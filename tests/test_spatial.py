@@ -96,3 +96,36 @@ def test_placement_plan_has_no_nested_loop_or_cartesian_join(spark, small):
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_nearest_colonia_of_listings_off_the_map(spark, small):
+    s = Study(spark, small)
+    outside = s.current_placed.where("colonia_id IS NULL").select("listing_id", "lon", "lat").collect()
+    edges = [
+        (r.colonia_id, a, b)
+        for r in s.colonias.select("colonia_id", "geometry").collect()
+        for part in _parts(r.geometry)
+        for ring in part
+        for a, b in zip(ring, ring[1:])
+    ]
+
+    def distance(px, py, a, b):
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        length2 = dx * dx + dy * dy
+        t = min(1, max(0, ((px - a[0]) * dx + (py - a[1]) * dy) / length2)) if length2 else 0
+        return math.hypot(px - a[0] - t * dx, py - a[1] - t * dy)
+
+    found = {r.listing_id: r for r in listing.nearest_colonia(spark, small).collect()}
+    assert outside and {*found} == {r.listing_id for r in outside}
+    for r in outside:
+        near, zone = (None, None) if r.lon is None else min((distance(r.lon, r.lat, a, b), z) for z, a, b in edges)
+        got = found[r.listing_id]
+        if near is None or near > 0.01:
+            assert (got.colonia_id, got.distance_deg) == (None, None)
+        else:
+            assert got.distance_deg == pytest.approx(near, abs=1e-12)
+            assert distance_to_zone(edges, got.colonia_id, r, distance) == pytest.approx(near, abs=1e-12)
+
+
+def distance_to_zone(edges, zone, point, distance):
+    return min(distance(point.lon, point.lat, a, b) for z, a, b in edges if z == zone)
