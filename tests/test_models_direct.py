@@ -135,3 +135,46 @@ def test_evidence_of_a_small_example():
     for columns, wanted in ((2, -8.562318), (1, -14.114594)):
         own, terms = x[:, :columns], ["one", "x"][:columns]
         assert solve(terms, 4, own.T @ own, own.T @ y, y @ y, Prior(scale=1.0)).log_evidence == pytest.approx(wanted, abs=1e-6)
+
+
+@pytest.fixture(scope="module")
+def larger(data_root):
+    """Tables with enough complete rows for every fold."""
+    return f"{data_root}/sf0.01"
+
+
+def test_held_out_score(spark, larger):
+    rows = model.price_model_rows(Study(spark, larger), ["listing_id"]).toPandas()
+    x, y = rows[model.PRICE_TERMS].to_numpy(float), rows["y"].to_numpy(float)
+    fold = rows["listing_id"].to_numpy() % 5
+    found = {r.fold: r for r in model.bayes_kfold_score(spark, larger).collect()}
+    assert len(found) > 1 and {*found} == {*fold}
+    for f, r in found.items():
+        test = fold == f
+        m, _, an, bn, _, ln = _posterior(x[~test], y[~test])
+        error, nu = y[test] - x[test] @ m, 2 * an
+        scale = bn / an * (1 + np.einsum("ij,jk,ik->i", x[test], np.linalg.inv(ln), x[test]))
+        density = math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - np.log(nu * math.pi * scale) / 2
+        density -= (nu + 1) / 2 * np.log1p(error**2 / scale / nu)
+        assert (r.n_train, r.n_test) == ((~test).sum(), test.sum())
+        assert r.mean_log_pred == pytest.approx(density.mean(), rel=1e-6)
+        assert r.rmse == pytest.approx(math.sqrt((error**2).mean()), rel=1e-6)
+
+
+def test_anomalies_and_residuals_of_colonias(spark, larger):
+    scored = [r for r in model.bayes_predict(spark, larger).collect() if r.residual is not None]
+    far = {r.listing_id: r.residual / r.pred_sd for r in scored if abs(r.residual) > 0.5 * r.pred_sd}
+    found = {r.listing_id: r.z for r in model.price_anomalies(spark, larger, k=0.5).collect()}
+    assert far and found == pytest.approx(far)
+    colonia = {r.listing_id: r.colonia_id for r in listing.enrich_listings(spark, larger).collect()}
+    groups = {}
+    for r in scored:
+        groups.setdefault(colonia[r.listing_id], []).append(r.residual)
+    groups.pop(None, None)
+    rows = {r.colonia_id: r for r in model.residual_by_colonia(spark, larger).collect()}
+    assert {*rows} == {*groups}
+    for zone, values in groups.items():
+        assert rows[zone].n_listings == len(values)
+        assert rows[zone].mean_residual == pytest.approx(np.mean(values), abs=1e-9)
+        spread = np.std(values, ddof=1) if len(values) > 1 else None
+        assert rows[zone].sd_residual == (spread and pytest.approx(spread, abs=1e-9))
