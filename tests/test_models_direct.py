@@ -30,6 +30,12 @@ def _posterior(x, y, prior=0.001, a0=2.0, b0=1.0):
     return m, sd, an, bn, le, ln
 
 
+@pytest.fixture(scope="module")
+def larger(data_root):
+    """Tables with enough complete rows for the whole price model."""
+    return f"{data_root}/sf0.01"
+
+
 @pytest.fixture(scope="module")
 def enriched(spark, small):
     return [r.asDict() for r in listing.enrich_listings(spark, small).collect()]
@@ -118,12 +124,12 @@ def test_price_model_and_predictions(spark, small, enriched):
         assert p["residual"] == pytest.approx(math.log(r["price"]) - xv @ m, rel=1e-6, abs=1e-9)
 
 
-def test_comparison_of_predictor_sets(spark, small):
-    rows = model.price_model_rows(Study(spark, small)).toPandas()
-    found = {r.spec: r for r in model.bayes_compare(spark, small).collect()}
+def test_comparison_of_predictor_sets(spark, larger):
+    rows = model.price_model_rows(Study(spark, larger)).toPandas()
+    found = {r.spec: r for r in model.bayes_compare(spark, larger).collect()}
     evidence = {name: _posterior(rows[terms].to_numpy(float), rows["y"].to_numpy(float))[4] for name, terms in model.SPECS.items()}
     total = sum(math.exp(e - max(evidence.values())) for e in evidence.values())
-    assert {*found} == {*evidence}
+    assert len(rows) and {*found} == {*evidence}
     for name, r in found.items():
         assert (r.n_terms, r.n) == (len(model.SPECS[name]), len(rows))
         assert r.log_evidence == pytest.approx(evidence[name], rel=1e-6)
@@ -137,12 +143,6 @@ def test_evidence_of_a_small_example():
         assert solve(terms, 4, own.T @ own, own.T @ y, y @ y, Prior(scale=1.0)).log_evidence == pytest.approx(wanted, abs=1e-6)
 
 
-@pytest.fixture(scope="module")
-def larger(data_root):
-    """Tables with enough complete rows for every fold."""
-    return f"{data_root}/sf0.01"
-
-
 def test_held_out_score(spark, larger):
     rows = model.price_model_rows(Study(spark, larger), ["listing_id"]).toPandas()
     x, y = rows[model.PRICE_TERMS].to_numpy(float), rows["y"].to_numpy(float)
