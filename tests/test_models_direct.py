@@ -97,19 +97,20 @@ def _model_rows(rows):
     return x, y
 
 
-def test_price_model_and_predictions(spark, small, enriched):
+def test_price_model_and_predictions(spark, larger):
+    enriched = [r.asDict() for r in listing.enrich_listings(spark, larger).collect()]
     x, y = _model_rows(enriched)
     m, sd, an, bn, le, ln = _posterior(x, y)
     terms = ["intercept", "rooms", "entire", "hotel", "shared", "ln_cost", "insecurity"]
-    got = {r["term"]: r for r in model.price_model_job(spark, small).collect()}
-    assert len(got) == len(terms)
+    got = {r["term"]: r for r in model.price_model_job(spark, larger).collect()}
+    assert len(y) and len(got) == len(terms)
     for i, term in enumerate(terms):
         row = got[term]
         assert row["mean"] == pytest.approx(m[i], rel=1e-6, abs=1e-8)
         assert row["n"] == len(y)
         assert row["log_evidence"] == pytest.approx(le, rel=1e-9)
     cov = np.linalg.inv(ln)
-    preds = {r["listing_id"]: r for r in model.bayes_predict(spark, small).collect()}
+    preds = {r["listing_id"]: r for r in model.bayes_predict(spark, larger).collect()}
     for r in enriched:
         p = preds[r["listing_id"]]
         vals = [r["price"], r["rooms"], r["avg_cost"], r["insecurity"]]
