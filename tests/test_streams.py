@@ -79,6 +79,20 @@ def test_price_alerts_in_any_order_with_stops(spark, small, tmp_path, monkeypatc
     assert rows_of(alerts, want.columns) == rows_of(want, want.columns)
 
 
+FEEDS = [
+    ("crime_report_stream", "crime_reports", "updated_at"),
+]
+
+
+@pytest.mark.parametrize("name, stream, order", FEEDS, ids=[f[0] for f in FEEDS])
+def test_many_files_take_few_batches(spark, small, tmp_path, name, stream, order):
+    folder = dealt(spark, small, tmp_path / "in", stream, order, parts=9)
+    feed = getattr(feeds, name)
+    found = feed(spark, folder, str(tmp_path / "out"))
+    assert StreamState(spark, str(tmp_path / "out/state"), {}).last_batch() == 2
+    assert rows_of(found) == rows_of(feed(spark, small))
+
+
 def test_a_batch_with_one_key_rewrites_one_bucket(spark, small, tmp_path):
     feed = feeds.ScrapeFeed(spark, small, str(tmp_path / "out"))
     rows = spark.read.parquet(f"{small}/listings_scraped.parquet")

@@ -143,7 +143,7 @@ class ReportFeed:
             rewrites.append(self.state.rewrite("windows", count_windows(counts), self.state.all_buckets("windows")))
         self.state.commit(batch_id, rewrites)
 
-    def run(self, files_per_batch: int = 1) -> None:
+    def run(self, files_per_batch: int | None = None) -> None:
         source = read_stream(self.spark, self.folder, "crime_reports", CRIME_REPORTS, files_per_batch)
         run_stream(self.spark, source, f"{self.out}/_checkpoint", self.handle)
 

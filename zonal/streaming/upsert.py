@@ -17,6 +17,7 @@ Replaced folders stay in place, so a reader that started earlier can finish.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from dataclasses import dataclass
 from typing import Callable
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from zonal.sources.writers import is_directory, list_names, read_pointer, write_pointer
 
 BUCKETS = 64
+BATCHES = 4  # for all files that wait when a stream starts
 
 
 @dataclass(frozen=True)
@@ -141,13 +143,21 @@ def run_stream(
     query.awaitTermination()
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream table ``name`` of ``folder``: ``<name>.parquet`` as one file or as a folder of parts.
 
-    New part files landing in the folder are picked up by later runs.
+    New part files landing in the folder are picked up by later runs. A batch
+    may rewrite all buckets, so by default the files are dealt into at most
+    BATCHES batches: each row is then rewritten a few times, however many files
+    there are.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    reader = spark.readStream.schema(schema)
+    if not is_directory(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if files_per_batch is None:
+        files = len(spark.read.schema(schema).parquet(path).inputFiles())
+        files_per_batch = max(1, math.ceil(files / BATCHES))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
