@@ -82,6 +82,7 @@ def test_price_alerts_in_any_order_with_stops(spark, small, tmp_path, monkeypatc
 FEEDS = [
     ("crime_report_stream", "crime_reports", "updated_at"),
     ("crime_weekly_windows", "crime_reports", "updated_at"),
+    ("scrape_price_alerts", "listings_scraped", "scraped_at"),
 ]
 
 
