@@ -83,6 +83,7 @@ FEEDS = [
     ("crime_report_stream", "crime_reports", "updated_at"),
     ("crime_weekly_windows", "crime_reports", "updated_at"),
     ("scrape_price_alerts", "listings_scraped", "scraped_at"),
+    ("scrape_upsert", "listings_scraped", "scraped_at"),
 ]
 
 
