@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from zonal.operators import nearest
 from zonal.operators.nearest import nearest_of_kind
 from zonal.plans.market_queries import comparable_price
 from zonal.plans.study import Study
@@ -45,6 +47,22 @@ def test_equals_all_distances(spark, finest):
     assert found == brute_force(rows, 4)
 
 
+def test_few_rows_are_ranked_for_each_query(spark, monkeypatch):
+    choose = random.Random(5)
+    places = [(i, ("a",), choose.uniform(-99.2, -99.0), choose.uniform(19.3, 19.5), 1.0) for i in range(3000)]
+    table = spark.createDataFrame(places, "id long, kind struct<k:string>, lon double, lat double, value double")
+    searched, reaches = nearest._searched_cells, []
+
+    def noted(queries):
+        reaches.extend(r.reach for r in queries.select("reach").collect())
+        return searched(queries)
+
+    monkeypatch.setattr(nearest, "_searched_cells", noted)
+    found = nearest_of_kind(table, 10).select(F.element_at("nearest", -1)["distance"].alias("last")).collect()
+    # A circle's area, and so the number of rows in it, grows with the square of its radius.
+    assert sum(r * r for r in reaches) < 3 * sum(r.last**2 for r in found)
+
+
 def test_comparable_prices(spark, small):
     listings = {r.listing_id: r for r in Study(spark, small).current.collect()}
     near = brute_force([(i, (r.room_type, r.rooms), r.lon, r.lat) for i, r in listings.items()], 10)

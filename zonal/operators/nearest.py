@@ -2,10 +2,12 @@
 
 The globe is halved again and again into square cells. A row starts in the
 smallest cell that holds enough rows of its kind: their farthest corner bounds
-how far its nearest ones can be, so only cells within that distance are
-searched, at the same level. A row alone in the country searches wide cells and
-one downtown narrow ones, and no cell is searched by more than a few dozen rows
-at any level. The depth of the grid changes speed only.
+how far its nearest ones can be. Counting the cell's rows by distance narrows
+that to a circle that still holds enough of them. Only cells that the circle
+touches are searched, at the same level, and only rows inside it are ranked. A
+row alone in the country searches wide cells and one downtown narrow ones, and
+no cell is searched by more than a few dozen rows at any level. The depth of
+the grid changes speed only.
 
 Rows at one point share their search, and of those found there only the first
 few by id can count.
@@ -22,6 +24,7 @@ from zonal.session import checkpoint_root
 FINEST_LEVEL = 20
 RADIUS_M = EARTH_RADIUS_KM * 1000
 ROUNDING_M = 0.01
+RINGS = 8  # distances at which the rows of the first cell are counted
 
 
 def _cell(value: Column, span: int, level: Column) -> Column:
@@ -56,6 +59,21 @@ def _searched_cells(queries: DataFrame) -> DataFrame:
         F.explode(F.sequence(row(F.col("lat") - high), row(F.col("lat") + high))).alias("y"),
         "lon",
         "lat",
+        "reach",
+    )
+
+
+def _narrowed(queries: DataFrame, candidates: DataFrame, distance: Column, k: int) -> DataFrame:
+    """The queries with the smallest reach, of a few, that holds more than ``k`` rows of their own cell."""
+    reaches = [F.col("reach") * i / RINGS for i in range(1, RINGS)]
+    inside = [F.count_if(F.col("distance") + ROUNDING_M <= r).alias(f"n{i}") for i, r in enumerate(reaches)]
+    enough = [F.when(F.col(f"n{i}") > k, r) for i, r in enumerate(reaches)]
+    return (
+        queries.join(candidates, ["kind", "level", "x", "y"])
+        .select("kind", "lon", "lat", "level", "reach", distance.alias("distance"))
+        .groupBy("kind", "lon", "lat", "level", "reach")
+        .agg(*inside)
+        .select("kind", "lon", "lat", "level", F.coalesce(*enough, "reach").alias("reach"))
     )
 
 
@@ -68,6 +86,7 @@ def nearest_of_kind(rows: DataFrame, k: int, finest: int = FINEST_LEVEL) -> Data
     decimals; ties go to the lower id.
     """
     checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     at_point = Window.partitionBy("kind", "lon", "lat").orderBy("id")
     found = rows.select("kind", "lon", "lat", "id", "value").withColumn("place", F.row_number().over(at_point))
     found = found.where(F.col("place") <= k + 1).checkpoint()
@@ -94,7 +113,7 @@ def nearest_of_kind(rows: DataFrame, k: int, finest: int = FINEST_LEVEL) -> Data
         .select("kind", "level", *in_cell, "lon", "lat")
         .join(cells, ["kind", "level", "x", "y"])
         .groupBy("kind", "lon", "lat")
-        .agg(F.max(F.struct("level", reach.alias("reach"))).alias("start"))
+        .agg(F.max(F.struct("level", reach.alias("reach"), "x", "y")).alias("start"))
         .select("kind", "lon", "lat", "start.*")
         .checkpoint()
     )
@@ -105,9 +124,10 @@ def nearest_of_kind(rows: DataFrame, k: int, finest: int = FINEST_LEVEL) -> Data
     distance = F.round(haversine_m(F.col("lon"), F.col("lat"), F.col("to_lon"), F.col("to_lat")), 2)
     by_distance = Window.partitionBy("kind", "lon", "lat").orderBy("distance", "id")
     nearest = (
-        _searched_cells(queries)
+        _searched_cells(_narrowed(queries, candidates, distance, k))
         .join(candidates, ["kind", "level", "x", "y"])
-        .select("kind", "lon", "lat", distance.alias("distance"), "id", "value")
+        .select("kind", "lon", "lat", distance.alias("distance"), "id", "value", "reach")
+        .where(F.col("distance") <= F.col("reach"))
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k + 1)
         .groupBy("kind", "lon", "lat")
