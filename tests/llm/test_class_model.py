@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,12 @@ def test_less_frequent_words_are_clustered_by_their_neighbours(documents, monkey
 def test_empty(documents):
     assert class_model.score_texts(documents([]), F.lit(True)).count() == 0
     assert class_model.score_texts(documents([(1, "a b")]), F.lit(False)).first().n_known == 0
+
+
+def test_texts_are_split_at_ascii_white_space(monkeypatch):
+    monkeypatch.setattr(class_model, "SPLIT_TEXTS", 2)
+    texts = [" \tA b\x0b\x0cC ", None, "", "  ", "Ä\x85ß\u00a0É\x1cx\r\nÿ", "one", "Two  TWO\x00 "]
+    found = []
+    for words, ends in class_model.split_texts(pa.array(texts)):
+        found += [words.to_pylist()[i:j] for i, j in zip(ends, ends[1:])]
+    assert found == [class_model.tokens(t) for t in texts]

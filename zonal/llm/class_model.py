@@ -22,11 +22,12 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ SWEEPS = 20
 LEAST_GAIN = 1e-3  # of log likelihood a token, for another round over the texts
 END = b""  # stands for the end of a text among the words
 COUNTED_WORDS = 400_000  # held in a task's counter before they are passed on
+SPLIT_TEXTS = 2000  # cut into words at once
 LINKED_TOKENS = 4_000_000  # whose pairs a task counts at once, and about as many in a bucket
 
 
@@ -51,6 +53,17 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def split_texts(batch: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """``tokens`` of many texts: all words one after another, and where each text's words start and end."""
+    for start in range(0, len(batch), SPLIT_TEXTS):
+        texts = pc.fill_null(batch.slice(start, SPLIT_TEXTS), "")
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = lists.flatten().cast(pa.binary())
+        filled = np.asarray(pc.binary_length(words)) > 0  # outer white space leaves empty words
+        ends = np.cumsum(np.append(0, np.asarray(pc.list_value_length(lists))))
+        yield words.filter(pa.array(filled)), np.append(0, np.cumsum(filled))[ends]
+
+
 def ending_unit(word: bytes) -> int:
     return FREQUENT + zlib.crc32(word[-3:]) % ENDINGS
 
@@ -70,8 +83,9 @@ def count_words(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([words, counts], ["word", "n"])
 
         for batch in batches:
-            for text in batch["text"]:
-                counter.update(tokens(text.as_py()))
+            for words, _ in split_texts(batch["text"]):
+                for word, n in zip(*(c.to_pylist() for c in pc.value_counts(words).flatten())):
+                    counter[word] += n
                 if len(counter) >= COUNTED_WORDS:
                     yield counted()
                     counter.clear()
@@ -108,23 +122,28 @@ class Vocabulary:
             return rank
         return ANCHORS + rank - FREQUENT if self.counts[rank] >= MIN_COUNT else ending_unit(word)
 
-    def places(self) -> dict[bytes, int]:
-        return {w: i for i, w in enumerate(self.words)}
+    def frequent(self) -> pa.Array:
+        return pa.array(self.words, pa.binary())
 
-    def units(self, words: Sequence[bytes], places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    def units(self, words: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place among the most frequent, -1 if it has none, and its unit."""
-        at = np.fromiter((places.get(w, -1) for w in words), np.int64, len(words))
+        at = np.asarray(pc.fill_null(pc.index_in(words, frequent), -1)).astype(np.int64)
         units = self.unit[at]
         rest = np.flatnonzero(at < 0)
-        if len(rest) and len(self.hashes):
-            hashes = np.array([word_hash(words[i]) for i in rest.tolist()], np.int64)
-            found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            clustered = self.hashes[found] == hashes
-            units[rest[clustered]] = self.hashed_from + found[clustered]
-            rest = rest[~clustered]
-        units[rest] = [ending_unit(words[i]) for i in rest.tolist()]
+        if len(rest):
+            others = words.take(pa.array(rest)).dictionary_encode()
+            units[rest] = self.other_units(others.dictionary.to_pylist())[np.asarray(others.indices)]
         return at, units
 
+    def other_units(self, words: list[bytes]) -> np.ndarray:
+        """Units of words that are not among the most frequent."""
+        units = np.array([ending_unit(w) for w in words], np.int64)
+        if len(self.hashes):
+            hashes = np.array([word_hash(w) for w in words], np.int64)
+            found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            units = np.where(self.hashes[found] == hashes, self.hashed_from + found, units)
+        return units
+
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
@@ -171,10 +190,10 @@ def link_units(texts: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFr
         return pa.RecordBatch.from_arrays(columns, ["bucket", "before", "links"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, held, n = vocabulary.places(), [], 0
+        frequent, held, n = vocabulary.frequent(), [], 0
         for batch in batches:
-            for text in batch["text"]:
-                units = np.append(vocabulary.units(tokens(text.as_py()), places)[1], ANCHORS - 1)
+            for words, ends in split_texts(batch["text"]):
+                units = np.insert(vocabulary.units(words, frequent)[1], ends[1:], ANCHORS - 1)
                 held.append(np.append(ANCHORS - 1, units[:-1]) * size + units)
                 n += len(units)
                 if n >= LINKED_TOKENS:
@@ -324,14 +343,24 @@ class ClassModel:
     of: np.ndarray
     step: np.ndarray
 
-    def score(self, text: str | None, places: dict[bytes, int]) -> tuple[int, float, float, int, Counter[bytes]]:
-        """Tokens, class part, log10 counts and number of frequent words, and the rare words."""
-        words = [*tokens(text), END]
-        at, units = self.vocabulary.units(words, places)
-        known, classes = at[at >= 0], self.of[units]
-        rare = Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
-        steps = float(self.step[np.append(self.of[ANCHORS - 1], classes[:-1]), classes].sum())
-        return len(words), steps, float(np.log10(self.vocabulary.counts[known] + SMOOTHING).sum()), len(known), rare
+    def score(self, texts: pa.Array, frequent: pa.Array) -> Iterator[tuple[int, float, float, int, Counter[bytes]]]:
+        """For each text its tokens, class part, log10 counts and number of frequent words, and the rare words."""
+        logs = np.log10(self.vocabulary.counts + SMOOTHING)
+        for words, ends in split_texts(texts):
+            closed = np.insert(np.arange(len(words)), ends[1:], len(words))  # END follows each text
+            words = pa.concat_arrays([words, pa.array([END], pa.binary())]).take(pa.array(closed))
+            at, units = self.vocabulary.units(words, frequent)
+            classes = self.of[units]
+            ends = ends + np.arange(len(ends))
+            before = np.append(self.of[ANCHORS - 1], classes[:-1])
+            before[ends[:-1]] = self.of[ANCHORS - 1]
+            steps = self.step[before, classes]
+            places = np.flatnonzero(at < 0)
+            rare = words.take(pa.array(places)).to_pylist()
+            cuts = np.searchsorted(places, ends)
+            for i, j, k, m in zip(ends, ends[1:], cuts, cuts[1:]):
+                known = at[i:j][at[i:j] >= 0]
+                yield int(j - i), float(steps[i:j].sum()), float(logs[known].sum()), len(known), Counter(rare[k:m])
 
 
 def fit_classes(texts: DataFrame, counts: DataFrame, n_tokens: int) -> ClassModel:
@@ -342,9 +371,9 @@ def fit_classes(texts: DataFrame, counts: DataFrame, n_tokens: int) -> ClassMode
 
     @F.arrow_udf("long")
     def class_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        places = vocabulary.places()
+        frequent = vocabulary.frequent()
         for words in batches:
-            yield pa.array(of[vocabulary.units(words.to_pylist(), places)[1]], pa.int64())
+            yield pa.array(of[vocabulary.units(words, frequent)[1]], pa.int64())
 
     distinct = np.zeros(CLASSES + 1)
     for row in counts.select(class_of("word").alias("class")).groupBy("class").count().collect():  # a row a class
@@ -371,10 +400,10 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
 
     @F.arrow_udf("struct<tokens:long,steps:double,logs:double,known:long,rare:array<struct<word:binary,n:long>>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        places = model.vocabulary.places()
+        frequent = model.vocabulary.frequent()
         kinds = (pa.int64(), pa.float64(), pa.float64(), pa.int64())
         for batch in batches:
-            *numbers, rare = zip(*(model.score(t.as_py(), places) for t in batch))
+            *numbers, rare = zip(*model.score(batch, frequent))
             ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
             words = pa.array([w for r in rare for w in r], pa.binary())
             times = pa.array([n for r in rare for n in r.values()], pa.int64())
