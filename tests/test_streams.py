@@ -115,3 +115,10 @@ def test_a_batch_with_one_key_rewrites_one_bucket(spark, small, tmp_path):
     assert feed.result().count() == listing_queries.merge_listings(spark, small).count()
     feed.handle(one, 1)  # a replayed batch changes nothing
     assert feed.state.manifest()["tables"] == after
+
+
+def test_a_batch_of_reports_is_merged_and_placed_in_one_shuffle(spark, small, tmp_path):
+    state = feeds.ReportFeed(spark, small, str(tmp_path / "out")).state
+    batch = spark.read.parquet(f"{small}/crime_reports.parquet")
+    merged = feeds.merge_reports(state, state.read("reports"), batch)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from zonal.functions.text import digits_of, name_key, parse_price
+from zonal.functions.text import digits_of, name_key, parse_price, strip_accents
 
 
 @pytest.mark.parametrize(
@@ -57,3 +57,14 @@ def test_key_of_key_is_stable(spark):
 def test_digits(spark):
     df = spark.createDataFrame([("sector 12 b 3",)], "t string")
     assert df.select(digits_of("t").alias("d")).first()["d"] == "123"
+
+
+def test_name_keys_lower_every_character_without_case_tables(spark):
+    """Keys are those of lower-cased names, but need no lower(), whose first call in an executor is slow."""
+    codes = spark.range(0x20, 0x110000).where("id NOT BETWEEN 55296 AND 57343")  # no surrogates
+    named = codes.select(F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("name"))
+    keys = named.select("name", name_key("name").alias("key"))
+    assert "lower(" not in keys._jdf.queryExecution().optimizedPlan().toString()
+    lowered = F.trim(F.regexp_replace(F.lower(strip_accents(F.col("name"))), "[^a-z0-9]+", " "))
+    assert keys.where("key <> ''").count() > 62
+    assert keys.where(F.col("key") != lowered).count() == 0

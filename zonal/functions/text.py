@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,7 +72,9 @@ def name_key(text: Column | str) -> Column:
     ``' Col. PEÑÓN  del Río'`` gives ``'penon del rio'``. Null stays null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    key = F.lower(strip_accents(text))
+    # Only A-Z matter after the accents are gone. lower() would do the same, but its first call in each
+    # executor builds case tables of all of Unicode, which can take most of a minute.
+    key = F.translate(strip_accents(text), ascii_uppercase, ascii_lowercase)
     key = F.trim(F.regexp_replace(key, "[^a-z0-9]+", " "))
     return F.regexp_replace(key, "^(?:colonia|col) ", "")
 

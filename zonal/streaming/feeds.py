@@ -12,7 +12,7 @@ exactly as it would have in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,14 +56,22 @@ EVENTS = T.StructType([
 ])
 
 
-def reduce_keyed(rows: DataFrame, keys: list[str], order, sets: dict[str, str]) -> DataFrame:
-    """Per key, the row ``order`` puts first, with each set column unioned over the key's rows."""
-    value_cols = [c for c in rows.columns if c not in sets]
-    picked = rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*value_cols), F.struct(*order)).alias("__r"),
-        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in sets],
-    )
-    return picked.select(*[F.col(f"__r.{c}").alias(c) for c in value_cols], *sets)
+def first_rows(dealt: DataFrame, keys: list[str], order, union: str | None = None) -> DataFrame:
+    """Per key, the row ``order`` puts first, with the array column ``union`` united over the key's rows.
+
+    ``dealt`` comes from ``StreamState.deal``. Its buckets hold whole keys, so
+    one sort inside each partition is enough, and the result is in the order
+    in which buckets are written.
+    """
+    ranked = Window.partitionBy("bucket", *keys).orderBy(*order)
+    rows = dealt.withColumn("__rank", F.row_number().over(ranked))
+    if union:
+        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = rows.withColumn("__all", F.collect_list(union).over(whole))
+    first = rows.where("__rank = 1").drop("__rank")
+    if union:
+        first = first.withColumn(union, F.array_sort(F.array_distinct(F.flatten("__all")))).drop("__all")
+    return first
 
 
 # ---------------------------------------------------------------------------
@@ -71,11 +79,10 @@ def reduce_keyed(rows: DataFrame, keys: list[str], order, sets: dict[str, str])
 # ---------------------------------------------------------------------------
 
 
-def merge_reports(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch of report rows into the latest-version state."""
-    new = batch.withColumn("versions", F.array("updated_at"))
-    rows = state.unionByName(new)
-    return reduce_keyed(rows, ["report_id"], report_order(CRIME_REPORTS.names), {"versions": "updated_at"})
+def merge_reports(state: StreamState, old: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch of report rows into the latest versions ``old``."""
+    rows = state.deal("reports", old.unionByName(batch.withColumn("versions", F.array("updated_at"))))
+    return first_rows(rows, ["report_id"], report_order(CRIME_REPORTS.names), "versions")
 
 
 def week_start(ts) -> F.Column:
@@ -85,14 +92,23 @@ def week_start(ts) -> F.Column:
     return F.timestamp_micros(origin + k * F.lit(WEEK_MICROS))
 
 
-def window_keys(reports: DataFrame, lookup: DataFrame) -> DataFrame:
-    """``report_id, alcaldia_id, window_start`` of reports with an occurrence time."""
-    return (
-        reports.filter(F.col("occurred_at").isNotNull())
-        .withColumn("name_key", name_key("alcaldia"))
-        .join(F.broadcast(lookup), "name_key", "left")
-        .select("report_id", "alcaldia_id", week_start(F.col("occurred_at")).alias("window_start"))
+def window_changes(old: DataFrame, new: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Reports by ``alcaldia_id, window_start`` in ``new``, less those in ``old``.
+
+    Both hold the same whole buckets, so reports that stay the same cancel
+    out. Names are looked up once for each spelling and window.
+    """
+    signed = [
+        rows.where("occurred_at IS NOT NULL").select(
+            "alcaldia", week_start(F.col("occurred_at")).alias("window_start"), F.lit(n).cast("long").alias("n_reports")
+        )
+        for rows, n in ((old, -1), (new, 1))
+    ]
+    spelled = signed[0].unionByName(signed[1]).groupBy("alcaldia", "window_start").agg(
+        F.sum("n_reports").alias("n_reports")
     )
+    named = spelled.withColumn("name_key", name_key("alcaldia")).join(F.broadcast(lookup), "name_key", "left")
+    return named.select("alcaldia_id", "window_start", "n_reports")
 
 
 def count_windows(counts: DataFrame) -> DataFrame:
@@ -128,18 +144,12 @@ class ReportFeed:
             return
         touched = self.state.buckets_of("reports", batch)
         old = self.state.read("reports", touched)
-        reports = self.state.rewrite("reports", merge_reports(old, batch), touched)
+        reports = self.state.rewrite("reports", merge_reports(self.state, old, batch), touched)
         rewrites = [reports]
         if self.windows:
             # A report leaves the window of its earlier version and enters that of its latest.
-            ids = batch.select("report_id").distinct()
-            moved = [
-                window_keys(rows.join(ids, "report_id", "left_semi"), self.lookup).select(
-                    "alcaldia_id", "window_start", F.lit(n).cast("long").alias("n_reports")
-                )
-                for rows, n in ((old, -1), (self.state.written(reports), 1))
-            ]
-            counts = self.state.read("windows").drop("window_end").unionByName(moved[0]).unionByName(moved[1])
+            moved = window_changes(old, self.state.written(reports), self.lookup)
+            counts = self.state.read("windows").drop("window_end").unionByName(moved)
             rewrites.append(self.state.rewrite("windows", count_windows(counts), self.state.all_buckets("windows")))
         self.state.commit(batch_id, rewrites)
 
@@ -171,12 +181,11 @@ def crime_weekly_windows(spark: SparkSession, folder: str, out: str | None = Non
 # ---------------------------------------------------------------------------
 
 
-def merge_scrapes(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold scrape rows into the per-listing latest-scrape state."""
+def merge_scrapes(state: StreamState, old: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch of scrape rows into the latest scrapes ``old``."""
     new = batch.select(*SCRAPES.names, F.array("scrape_id").alias("scrape_ids"))
-    rows = state.unionByName(new)
-    order = scrape_order(rows.drop("scrape_ids"))
-    return reduce_keyed(rows, ["listing_id"], order, {"scrape_ids": "scrape_id"})
+    rows = state.deal("latest_scrape", old.unionByName(new))
+    return first_rows(rows, ["listing_id"], scrape_order(new.drop("scrape_ids")), "scrape_ids")
 
 
 class ScrapeFeed:
@@ -211,7 +220,7 @@ class ScrapeFeed:
             return
         touched = self.state.buckets_of("latest_scrape", batch)
         old = self.state.read("latest_scrape", touched)
-        latest = self.state.rewrite("latest_scrape", merge_scrapes(old, batch), touched)
+        latest = self.state.rewrite("latest_scrape", merge_scrapes(self.state, old, batch), touched)
         base = self.base
         if last < 0:
             touched = self.state.all_buckets("current")
@@ -237,10 +246,10 @@ def scrape_upsert(spark: SparkSession, folder: str, out: str | None = None) -> D
     return feed.result()
 
 
-def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold scrape rows into the per-(listing, scrape) snapshot state."""
-    rows = state.unionByName(batch.select(*SNAPSHOTS.names))
-    return reduce_keyed(rows, ["listing_id", "scrape_id"], scrape_order(rows), {})
+def merge_snapshots(state: StreamState, old: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch of scrape rows into the snapshots ``old``, one for each listing and scrape."""
+    new = batch.select(*SNAPSHOTS.names)
+    return first_rows(state.deal("snapshots", old.unionByName(new)), ["listing_id", "scrape_id"], scrape_order(new))
 
 
 class PriceAlertFeed:
@@ -263,9 +272,8 @@ class PriceAlertFeed:
         if self.state.last_batch() >= batch_id:
             return
         touched = self.state.buckets_of("snapshots", batch)
-        snapshots = self.state.rewrite(
-            "snapshots", merge_snapshots(self.state.read("snapshots", touched), batch), touched
-        )
+        old = self.state.read("snapshots", touched)
+        snapshots = self.state.rewrite("snapshots", merge_snapshots(self.state, old, batch), touched)
         events = self.state.rewrite("events", self.events_of(self.state.written(snapshots)), touched)
         self.state.commit(batch_id, [snapshots, events])
 

@@ -56,6 +56,11 @@ class Rewrite:
     written: tuple[int, ...]  # buckets left without rows have no folder
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
 class StreamState:
     """Keyed tables in one folder that change together, a batch at a time."""
 
@@ -84,13 +89,15 @@ class StreamState:
         return list(range(self.manifest()["tables"][name]["buckets"]))
 
     def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
-        """The buckets that the keys of ``rows`` fall in: at most as many as the table has."""
+        """The buckets that the keys of ``rows`` fall in; all of them, without a look at ``rows``, if none is written."""
+        if not self.manifest()["tables"][name]["versions"]:
+            return self.all_buckets(name)
         return sorted(r[0] for r in rows.select(self.bucket(name)).distinct().collect())
 
     def _rows(self, name: str, versions: dict[str, list[int]]) -> DataFrame:
         schema = self.tables[name].schema
         paths = [f"{self.folder}/{name}/{v}/bucket={b}" for v, held in versions.items() for b in held]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
         """The current rows of a table, or of some of its buckets only."""
@@ -99,12 +106,20 @@ class StreamState:
             versions = {v: [b for b in held if b in buckets] for v, held in versions.items()}
         return self._rows(name, versions)
 
+    def deal(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` of a table with their ``bucket``, shuffled so that each bucket is a partition of its own."""
+        placed = rows.select(*self.tables[name].schema.names, self.bucket(name).alias("bucket"))
+        return placed.repartitionById(len(self.all_buckets(name)), F.col("bucket"))
+
     def rewrite(self, name: str, rows: DataFrame, buckets: list[int]) -> Rewrite:
-        """Write ``rows`` as the whole new content of ``buckets``; readers don't see it before ``commit``."""
+        """Write ``rows`` as the whole new content of ``buckets``; readers don't see it before ``commit``.
+
+        Rows that ``deal`` has placed, and that still have their ``bucket``, are not shuffled again.
+        """
         version = uuid.uuid4().hex
         path = f"{self.folder}/{name}/{version}"
-        placed = rows.select(*self.tables[name].schema.names, self.bucket(name).alias("bucket"))
-        placed.repartition("bucket").write.partitionBy("bucket").parquet(path)
+        placed = rows if "bucket" in rows.columns else self.deal(name, rows)
+        placed.write.partitionBy("bucket").parquet(path)
         written = [int(n.removeprefix("bucket=")) for n in list_names(self.spark, path) if n.startswith("bucket=")]
         return Rewrite(name, version, tuple(buckets), tuple(sorted(written)))
 
